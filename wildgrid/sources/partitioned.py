@@ -1,0 +1,84 @@
+"""Stored tables that are updated in place, a few partitions at a time."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wildgrid.sources.workspace import Workspace
+
+_PARTITION = "partition"
+_BUCKET_BYTES = 256 << 20
+
+
+def hash_buckets(count: int, *keys: str) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(count))
+
+
+def month_of(day: Column | str) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def buckets_for(table_bytes: int) -> int:
+    """A bucket count that keeps the buckets of a table of that size cheap to rewrite."""
+    return 4 + table_bytes // _BUCKET_BYTES
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table whose rows lie in the partition that an integer expression over their key columns names."""
+
+    workspace: Workspace
+    name: str
+    partition: Column
+
+    def exists(self) -> bool:
+        return self.workspace.properties(self.name) is not None
+
+    def create(self, rows: DataFrame) -> None:
+        self.workspace.replace(self.name, self._placed(rows), partition_by=_PARTITION, properties=self._layout())
+
+    def read(self, partitions: list[int] | None = None) -> DataFrame:
+        return self.workspace.read(self.name, partitions).drop(_PARTITION)
+
+    def partitions_of(self, keys: DataFrame) -> list[int]:
+        """The partitions that hold these keys: a list that grows with the table's layout, not with the rows."""
+        return [row[0] for row in keys.select(self.partition).distinct().collect()]
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch is already in the table, as it may be when the stream restarts."""
+        last = (self.workspace.properties(self.name) or {}).get("batch_id")
+        return last is not None and last >= batch_id
+
+    def overwrite(self, partitions: list[int], rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make ``rows`` the contents of these partitions, in one step that either happens or does not."""
+        stored = self.workspace.properties(self.name)
+        if stored is not None and stored["partition"] != self._layout()["partition"]:
+            raise ValueError(f"{self.name} is partitioned by {stored['partition']}, not by {self.partition}")
+        properties = self._layout() | {"batch_id": batch_id}
+        self.workspace.replace_partitions(self.name, self._placed(rows), _PARTITION, partitions, properties)
+
+    def absorb(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
+    ) -> list[int]:
+        """Add rows, where ``combine`` reduces stored and new rows together. Returns the partitions concerned."""
+        partitions = self.partitions_of(rows)
+        if batch_id is None or not self.has_batch(batch_id):
+            together = self.read(partitions).unionByName(rows) if self.exists() else rows
+            self.overwrite(partitions, combine(together), batch_id)
+        return partitions
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, partitions: list[int] | None = None) -> None:
+        """Replace all stored rows with these keys by ``rows``. Pass the keys' partitions if they are known."""
+        if partitions is None:
+            partitions = self.partitions_of(keys)
+        if self.exists():
+            rows = rows.unionByName(self.read(partitions).join(keys, keys.columns, "left_anti"))
+        self.overwrite(partitions, rows)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_PARTITION, self.partition)
+
+    def _layout(self) -> dict[str, str]:
+        return {"partition": str(self.partition)}
