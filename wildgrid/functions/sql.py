@@ -28,6 +28,7 @@ _ALIASES = {
     "ST_AsGeoJson": "as_geojson",
     "ST_AsJson": "as_esri_json",
     "ST_SetSRID": "with_srid",
+    "ST_SRID": "srid",
     "ST_LineString": "linestring",
     "ST_Polygon": "polygon",
     "ST_MultiPoint": "multi",
@@ -93,7 +94,6 @@ _ORDINATES = ("ST_X", "ST_Y", "ST_Z", "ST_M")
 
 # SQL name -> field of geometry.describe.
 _FACTS = {
-    "ST_SRID": "srid",
     "ST_Is3D": "has_z",
     "ST_IsMeasured": "has_m",
     "ST_IsClosed": "closed",
