@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support.frames import arrow_table
 from tests.support.shapes import Shape, blob, box, line, multi, point, polygon
 
 NAN = math.nan
@@ -257,6 +258,4 @@ def write_tables(source: Path, target: Path) -> None:
     """Copy the input tables with the awkward rows added."""
     for name, rows in _tables().items():
         given = pq.read_table(source / f"{name}.parquet")
-        stored = ([value.wkb() if isinstance(value, Shape) else value for value in row] for row in rows)
-        added = pa.Table.from_pylist([dict(zip(given.column_names, row, strict=True)) for row in stored], given.schema)
-        pq.write_table(pa.concat_tables([given, added]), target / f"{name}.parquet")
+        pq.write_table(pa.concat_tables([given, arrow_table(given.schema, rows)]), target / f"{name}.parquet")

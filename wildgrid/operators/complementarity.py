@@ -2,6 +2,7 @@
 
 import itertools
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +11,9 @@ from wildgrid.sources.scratch import materialise
 
 type Cell = tuple[int, int]
 
-_PICKS = "pick_no int, cell_x int, cell_y int, new_species bigint, total_species bigint"
+_PICKS = pa.schema(
+    dict.fromkeys(("pick_no", *CELL), pa.int32()) | dict.fromkeys(("new_species", "total_species"), pa.int64())
+)
 
 
 def complementary_cells(presence: DataFrame, picks: int, shortlist: int = 16) -> DataFrame:
@@ -34,8 +37,8 @@ def complementary_cells(presence: DataFrame, picks: int, shortlist: int = 16) ->
         chosen |= _pick_among(cells, _species_by_subset(remaining, cells), to_beat, picks - len(chosen))
         remaining = presence.join(presence.where(_place_in(list(chosen)) > 0), "id_no", "left_anti")
     steps = zip(itertools.count(1), chosen.items(), itertools.accumulate(chosen.values()))
-    rows = [(pick_no, *cell, gain, total) for pick_no, (cell, gain), total in steps]
-    return presence.sparkSession.createDataFrame(rows, _PICKS)
+    rows = [dict(zip(_PICKS.names, (pick_no, *cell, gain, total))) for pick_no, (cell, gain), total in steps]
+    return presence.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _PICKS))
 
 
 def _place_in(cells: list[Cell]) -> Column:

@@ -19,7 +19,7 @@ CELL = ("cell_x", "cell_y")
 def grid_clip(layer: DataFrame, size: float = 1.0) -> DataFrame:
     """One row per shape and cell in which it has area. ``geom`` is the piece, or null if the shape fills the cell.
 
-    A shape is halved recursively, so each vertex is handled a logarithmic number of times, and filled blocks are
+    A shape is divided recursively, so each vertex is handled a logarithmic number of times, and filled blocks are
     expanded to their cells without any geometry.
     """
     if not size > 0:

@@ -1,22 +1,21 @@
 """Jobs that learn from the layers: threat status, habitat suitability and biogeographic regions."""
 
 import functools
+import math
 import operator
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wildgrid.functions import geometry as geo
 from wildgrid.functions import quadkeys
-from wildgrid.functions.measures import is_finite, on_globe
-from wildgrid.operators.grid import CELL
+from wildgrid.functions.measures import EARTH_RADIUS_M, is_finite, on_globe
+from wildgrid.operators.communities import communities
 from wildgrid.plans.inputs import NOT_THREATENED, THREATENED, Inputs
 from wildgrid.plans.species import species_presence
-from wildgrid.sources.scratch import materialise, materialise_measured
+from wildgrid.sources.scratch import materialise
 from wildgrid.sources.workspace import Workspace
 
 _TAXON_CLASSES = ("bird", "mammal", "amphibian", "reptile")
@@ -28,8 +27,6 @@ _HABITAT = ("tree_cover_pct", "elevation_m", "rainfall_mm")
 # A species' niche starts from this many imaginary sightings that are spread like the tiles around it.
 _PRIOR_TILES = 1.0
 
-_SPECIES_SLOTS = 1 << 15
-
 
 def threat_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from range size and body traits which species are threatened, and score all, also the unassessed.
@@ -43,13 +40,16 @@ def threat_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train = species.where("split = 'train'").select(*features, "label", F.lit(1.0).alias("weight"))
     # Half an average species of either label keeps the fit defined when a label is missing from the training rows.
     average = train.agg(*(F.coalesce(F.avg(name), F.lit(0.0)) for name in features))
-    train = train.union(average.selectExpr("*", "explode(array(0, 1))", "0.5D"))
+    train = materialise(train.union(average.selectExpr("*", "explode(array(0, 1))", "0.5D")))
     vectors = VectorAssembler(inputCols=features, outputCol="features")
-    model = LogisticRegression(weightCol="weight", regParam=0.002, maxIter=50).fit(vectors.transform(train))
+    logistic = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", predictionCol="probability", regParam=0.002
+    )
+    model = logistic.fit(vectors.transform(train))
     workspace = Workspace.for_input(spark, data_dir)
     folder = workspace.replace_files("threat_model", model.save, {"features": " ".join(features)})
-    scored = LogisticRegressionModel.load(folder).transform(vectors.transform(species))
-    return scored.select(*reported, vector_to_array("probability")[1].alias("probability"))
+    scored = GeneralizedLinearRegressionModel.load(folder).transform(vectors.transform(species))
+    return scored.select(*reported, "probability")
 
 
 def habitat_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,30 +79,26 @@ def habitat_suitability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bioregions(spark: SparkSession, data_dir: str, regions: int = 12) -> DataFrame:
-    """Map biogeographic regions by clustering one-degree cells on the species whose ranges they hold.
+def bioregions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map biogeographic regions: sets of one-degree cells that share more species than chance would have them.
 
-    Species lists are hashed to vectors of bounded size and grouped by k-means on their cosine, which for such lists
-    is the Ochiai similarity of ecologists. Regions are numbered from 1, the one with most cells first.
+    Regions are the communities of the graph of species and cells, so their number comes from the data, and cells whose
+    faunas have nothing in common are never put together. ``region`` counts from 1, the one with most cells first.
+    ``species`` counts a cell's species, and ``typical_share`` is the part of them that belongs to its region, which
+    is low in transition zones.
     """
-    slot = F.pmod(F.xxhash64("id_no"), F.lit(16 * _SPECIES_SLOTS))
-    lists = (
-        species_presence(Inputs(spark, data_dir))
-        .groupBy(*CELL)
-        .agg(F.count("*").alias("species"), F.sort_array(F.collect_set(slot)).alias("slots"))
+    cell_number = F.expr("(cell_x + 180) * 180L + cell_y + 90 AS place")
+    cells = communities(species_presence(Inputs(spark, data_dir)).select(cell_number, F.col("id_no").alias("member")))
+    # There is a row per region, and so never more than the globe has cells.
+    largest_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("count"), "community")
+    regions = cells.groupBy("community").count().select("community", F.row_number().over(largest_first).alias("region"))
+    return cells.join(regions, "community").selectExpr(
+        "int(place DIV 180 - 180) AS cell_x",
+        "int(place % 180 - 90) AS cell_y",
+        "region",
+        "degree AS species",
+        "links / degree AS typical_share",
     )
-    lists, cell_count = materialise_measured(lists, F.count("*"))
-    # The seeding of k-means samples by position, so the same cells must come in the same order in every run.
-    lists = lists.repartition(spark.sparkContext.defaultParallelism, *CELL).sortWithinPartitions(*CELL)
-    cells = HashingTF(inputCol="slots", outputCol="features", numFeatures=_SPECIES_SLOTS, binary=True).transform(lists)
-    if cell_count > 1:
-        cells = KMeans(k=regions, distanceMeasure="cosine", seed=0, maxIter=30).fit(cells).transform(cells)
-    else:
-        cells = cells.withColumn("prediction", F.lit(0))
-    sizes = cells.groupBy("prediction").agg(F.count("*").alias("region_cells"), F.min(F.struct(*CELL)).alias("corner"))
-    largest_first = [row.prediction for row in sizes.orderBy(F.desc("region_cells"), "corner").take(regions)]
-    region = F.array_position(F.lit(largest_first).cast("array<int>"), F.col("prediction")).cast("int")
-    return cells.select(*CELL, region.alias("region"), "species")
 
 
 def _threat_features(inputs: Inputs) -> DataFrame:
@@ -115,7 +111,7 @@ def _threat_features(inputs: Inputs) -> DataFrame:
     features = {
         "log_range": F.log(F.col("range_deg2") + 1e-12),
         "log_cells": F.log("cells"),
-        "km2_per_deg2": F.try_divide("km2", "range_deg2"),
+        "mean_cos_latitude": F.try_divide("km2", "range_deg2") / math.radians(EARTH_RADIUS_M / 1000) ** 2,
         "log_mass": mass,
         "mass_unknown": mass.isNull(),
         "log_elevation_span": span,

@@ -12,6 +12,7 @@ from wildgrid.operators.grid import CELL, bin_aggregate
 from wildgrid.operators.joins import envelope_join, point_join, with_box
 from wildgrid.operators.layers import point_layer
 from wildgrid.operators.nearest import nearest_join
+from wildgrid.operators.overlay import single_polygons
 from wildgrid.operators.rows import polygon_layer, with_costly
 from wildgrid.operators.tracks import contacts
 from wildgrid.plans.inputs import Inputs
@@ -19,7 +20,7 @@ from wildgrid.sources.scratch import materialise, side_by_side
 from wildgrid.sources.tables import read_table
 from wildgrid.sources.workspace import Workspace
 
-_TIE_DEG = 1e-12
+_ROUNDING_DEG = 1e-12
 _SEGMENTS_PER_STRETCH = 16
 _OCCUPANCY_SQUARE_M = 2000
 
@@ -108,7 +109,7 @@ def nearest_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     first_parcel = F.min("parcel_id").alias("parcel_id"), F.min_by("wdpa_id", "parcel_id").alias("wdpa_id")
     outlines = inputs.parcels().groupBy("geom").agg(*first_parcel)
     nearest = (
-        nearest_join(sightings, outlines, tie=_TIE_DEG)
+        nearest_join(sightings, outlines, tie=_ROUNDING_DEG)
         .groupBy("lon", "lat")
         .agg(*first_parcel, zero_below(F.min("distance"), LEAST_DEG).alias("distance_deg"))
     )
@@ -116,18 +117,22 @@ def nearest_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def occurrences_outside_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sightings that lie outside their own species' mapped range, with the distance to it."""
+    """The sightings that lie outside their own species' mapped range, with the distance to it.
+
+    Ranges are united first, so a sighting meets one shape however many polygons overlap there. That rounds the points
+    where edges are cut, so a distance within the rounding still means that the sighting is on the boundary.
+    """
     inputs = Inputs(spark, data_dir)
     place = ["id_no", "lon", "lat"]
     ranges, sightings = side_by_side(
         spark,
-        lambda: materialise(inputs.species_polygons().select("id_no", "geom").distinct()),
+        lambda: materialise(single_polygons(inputs.range_cells()).drop("box")),
         lambda: materialise(inputs.sightings().where("id_no IS NOT NULL")),
     )
-    places = sightings.select(*place).distinct()
-    outside = places.join(point_join(ranges, places, on=["id_no"]), place, "left_anti")
+    outside = materialise(sightings.join(point_join(ranges, sightings, on=["id_no"]), "occurrence_id", "left_anti"))
     distances = nearest_join(outside, ranges, on=["id_no"]).groupBy(*place).agg(F.min("distance").alias("distance_deg"))
-    return sightings.join(distances, place).select("occurrence_id", "id_no", "distance_deg")
+    beyond = distances.where(F.col("distance_deg") > _ROUNDING_DEG)
+    return outside.join(beyond, place).select("occurrence_id", "id_no", "distance_deg")
 
 
 def tag_encounters(spark: SparkSession, data_dir: str, max_metres: float = 500, max_seconds: int = 900) -> DataFrame:

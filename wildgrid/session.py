@@ -17,6 +17,13 @@ GEOMETRY_TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# The planner guesses a join side's size from its files, blind to how far compression and tiling expand it. With these
+# settings a side is broadcast only after it has been computed and measured.
+MEASURED_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a prepared session. Leave ``master`` out under ``spark-submit``, which supplies it."""
@@ -27,6 +34,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return prepare(builder.config(map=defaults | (settings or {})).getOrCreate())
@@ -35,7 +43,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def prepare(spark: SparkSession) -> SparkSession:
     """Make any session ready for the library. Settings that the session already has are left alone."""
     adapter.install(spark)
-    for key, value in GEOMETRY_TUNING.items():
+    defaults = GEOMETRY_TUNING
+    if all(spark.conf.get(key, None) is None for key in MEASURED_BROADCASTS):
+        defaults = defaults | MEASURED_BROADCASTS
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

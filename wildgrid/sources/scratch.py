@@ -24,7 +24,7 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialise_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:
+def materialise_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, int | float]:
     """Materialise rows, and take one aggregate over them in the same pass; it is 0 if there are no rows."""
     observation = Observation()
     stored = materialise(rows.observe(observation, measure.alias("measure")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wildgrid.operators.grid import grid_index
 from wildgrid.operators.ingest import ingest_mixed
-from wildgrid.operators.overlap import SPECIES_AND_SITE, cell_pairs, overlap_sum, without_slivers
+from wildgrid.operators.overlap import SPECIES_AND_SITE, cell_pairs, merge_copies, overlap_sum, without_slivers
 from wildgrid.operators.rows import polygon_layer, status_filter
 from wildgrid.plans.indexes import CELL_SIZE, area_index
 from wildgrid.plans.inputs import Inputs
@@ -43,7 +43,7 @@ class RangeOverlapConsumer:
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.workspace.spark
         ranges = polygon_layer(batch.repartition(spark.sparkContext.defaultParallelism, "objectid"), "shape")
-        index = materialise(grid_index(ranges, CELL_SIZE), spark)
+        index = merge_copies(materialise(grid_index(ranges, CELL_SIZE), spark), "id_no")
         added = materialise(overlap_sum(cell_pairs(index, self.area_index, CELL_SIZE)))
         total = F.sum("total_area").alias("total_area")
         self._totals.absorb(added, lambda rows: rows.groupBy(*SPECIES_AND_SITE).agg(total), batch_id)
