@@ -85,10 +85,11 @@ def test_habitat_suitability_rows_and_held_out_accuracy(spark, large_world):
     assert len(gains) >= 20 and fmean(gains) > 0
 
 
-def test_bioregions_cover_every_cell_and_are_numbered_by_size(run, world):
+def test_bioregions_cover_every_cell_and_keep_a_lone_species_together(run, world):
     present = world.areas(lambda face: ((face.cell, species) for species in face.species), "deg2")
     rows = run(models.bioregions)
     assert_rows(rows, "cell_x cell_y", "species", Counter(cell for cell, _ in present))
-    sizes = Counter(row.region for row in rows)
-    assert len(sizes) > 1 and [sizes[n + 1] for n in range(len(sizes))] == sorted(sizes.values(), reverse=True)
+    alone_in = {(row.cell_x, row.cell_y): row.region for row in rows if row.species == 1}
+    regions_of_lone_species = {(species, alone_in[cell]) for cell, species in present if cell in alone_in}
+    assert 1 < len(set(alone_in.values())) <= len(regions_of_lone_species) == len(dict(regions_of_lone_species))
     assert all(0 < row.typical_share <= 1 for row in rows)

@@ -116,8 +116,8 @@ def follow_to_end(links: DataFrame) -> DataFrame:
 
 def _local_roots(step: int, edges_per_task: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        edges = pa.Table.from_batches(batches)
-        nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+        both_ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in batches])
+        nodes, ends = np.unique(both_ends, return_inverse=True)
         mixed = nodes.astype(np.uint64) + np.uint64(step)
         for _ in range(2):
             mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
@@ -129,19 +129,19 @@ def _local_roots(step: int, edges_per_task: int) -> Callable[[Iterator[pa.Record
             while (root[root] != root).any():
                 root = root[root]
             a, b = root[a], root[b]
-        return pa.record_batch({"node": nodes[order], "root": nodes[order][root]})
+        return pa.record_batch({"a": nodes[order], "b": nodes[order][root]})
 
-    def contract_in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        portion = []
+    def contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Holds one edge per node and one portion. The order of the edges makes no difference, so retries agree."""
+        held = []
         for batch in batches:
-            portion.append(batch)
-            if sum(map(len, portion)) >= edges_per_task:
-                yield contract(portion)
-                portion = []
-        if portion:
-            yield contract(portion)
-
-    return contract_in_portions
+            held.append(batch)
+            if sum(map(len, held[1:])) >= edges_per_task:
+                held = [contract(held)]
+        if held:
+            yield contract(held).rename_columns(["node", "root"])
+
+    return contract_partition
 
 
 def _block_search() -> Callable[[pa.Table, pa.Table], pa.Table]:

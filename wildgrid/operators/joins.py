@@ -43,13 +43,15 @@ def envelope_join(
 
     ``size`` is the side of the coarsest tiles. One grid is enough where all boxes are about equally large.
     """
+    if not 1 <= grids <= 4:
+        raise ValueError(f"there can be one to four grids, not {grids}")
     return _match(_tiled(left, "left", size, grids), _tiled(right, "right", size, grids), size, on)
 
 
 def cell_join(left: DataFrame, right: DataFrame, size: float = 1.0, on: Sequence[str] = ()) -> DataFrame:
     """As ``envelope_join``, for pieces cut along one grid of that size: only pieces of the same cell pair up."""
-    in_own_cell = "shiftright(_tile_x, 2 * _grid) <= cell_x AND shiftright(_tile_y, 2 * _grid) <= cell_y"
-    tiled = (_tiled(rows, side, size).where(in_own_cell) for rows, side in ((left, "left"), (right, "right")))
+    in_own_cell = "shiftright(_x, 2 * _grid) <= cell_x AND shiftright(_y, 2 * _grid) <= cell_y"
+    tiled = (_tiled(rows, side, size, keep=in_own_cell) for rows, side in ((left, "left"), (right, "right")))
     return _match(*tiled, size, [*on, *CELL])
 
 
@@ -232,40 +234,50 @@ def _as_views(layer: DataFrame, side: str, size: float, reach: float) -> DataFra
     )
 
 
-def _tile(ordinate: str, size: float | str) -> str:
+def _tile_number(ordinate: str, size: float | str) -> str:
     return f"floor({ordinate} / double({size}) * shiftleft(1, 2 * _grid))"
 
 
-def _tiled(rows: DataFrame, side: str, size: float | str, grids: int = _GRIDS) -> DataFrame:
+def _tile_key(x: str, y: str) -> str:
+    """Tile and meeting place as one number, which sorts and hashes much faster than several columns."""
+    return f"shiftleft({x}, 33) ^ shiftleft({y} & {2**30 - 1}, 3) ^ _place"
+
+
+def _tiled(rows: DataFrame, side: str, size: float | str, grids: int = _GRIDS, keep: str = "true") -> DataFrame:
     """One row for each tile in which a box may meet a partner.
 
-    A box is the *host* on its own grid and a guest on the coarser ones. The hosting side is part of the join key, so
-    guests are never compared with each other. Between equals, the left side hosts.
+    A box is the *host* on its own grid and a guest on the coarser ones. The meeting place in the join key names both
+    the grid and the hosting side, so guests are never compared with each other. Between equals, the left side hosts.
     """
 
-    def meeting_places(own: int) -> Column:
+    def meeting_places(own: int) -> str:
         if side == "left":
-            places = [(grid, False) for grid in range(own)] + [(own, True)]
+            places = [(grid, "right") for grid in range(own)] + [(own, "left")]
         else:
-            places = [(grid, True) for grid in range(own + 1)] + [(own, False)] * (own < grids - 1)
-        return F.expr(f"array({', '.join(f'struct({grid} AS _grid, {left} AS _left_hosts)' for grid, left in places)})")
+            places = [(grid, "left") for grid in range(own + 1)] + [(own, "right")] * (own < grids - 1)
+        return f"array({', '.join(str(2 * grid + (host == 'left')) for grid, host in places)})"
 
-    tiles_across = boxes.extent("box") / F.expr(f"double({size})")
     places = meeting_places(0)
     for grid in range(1, grids):
-        places = F.when(tiles_across <= 0.25**grid, meeting_places(grid)).otherwise(places)
+        fits = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) * {4**grid} <= double({size})"
+        places = f"IF({fits}, {meeting_places(grid)}, {places})"
+    xs, ys = (f"{_tile_number(f'box.{axis}min', size)}, {_tile_number(f'box.{axis}max', size)}" for axis in "xy")
+    own_columns = (f"{name} AS {side}_{name}" if name in ("geom", "box") else f"`{name}`" for name in rows.columns)
     return (
-        rows.select("*", F.inline(places))
-        .selectExpr("*", f"explode(sequence({_tile('box.xmin', size)}, {_tile('box.xmax', size)})) AS _tile_x")
-        .selectExpr("*", f"explode(sequence({_tile('box.ymin', size)}, {_tile('box.ymax', size)})) AS _tile_y")
-        .withColumnsRenamed({"geom": f"{side}_geom", "box": f"{side}_box"})
+        rows.selectExpr("*", f"explode({places}) AS _place")
+        .selectExpr("*", "shiftright(_place, 1) AS _grid")
+        .selectExpr("*", f"explode(sequence({xs})) AS _x")
+        .selectExpr("*", f"explode(sequence({ys})) AS _y")
+        .where(keep)
+        .selectExpr(*own_columns, f"{_tile_key('_x', '_y')} AS _tile")
     )
 
 
 def _match(left: DataFrame, right: DataFrame, size: float | str, on: Sequence[str]) -> DataFrame:
-    tile = ("_grid", "_left_hosts", "_tile_x", "_tile_y")
-    first_shared_tile = F.expr(
-        f"_tile_x = {_tile('greatest(left_box.xmin, right_box.xmin)', size)}"
-        f" AND _tile_y = {_tile('greatest(left_box.ymin, right_box.ymin)', size)}"
+    corner = (_tile_number(f"greatest(left_box.{bound}, right_box.{bound})", size) for bound in ("xmin", "ymin"))
+    return (
+        left.join(right, ["_tile", *on])
+        .selectExpr("*", "int(_tile & 7) AS _place", "shiftright(int(_tile & 7), 1) AS _grid")
+        .where(boxes.meet("left_box", "right_box") & F.expr(f"_tile = {_tile_key(*corner)}"))
+        .drop("_tile", "_place", "_grid")
     )
-    return left.join(right, [*on, *tile]).where(boxes.meet("left_box", "right_box") & first_shared_tile).drop(*tile)

@@ -83,19 +83,15 @@ def bioregions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map biogeographic regions: sets of one-degree cells that share more species than chance would have them.
 
     Regions are the communities of the graph of species and cells, so their number comes from the data, and cells whose
-    faunas have nothing in common are never put together. ``region`` counts from 1, the one with most cells first.
-    ``species`` counts a cell's species, and ``typical_share`` is the part of them that belongs to its region, which
-    is low in transition zones.
+    faunas have nothing in common are never put together. ``region`` is only a label. ``species`` counts a cell's
+    species, and ``typical_share`` is the part of them that belongs to its region, which is low in transition zones.
     """
     cell_number = F.expr("(cell_x + 180) * 180L + cell_y + 90 AS place")
-    cells = communities(species_presence(Inputs(spark, data_dir)).select(cell_number, F.col("id_no").alias("member")))
-    # There is a row per region, and so never more than the globe has cells.
-    largest_first = Window.partitionBy(F.lit(0)).orderBy(F.desc("count"), "community")
-    regions = cells.groupBy("community").count().select("community", F.row_number().over(largest_first).alias("region"))
-    return cells.join(regions, "community").selectExpr(
+    presence = species_presence(Inputs(spark, data_dir)).select(cell_number, F.col("id_no").alias("member"))
+    return communities(presence).selectExpr(
         "int(place DIV 180 - 180) AS cell_x",
         "int(place % 180 - 90) AS cell_y",
-        "region",
+        "int(community) AS region",
         "degree AS species",
         "links / degree AS typical_share",
     )
