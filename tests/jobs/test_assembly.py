@@ -42,7 +42,9 @@ def test_year_round_range(run, world):
         return (species for species in face.species if {row.seasonal for row in here[species]} == seasons[species])
 
     common, anywhere = world.areas(in_all_seasons, "deg2"), world.areas(lambda face: face.species, "deg2")
-    expected = {key: (len(codes), common.get(key, 0), anywhere[key]) for key, codes in seasons.items() if len(codes) > 1}
+    expected = {
+        key: (len(codes), common.get(key, 0), anywhere[key]) for key, codes in seasons.items() if len(codes) > 1
+    }
     rows = run(assembly.year_round_range)
     assert_rows(rows, "id_no", "seasons common_deg2 any_deg2", expected, near=1e-12)
     assert {row.id_no for row in rows if row.geom is not None} == common.keys() & expected.keys()

@@ -86,11 +86,11 @@ def test_repair_ranges(run, world, stored):
             return "collapsed" if row.figure.on_globe else "off_globe"
         return "valid" if is_valid(row.figure) else "repaired"
 
+    def ground(row) -> tuple:
+        return (*row.polygons_and_holes, signed_area(row.outline)) if row.outline else (None, None, None)
+
     ranges = world.table("species_ranges")
-    expected = {
-        row.objectid: (status(row), *((*row.polygons_and_holes, signed_area(row.outline)) if row.outline else [None] * 3))
-        for row in ranges
-    }
+    expected = {row.objectid: (status(row), *ground(row)) for row in ranges}
     rows = run(intake.repair_ranges)
     assert_rows(rows, "objectid", "status polygons holes area_deg2", expected, near=1e-13)
     assert_ground((row for row in rows if row.status == "repaired"), "area_deg2")

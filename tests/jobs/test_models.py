@@ -30,7 +30,8 @@ def test_threat_model_rows(run, world):
     for row in world.table("taxa"):
         label = {"VU": 1, "EN": 1, "CR": 1, "LC": 0, "NT": 0}.get(row.threat)
         if row.id_no in areas:
-            expected[row.id_no] = (areas[row.id_no], label, "unlabelled" if label is None else "train" if row.id_no % 5 else "test")
+            split = "unlabelled" if label is None else "train" if row.id_no % 5 else "test"
+            expected[row.id_no] = (areas[row.id_no], label, split)
     rows = run(models.threat_model)
     assert_rows(rows, "id_no", "range_deg2 label split", expected)
     assert all(0 <= row.probability <= 1 for row in rows)

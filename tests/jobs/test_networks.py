@@ -84,5 +84,6 @@ def test_river_basins(run, world):
         if below[way[-1]] is None:
             ways[reach.line_id] = (way[-1].line_id, len(way) - 1, math.fsum(map(lengths.get, way)))
     basins = Counter(outlet for outlet, *_ in ways.values())
-    expected = {row.line_id: (None,) * 4 for row in reaches} | {key: (*way, basins[way[0]]) for key, way in ways.items()}
+    expected = {row.line_id: (None,) * 4 for row in reaches}
+    expected |= {key: (*way, basins[way[0]]) for key, way in ways.items()}
     assert_rows(run(networks.river_basins), "line_id", "outlet_id hops downstream_deg basin_reaches", expected)

@@ -1,5 +1,7 @@
 """Merging, staging and streaming: late and repeated deliveries, and stops at the worst moments."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -117,7 +119,8 @@ def test_stages_resume_without_redoing_finished_ones(spark, world, workspace):
 def test_the_area_index_stream_resumes(workspace, reserve, stop_before):
     AreaIndexConsumer(workspace, 2).load(reserve)
     deliveries = [[edit(1, 2, 9)], [edit(2, 2, 8, box(3, 3, 4, 4)), edit(3, 1, 1, box(5, 5, 6.5, 6)), edit(1, 2, 9)]]
-    index = streamed_across_a_stop(workspace, "area_changes", deliveries, lambda w: AreaIndexConsumer(w, 2), stop_before)
+    consumer = partial(AreaIndexConsumer, buckets=2)
+    index = streamed_across_a_stop(workspace, "area_changes", deliveries, consumer, stop_before)
     assert sorted(index.select("parcel_id", "cell_x", "fully_covered").collect()) == [(1, 5, True), (1, 6, False)]
 
 
@@ -134,7 +137,8 @@ def test_the_upload_stream_resumes(workspace):
     deliveries = [[(n, 5, "wkt", None, 54009, None, text, at(n)) for n, text in rows] for rows in texts]
     tallies = streamed_across_a_stop(workspace, "shape_uploads", deliveries, UploadConsumer, UploadConsumer.QUARANTINE)
     assert tallies.drop("last_received_at").collect() == [(5, 2, 0, 1, 0, 3)]
-    assert sorted(workspace.read(UploadConsumer.LAYER).select("upload_id", "srid").collect()) == [(1, 54009), (2, 54009)]
+    accepted = workspace.read(UploadConsumer.LAYER).select("upload_id", "srid")
+    assert sorted(accepted.collect()) == [(1, 54009), (2, 54009)]
     quarantined = workspace.read(UploadConsumer.QUARANTINE).select("status", "payload_text")
     assert quarantined.collect() == [("malformed", "POINT (1")]
 
@@ -142,7 +146,8 @@ def test_the_upload_stream_resumes(workspace):
 def test_the_sighting_stream_resumes(workspace, reserve):
     seen = [[(1, 10), (2, None)], [(1, 10), (3, 10), (4, 11)]]
     deliveries = [[(n, species, 0.5, 0.5, None, 2, at(0), at(n), None) for n, species in rows] for rows in seen]
-    counts = streamed_across_a_stop(workspace, "occurrences", deliveries, lambda w: SiteCountsConsumer(w, reserve), "site_days")
+    consumer = partial(SiteCountsConsumer, parcels=reserve)
+    counts = streamed_across_a_stop(workspace, "occurrences", deliveries, consumer, "site_days")
     assert counts.collect() == [(7, at(0).date(), 4, 2, 8)]
 
 
@@ -150,6 +155,7 @@ def test_late_fixes_split_and_extend_visits_across_a_stop(workspace, reserve):
     inside, outside = 0.5, 3.0
     walk = [[(0, inside), (2000, inside), (4000, outside)], [(1000, outside), (3000, inside), (2000, inside)]]
     deliveries = [[(hour, 1, None, lon, 0.5, None, at(hour), at(0)) for hour, lon in fixes] for fixes in walk]
-    visits = streamed_across_a_stop(workspace, "track_fixes", deliveries, lambda w: SiteVisitsConsumer(w, reserve), "site_visits")
+    consumer = partial(SiteVisitsConsumer, parcels=reserve)
+    visits = streamed_across_a_stop(workspace, "track_fixes", deliveries, consumer, "site_visits")
     found = visits.selectExpr("entry_fix_id", "fixes", "timestampdiff(HOUR, entered_at, left_at)").collect()
     assert sorted(found) == [(0, 1, 1000), (2000, 2, 2000)]

@@ -90,7 +90,8 @@ def test_occurrence_bins(run, world):
     expected = {(x, y): (*tally(rows), x / 8, y / 8, (x + 1) / 8, (y + 1) / 8) for (x, y), rows in bins.items()}
     rows = run(sightings.occurrence_bins)
     assert_rows(rows, "bin_x bin_y", "records species individuals xmin ymin xmax ymax", expected, 0, 0)
-    assert all((*row.figure.bounds, row.figure.area) == (row.xmin, row.ymin, row.xmax, row.ymax, 1 / 64) for row in rows)
+    assert all(row.figure.bounds == (row.xmin, row.ymin, row.xmax, row.ymax) for row in rows)
+    assert {row.figure.area for row in rows} == {1 / 64}
 
 
 def test_occurrence_extent_occupancy(run, world):

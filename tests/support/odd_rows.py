@@ -21,6 +21,8 @@ OVERLAPPING_MEMBERS = multi(box(25.125, 0.125, 25.5, 0.5), box(25.25, 0.25, 25.7
 ACROSS_180 = multi(box(179.5, 10.25, 180, 10.75), box(-180, 10.25, -179.75, 10.75))
 COAST = blob(60.3, 20.3, 2.4, 700, blob(60.3, 20.3, 0.4, 12))
 SHORE = COAST.parts[0][100:106]
+REDRAWN_BOX = multi(polygon((59.25, 20.25), (59.25, 20.1875), (59.25, 20.125), (59.125, 20.125), (59.125, 20.25)))
+STEPPING_STONES = [box(30 + i / 32, 5, 30.015625 + i / 32, 5.01) for i in range(40)]
 UNUSABLE = [
     None,
     b"",
@@ -60,7 +62,7 @@ def _species_ranges() -> list[tuple]:
         (10, 1, 1, 3, blob(62.2, 20.9, 1.4, 40)),
         (10, 1, 1, 3, polygon(*SHORE, (61.2, 21.2))),
         *((10, 1, 1, 3, box(59.125, 20.125, 59.25, 20.25)) for _ in range(3)),
-        (None, 1, 1, 1, multi(polygon((59.25, 20.25), (59.25, 20.1875), (59.25, 20.125), (59.125, 20.125), (59.125, 20.25)))),
+        (None, 1, 1, 1, REDRAWN_BOX),
         (None, 1, 1, 1, box(110.5, 0.5, 111.5, 1.5)),
         (11, 1, 1, 1, polygon((40, 40), (46, 42), (40, 42))),
     ]
@@ -90,7 +92,7 @@ def _parcels() -> list[tuple]:
         (25, "in the lake", "II", 1960, None, blob(60.3, 20.3, 0.1, 7)),
         (26, "the lake", "II", 1960, None, blob(60.3, 20.3, 0.4, 12)),
         (27, "vast", "VI", 2020, None, blob(58.9, 19.2, 1.3, 600)),
-        *((28, "chain", "IV" if i else "Ia", 2015, None, box(30 + i / 32, 5, 30.015625 + i / 32, 5.01)) for i in range(40)),
+        *((28, "chain", "IV" if i else "Ia", 2015, None, stone) for i, stone in enumerate(STEPPING_STONES)),
     ]
 
 
@@ -125,7 +127,7 @@ def _occurrences() -> list[tuple]:
         for species, hours in ((1, 0), (10, 10), (None, 25))
     ]
     dense = [(70 + i / 256, 7) for i in range(12)] + [(70 - 1 / 128, 7), (70.2, 7), (70.0625, 7)] + [(70.07, 7)] * 6
-    return rows + [(2, lon, lat, 10.0, 1, None if i % 7 == 0 else at(i), at(i), "x") for i, (lon, lat) in enumerate(dense)]
+    return rows + [(2, *place, 10.0, 1, at(i) if i % 7 else None, at(i), "x") for i, place in enumerate(dense)]
 
 
 def _track_fixes() -> list[tuple]:
@@ -148,13 +150,16 @@ def _lines() -> list[tuple]:
     """Kind and shape."""
     chain = [line((80 + i / 64, 3), (80 + (i + 1) / 64, 3)) for i in range(70)]
     loop = [line((82, 4), (82.5, 4)), line((82.5, 4), (82.5, 4.5), (82, 4)), line((81.5, 4), (82, 4))]
-    closed_and_fork = [line((83, 4), (83.5, 4), (83.5, 4.5), (83, 4)), line((83, 4), (83, 5)), line((83, 4), (82.75, 5))]
-    rivers = [*chain, *loop, *closed_and_fork, line((110, 0.5), (110.25, 0.5), (110.5, 0.375), (110.625, 0.625), (110.75, 0.5))]
+    closed = line((83, 4), (83.5, 4), (83.5, 4.5), (83, 4))
+    fork = [line((83, 4), (83, 5)), line((83, 4), (82.75, 5))]
+    beside_a_road = line((110, 0.5), (110.25, 0.5), (110.5, 0.375), (110.625, 0.625), (110.75, 0.5))
+    rivers = [*chain, *loop, closed, *fork, beside_a_road]
+    measured = [[(112.5, 0.875, 7), (113.5, 0.875, 9)], [], [(20, 0.5, 1), (21, 0.5, 2)]]
     roads = [
         line((109, 0.5), (114, 0.5)),
         line((114, 0.5, 1, 2), (109, 0.5, NAN, 3), z=True, m=True),
         line((113, 0.5), (113, 1.5), (113, 0.875)),
-        multi(line((112.5, 0.875, 7), (113.5, 0.875, 9), m=True), line(m=True), line((20, 0.5, 1), (21, 0.5, 2), m=True)),
+        multi(*(line(*vertices, m=True) for vertices in measured)),
         line((5, 5), (5, 5)),
         line(z=True),
         line((179, 0), (181, 0)),
@@ -221,9 +226,10 @@ def _plot_corners() -> list[tuple]:
 def _cover_tiles() -> list[tuple]:
     """A tile near (110.5, 0.5) with tiles inside it, and keys that are not well-formed."""
     key = "1322333232"
-    nested = [(key, 40, 100, 1), (key, 255, 900, 1), (key + "0", 90, 900, 1), (key + "03", 30, 150, 1), (key + "1", 29, 900, 1)]
+    nested = [(key, 40, 100, 1), (key, 255, 900, 1), (key + "0", 90, 900, 1), (key + "03", 30, 150, 1)]
+    unforested = [(key + "1", 29, 900, 1), (key + "2" * 13, None, None, None)]
     malformed = [None, "", key + " ", key + "\n", "0" * 24, "0124"]
-    return [*nested, nested[0], (key + "2" * 13, None, None, None), *((text, 50, 1, 1) for text in malformed)]
+    return [*nested, nested[0], *unforested, *((text, 50, 1, 1) for text in malformed)]
 
 
 def _numbered(rows: list[tuple], repeat_first: int = 0) -> list[tuple]:
@@ -236,14 +242,16 @@ def _tables() -> dict[str, list[tuple]]:
         (1 + i % 3, encoding, kind, srid, *((payload, None) if encoding == "wkb" else (None, payload)), at(i))
         for i, (encoding, kind, srid, payload) in enumerate(_uploads())
     ]
-    earlier = [(1, box(109, 0, 111, 1)), (1, box(110, 0.5, 112, 3)), (9, BOW_TIE), (10, COAST), (None, box(110, 0, 111, 1))]
+    earlier = [(1, box(109, 0, 111, 1)), (1, box(110, 0.5, 112, 3)), (9, BOW_TIE), (10, COAST)]
+    earlier.append((None, box(110, 0, 111, 1)))
+    threats = (None, "EN", "LC")
     limits = {1: (None, 200), 2: (800, None), 5: (500, 100), 6: (None, None), 7: (0, 0), 10: (0, 5000), 12: (1, 2)}
     return {
         "species_ranges": _numbered(_species_ranges()),
         "merged_ranges": _numbered([(species, 1, 1, 1, shape) for species, shape in earlier]),
         "protected_areas": _numbered(_parcels()),
         "area_changes": _numbered(_area_changes(), repeat_first=2),
-        "taxa": [(n, f"Fictus {n}", "Fictus", None, ("EN", "LC", None)[n % 3 - 1], NAN, *ends) for n, ends in limits.items()],
+        "taxa": [(n, f"Fictus {n}", "Fictus", None, threats[n % 3], NAN, *ends) for n, ends in limits.items()],
         "occurrences": _numbered(_occurrences(), repeat_first=70),
         "track_fixes": _numbered(_track_fixes(), repeat_first=3),
         "line_features": _numbered([(kind, None, shape) for kind, shape in _lines()]),

@@ -190,7 +190,8 @@ def _nested(kind: str, lists: list, z: bool, m: bool) -> Shape:
 
 
 def _wkt(text: str) -> Shape:
-    kind, tags, body = re.fullmatch(rf"\s*({'|'.join(KINDS)})\s*(Z?M?)\s*(EMPTY|\(.*\))\s*", text.upper(), re.S).groups()
+    pattern = rf"\s*({'|'.join(KINDS)})\s*(Z?M?)\s*(EMPTY|\(.*\))\s*"
+    kind, tags, body = re.fullmatch(pattern, text.upper(), re.S).groups()
     z, m = "Z" in tags, "M" in tags
     if body == "EMPTY":
         return Shape(kind, [], z, m)

@@ -97,17 +97,20 @@ def test_geodesic_lengths_also_between_antipodes(spark):
 
 
 def test_the_whole_globe_has_the_area_of_the_sphere(spark):
-    assert applied(spark, [box(-180, -90, 180, 90)], geo.sphere_km2("geom")) == [pytest.approx(4 * math.pi * 6378.137**2)]
+    (found,) = applied(spark, [box(-180, -90, 180, 90)], geo.sphere_km2("geom"))
+    assert found == pytest.approx(4 * math.pi * 6378.137**2)
 
 
 def test_vertices_on_a_straight_edge_do_not_change_the_projected_area(spark):
-    plain, padded = polygon((100, 60), (101, 60), (101, 61)), polygon((100, 60), (101, 60), (101, 60.3), (101, 61), (100.1, 60.1))
+    plain = polygon((100, 60), (101, 60), (101, 61))
+    padded = polygon((100, 60), (101, 60), (101, 60.3), (101, 61), (100.1, 60.1))
     assert len(set(applied(spark, [plain, padded], geo.projected_m2("geom")))) == 1
 
 
 def test_a_position_on_a_tile_edge_belongs_to_the_tile_east_and_south_of_it(spark):
     places = [(0.0, 0.0), (-1e-300, 1e-300), (180.0, -85.0), (-180.0, 85.0), (0.0, 85.06), (0.0, -90.0), (110.5, 0.5)]
-    keys = [row[0] for row in frame(spark, "x double, y double", places).select(quadkeys.quadkey_at("x", "y", 23)).collect()]
+    positions = frame(spark, "x double, y double", places)
+    keys = [row[0] for row in positions.select(quadkeys.quadkey_at("x", "y", 23)).collect()]
     assert [key and key[:3] for key in keys[:-1]] == ["300", "033", "333", "000", None, None]
     assert tile(keys[-1]).holds(110.5, 0.5)
 

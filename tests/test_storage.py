@@ -9,8 +9,10 @@ from tests.support.frames import frame
 from wildgrid.session import shared_folder
 from wildgrid.sources import catalog
 from wildgrid.sources.database import Connection, embedded_database_url, jdbc_export, jdbc_source
+from wildgrid.sources.files import Files
 from wildgrid.sources.indexes import common_cell_size, store_index, stored_index
 from wildgrid.sources.partitioned import PartitionedTable, hash_buckets
+from wildgrid.sources.scratch import materialise, scratch_scope, side_by_side
 from wildgrid.sources.workspace import Workspace
 
 AWKWARD = [(1, b"\x01\n\r\t\\N", ' "ñ"\n'), (2, b"", ""), (3, None, None), (None, b"QUJD", "\\N")]
@@ -24,6 +26,10 @@ def local_files(rows) -> list[Path]:
     return sorted(Path(uri.removeprefix("file:")).resolve() for uri in rows.inputFiles())
 
 
+def failing_in_the_last_task(spark):
+    return spark.range(0, 8, numPartitions=4).selectExpr("IF(id = 7, raise_error('stopped'), id) AS id")
+
+
 def on_a_cluster() -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     return SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: default, getAll={}))
@@ -32,7 +38,7 @@ def on_a_cluster() -> SimpleNamespace:
 def test_a_write_that_fails_leaves_the_earlier_table(spark, workspace):
     workspace.replace("numbers", spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        workspace.replace("numbers", spark.range(0, 8, numPartitions=4).selectExpr("IF(id = 7, raise_error('stopped'), id) AS id"))
+        workspace.replace("numbers", failing_in_the_last_task(spark))
     assert values(Workspace(spark, workspace.root).read("numbers")) == [0, 1, 2]
 
 
@@ -62,8 +68,8 @@ def test_a_table_cannot_be_updated_with_another_layout(spark, workspace):
 
 def test_an_index_is_built_only_if_absent_or_out_of_date(spark, workspace):
     builds = iter(range(1, 10))
-    sizes = [stored_index(workspace, "index", lambda: spark.range(next(builds)), 1.0, source).count() for source in "aab"]
-    assert sizes == [1, 1, 2]
+    indexes = (stored_index(workspace, "index", lambda: spark.range(next(builds)), 1.0, source) for source in "aab")
+    assert [index.count() for index in indexes] == [1, 1, 2]
 
 
 def test_indexes_on_different_grids_are_not_joined(spark, workspace):
@@ -74,6 +80,23 @@ def test_indexes_on_different_grids_are_not_joined(spark, workspace):
         common_cell_size(workspace, "coarse", "fine")
 
 
+def test_a_folders_fingerprint_follows_its_files(spark, tmp_path):
+    folder = str(tmp_path / "table")
+    spark.range(3).write.parquet(folder)
+    before = Files(spark).fingerprint(folder)
+    assert Files(spark).fingerprint(folder) == before
+    spark.range(3).write.parquet(folder, mode="append")
+    assert Files(spark).fingerprint(folder) != before
+
+
+def test_scratch_results_end_with_their_scope(spark):
+    outside = materialise(spark.range(1))
+    with scratch_scope(spark):
+        inside = side_by_side(spark, lambda: materialise(spark.range(1)), lambda: materialise(outside))
+        assert [values(rows) for rows in inside] == [[0], [0]]
+    assert [local_files(rows)[0].exists() for rows in (outside, *inside)] == [True, False, False]
+
+
 def test_a_cluster_must_name_a_shared_folder_and_a_database(spark):
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(on_a_cluster())
@@ -111,7 +134,7 @@ def test_the_database_export_appends_each_row_once_or_nothing(spark):
     connection = Connection(embedded_database_url(spark.sparkContext), {"user": "tester", "password": "made-up"})
     as_if_a_task_ran_twice = frame(spark, "id_no bigint, site bigint", [(None, 1), (None, 1), (5, 900)])
     jdbc_export(as_if_a_task_ran_twice, connection, "results.overlap")
-    failing = spark.range(0, 4, numPartitions=4).selectExpr("IF(id = 3, raise_error('stopped'), id) AS id_no", "id AS site")
+    failing = failing_in_the_last_task(spark).selectExpr("id AS id_no", "id AS site")
     with pytest.raises(Exception, match="stopped"):
         jdbc_export(failing, connection, "results.overlap")
     jdbc_export(frame(spark, "id_no bigint, site bigint", [(6, 40)]), connection, "results.overlap")

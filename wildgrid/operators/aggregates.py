@@ -46,13 +46,14 @@ def group_intersection(
     """
     member_cells = materialise(dissolve_cells(layer, [*keys, member], size))
     members = member_cells.groupBy(*keys).agg(F.count_distinct(F.struct(member)).alias("members"))
-    common = F.when(F.count("*") == F.col("members"), geo.of_dimension(geo.intersection_agg("geom"), 2))
-    cells = (
-        member_cells.join(members.where(F.col("members") >= least_members), list(keys))
-        .groupBy(*keys, "members", *CELL)
-        .agg(common.alias("geom"), geo.area(geo.union_agg("geom")).alias("any_area"))
+    cells = member_cells.groupBy(*keys, *CELL).agg(
+        F.count("*").alias("_present"),
+        F.when(F.count("*") >= least_members, geo.of_dimension(geo.intersection_agg("geom"), 2)).alias("geom"),
+        geo.area(geo.union_agg("geom")).alias("any_area"),
     )
-    return reunite(cells, [*keys, "members"], ["any_area"])
+    enough = members.where(F.col("members") >= least_members)
+    common = cells.join(enough, list(keys)).withColumn("geom", F.expr("IF(_present = members, geom, NULL)"))
+    return reunite(common, [*keys, "members"], ["any_area"])
 
 
 def group_convex_hull(layer: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -15,6 +15,8 @@ from wildgrid.operators.rows import with_costly
 
 CELL = ("cell_x", "cell_y")
 
+_BROADCAST_CELLS = 1 << 20
+
 
 def grid_clip(layer: DataFrame, size: float = 1.0) -> DataFrame:
     """One row per shape and cell in which it has area. ``geom`` is the piece, or null if the shape fills the cell.
@@ -48,6 +50,16 @@ def dissolve_cells(layer: DataFrame, keys: Sequence[str], size: float = 1.0) ->
     return grid_pieces(layer.select(*keys, "geom"), size).groupBy(*keys, *CELL).agg(geo.union_agg("geom").alias("geom"))
 
 
+def in_cells_of(large: DataFrame, small: DataFrame, size: float = 1.0) -> DataFrame:
+    """The rows of a large index in the cells that a small one has, so that joining them shuffles only those.
+
+    The list of cells is broadcast where the grid is so coarse that even the whole globe's would be small.
+    """
+    cells = small.select(*CELL).distinct()
+    bounded = 360 * 180 / size**2 <= _BROADCAST_CELLS
+    return large.join(F.broadcast(cells) if bounded else cells, list(CELL), "left_semi")
+
+
 def coarsened(pieces: DataFrame, factor: int) -> DataFrame:
     """Renumber cells to those of a grid ``factor`` times as coarse."""
     return pieces.withColumns({name: F.expr(f"int(floor({name} / {factor}))") for name in CELL})

@@ -24,6 +24,7 @@ from wildgrid.operators.grid import CELL
 from wildgrid.operators.rows import with_costly, with_shape
 
 _GRIDS = 3
+_COPIED_BYTES = 128 << 10
 _VIEW_VERTICES = 512
 _BYTES_PER_VERTEX = 16
 _PAIR_SHAPES = ("left_geom", "right_geom", "left_partial", "right_partial")
@@ -222,7 +223,7 @@ def _as_views(layer: DataFrame, side: str, size: float, reach: float) -> DataFra
     """A layer's rows for ``candidate_pairs``. Each side is widened by half the reach, and a hair against rounding."""
     widening = reach / 2 + 1e-12 * size if reach else 0.0
     views = geo.views(
-        "geom", max_vertices=_VIEW_VERTICES, smallest_zone=size, largest_zone=4 * size, margin=size, reach=widening
+        "geom", max_vertices=_VIEW_VERTICES, smallest_zone=2 * size, largest_zone=4 * size, margin=size, reach=widening
     )
     tiers = F.when(boxes.extent("box") > size, F.lit([False, True])).otherwise(F.lit([False]))
     return (
@@ -248,6 +249,9 @@ def _tiled(rows: DataFrame, side: str, size: float | str, grids: int = _GRIDS, k
 
     A box is the *host* on its own grid and a guest on the coarser ones. The meeting place in the join key names both
     the grid and the hosting side, so guests are never compared with each other. Between equals, the left side hosts.
+
+    Large boxes have the most partners, and pairs cost time without adding to the bytes by which Spark detects skew. So
+    they leave the coarsest grid whenever their copies weigh little, which spreads their pairs over sixteen keys.
     """
 
     def meeting_places(own: int) -> str:
@@ -257,10 +261,13 @@ def _tiled(rows: DataFrame, side: str, size: float | str, grids: int = _GRIDS, k
             places = [(grid, "left") for grid in range(own + 1)] + [(own, "right")] * (own < grids - 1)
         return f"array({', '.join(str(2 * grid + (host == 'left')) for grid, host in places)})"
 
+    shape_bytes = (f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "binary")
+    row_bytes = " + ".join(["100", *shape_bytes])
     places = meeting_places(0)
     for grid in range(1, grids):
-        fits = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) * {4**grid} <= double({size})"
-        places = f"IF({fits}, {meeting_places(grid)}, {places})"
+        across = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) * {4**grid} / double({size})"
+        cheap_to_copy = f"pow({across} + 1, 2) * ({row_bytes}) <= {_COPIED_BYTES}" if grid == 1 else "false"
+        places = f"IF({across} <= 1 OR {cheap_to_copy}, {meeting_places(grid)}, {places})"
     xs, ys = (f"{_tile_number(f'box.{axis}min', size)}, {_tile_number(f'box.{axis}max', size)}" for axis in "xy")
     own_columns = (f"{name} AS {side}_{name}" if name in ("geom", "box") else f"`{name}`" for name in rows.columns)
     return (

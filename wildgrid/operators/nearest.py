@@ -33,7 +33,7 @@ def nearest_join(places: DataFrame, polygons: DataFrame, on: Sequence[str] = (),
         lambda: materialise(places.select(*place).distinct()),
         lambda: materialise(_numbered_pieces(polygons)),
     )
-    spot_boxes = spots.select(*on, F.col("lon").alias("x"), F.col("lat").alias("y"), boxes.of_point("lon", "lat").alias("box"))
+    spot_boxes = spots.toDF(*on, "x", "y").withColumn("box", boxes.of_point("x", "y"))
     spot_tiles, piece_tiles = side_by_side(
         places.sparkSession,
         lambda: materialise(_pyramid(spot_boxes, on, _LAST)),

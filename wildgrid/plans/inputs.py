@@ -12,8 +12,10 @@ from wildgrid.sources.tables import read_table, table_fingerprint
 THREATENED = ("VU", "EN", "CR")
 NOT_THREATENED = ("LC", "NT")
 
-# The side in degrees of the coarsest join tiles where one side is the territories, which are about that large.
-TERRITORY_TILE = 16.0
+# The side in degrees of the coarsest join tiles where one side is the territories, few of which are larger.
+TERRITORY_TILE = 64.0
+
+_BROADCAST_SHAPE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,10 @@ class Inputs:
         return dissolve_cells(self.parcels(), ["wdpa_id"], size)
 
     def territories(self) -> DataFrame:
-        return polygon_layer(self.table("territories").select("territory_id", "geom"))
+        """Marked for broadcast if their shapes are measured to be small, which spares the other side its shuffle."""
+        rows = self.table("territories").select("territory_id", "geom")
+        shape_bytes = rows.agg(F.sum(F.octet_length("geom"))).first()[0] or 0
+        return F.broadcast(polygon_layer(rows)) if shape_bytes <= _BROADCAST_SHAPE_BYTES else polygon_layer(rows)
 
     def lines(self, kind: str) -> DataFrame:
         return line_layer(self.table("line_features").where(F.col("kind") == kind).select("line_id", "geom"))

@@ -7,7 +7,7 @@ from wildgrid.functions import boxes, quadkeys, relations
 from wildgrid.functions import geometry as geo
 from wildgrid.functions.measures import total_km2
 from wildgrid.operators.graph import connected_components
-from wildgrid.operators.grid import CELL, grid_pieces, quadkey_tiles
+from wildgrid.operators.grid import CELL, grid_pieces, in_cells_of, quadkey_tiles
 from wildgrid.operators.joins import envelope_join, intersecting_pairs, with_box
 from wildgrid.operators.overlay import FINE_CELL, erase, single_polygons, with_covered_parts
 from wildgrid.operators.rows import with_costly
@@ -95,12 +95,8 @@ def roadless_fragments(spark: SparkSession, data_dir: str, strip: float = 0.01)
     inputs = Inputs(spark, data_dir)
     sites = materialise(inputs.site_cells(FINE_CELL))
     stretches = inputs.lines("road").select(F.explode(geo.stretches("geom", _SEGMENTS_PER_STRETCH)).alias("geom"))
-    roadsides = (
-        grid_pieces(stretches.withColumn("geom", geo.buffer("geom", strip)), FINE_CELL)
-        .join(sites.select(*CELL).distinct(), list(CELL))
-        .groupBy(*CELL)
-        .agg(geo.union_agg("geom").alias("geom"))
-    )
+    strips = grid_pieces(stretches.withColumn("geom", geo.buffer("geom", strip)), FINE_CELL)
+    roadsides = in_cells_of(strips, sites, FINE_CELL).groupBy(*CELL).agg(geo.union_agg("geom").alias("geom"))
     pieces = materialise(
         with_box(erase(sites, roadsides).withColumn("geom", F.explode(geo.singles("geom")))).withColumns(
             {"km2": geo.sphere_km2("geom"), "node": F.monotonically_increasing_id()}

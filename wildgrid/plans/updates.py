@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.operators.edits import deciding_edits, is_effective
-from wildgrid.operators.grid import grid_index
+from wildgrid.operators.grid import grid_index, in_cells_of
 from wildgrid.operators.overlap import overlap_totals
 from wildgrid.operators.rows import polygon_layer
 from wildgrid.plans.indexes import CELL_SIZE, RANGE_INDEX, dissolved_index
@@ -121,8 +121,9 @@ class LiveOverlap(_BucketedTables):
         left = index.join(news, "parcel_id", "left_semi").select("wdpa_id")
         sites = materialise(left.union(news.where("change_kind = 'upsert'").select("wdpa_id")).distinct())
         unedited = index.join(sites, "wdpa_id", "left_semi").join(news, "parcel_id", "left_anti")
-        pieces = _index_after(news).unionByName(unedited)
-        self._totals.replace_keys(sites, overlap_totals(self.workspace.read(RANGE_INDEX), pieces, CELL_SIZE))
+        pieces = materialise(_index_after(news).unionByName(unedited))
+        ranges = in_cells_of(self.workspace.read(RANGE_INDEX), pieces, CELL_SIZE)
+        self._totals.replace_keys(sites, overlap_totals(ranges, pieces, CELL_SIZE))
         self._areas.apply(news)
 
     def read(self) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import SparkSession
 from wildgrid.functions import adapter
 
 # Spark sizes tasks by bytes, and a megabyte of shapes costs far more time than a megabyte of plain columns. These
-# settings make adaptive execution keep all cores busy on small shuffles and split hot join keys early.
+# settings make adaptive execution keep all cores busy, skip the sorts of small joins and split hot keys early.
 GEOMETRY_TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -35,6 +36,9 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return prepare(builder.config(map=defaults | (settings or {})).getOrCreate())

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wildgrid.sources.files import Files
+from wildgrid.sources.scratch import scratch_scope
 from wildgrid.sources.tables import SCHEMAS, read_table, table_bytes
 from wildgrid.sources.workspace import Workspace
 
-_FILE_BYTES = 128 << 20
+_SMALLEST_FILE_BYTES, _LARGEST_FILE_BYTES = 128 << 10, 128 << 20
 
 
 class Consumer(Protocol):
@@ -39,8 +40,13 @@ class Feed:
 
         It looks for new files at an interval such as ``"1 minute"``, or without one ends after those present now.
         """
+
+        def absorb(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                consumer.absorb(batch, batch_id)
+
         stream = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
-        writer = consumer.select(stream.parquet(self.folder)).writeStream.foreachBatch(consumer.absorb)
+        writer = consumer.select(stream.parquet(self.folder)).writeStream.foreachBatch(absorb)
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
         return writer.start(checkpointLocation=f"{consumer.workspace.root}/stream_progress")
 
@@ -60,7 +66,9 @@ def replay(workspace: Workspace, data_dir: str, table: str, batches: int = 3) ->
     spark = workspace.spark
     rows = read_table(spark, data_dir, table)
     arrival = [name for name in ("received_at", rows.columns[0]) if name in rows.columns]
-    files_per_batch = 1 + table_bytes(spark, data_dir, table) // (batches * _FILE_BYTES)
+    batch_bytes = table_bytes(spark, data_dir, table) // batches
+    one_per_core = min(spark.sparkContext.defaultParallelism, batch_bytes // _SMALLEST_FILE_BYTES)
+    files_per_batch = max(one_per_core, 1 + batch_bytes // _LARGEST_FILE_BYTES)
     folder = workspace.new_folder(f"{table}_feed")
     rows.repartitionByRange(batches * files_per_batch, *arrival).write.parquet(folder)
     return Feed(spark, folder, SCHEMAS[table], files_per_batch)

@@ -1,14 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop knows."""
 
-import hashlib
-from collections.abc import Iterator
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Files:
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -22,9 +20,16 @@ class Files:
         return system.getContentSummary(path).getLength()
 
     def fingerprint(self, location: str) -> str:
-        """A digest that changes when a file at or below the location is added, removed or rewritten."""
-        stamps = sorted(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}" for file in self._walk(location))
-        return hashlib.sha256("\n".join(stamps).encode()).hexdigest()
+        """Text that changes when a file at or below the location is added, removed or rewritten.
+
+        A folder may hold any number of files, so Spark sums up their names, sizes and times, without reading them.
+        """
+        system, path = self._locate(location)
+        status = system.getFileStatus(path)
+        if status.isFile():
+            return f"{status.getPath()} {status.getLen()} {status.getModificationTime()}"
+        files = self._spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+        return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
 
     def read_text(self, file: str) -> str:
         system, path = self._locate(file)
@@ -53,14 +58,6 @@ class Files:
         system, path = self._locate(location)
         system.deleteOnExit(path)
 
-    def _walk(self, location: str) -> Iterator[JavaObject]:
-        system, path = self._locate(location)
-        for entry in system.listStatus(path):
-            if entry.isDirectory():
-                yield from self._walk(entry.getPath().toString())
-            else:
-                yield entry
-
     def _locate(self, location: str) -> tuple[JavaObject, JavaObject]:
         path = self._new_path(location)
         return path.getFileSystem(self._settings), path

@@ -1,8 +1,10 @@
 """Intermediate results, written to the shared folder so that they outlive any executor."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,17 +12,22 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from wildgrid.session import shared_folder
 from wildgrid.sources.files import Files
 
+_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once for several uses, and cut their lineage.
 
-    Unlike a checkpoint, a Parquet table lets each reader prune columns and gives the planner a true size. The files
-    are removed when the application ends. ``spark`` is the session that reads them, by default that of the rows.
+    Unlike a checkpoint, a Parquet table is compressed and lets each reader prune columns. The files are removed when
+    the application or the enclosing ``scratch_scope`` ends. ``spark`` reads them, by default the rows' own session.
     """
     spark = spark or rows.sparkSession
     folder = f"{shared_folder(spark)}/wildgrid/scratch/{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    Files(spark).remove_at_exit(folder)
+    if (scope := _in_scope.get()) is not None:
+        scope.append(folder)
+    else:
+        Files(spark).remove_at_exit(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -31,8 +38,21 @@ def materialise_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, i
     return stored, observation.get["measure"] or 0
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialised inside the block when it ends, so that an endless stream leaves nothing behind."""
+    folders = []
+    token = _in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _in_scope.reset(token)
+        for folder in folders:
+            Files(spark).remove(folder)
+
+
 def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that the last tasks of one do not leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildgrid.operators.grid import grid_index
+from wildgrid.operators.grid import grid_index, in_cells_of
 from wildgrid.operators.ingest import ingest_mixed
 from wildgrid.operators.overlap import SPECIES_AND_SITE, cell_pairs, merge_copies, overlap_sum, without_slivers
 from wildgrid.operators.rows import polygon_layer, status_filter
@@ -41,10 +41,9 @@ class RangeOverlapConsumer:
         return status_filter(stream).select("objectid", "id_no", "shape")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.workspace.spark
-        ranges = polygon_layer(batch.repartition(spark.sparkContext.defaultParallelism, "objectid"), "shape")
-        index = merge_copies(materialise(grid_index(ranges, CELL_SIZE), spark), "id_no")
-        added = materialise(overlap_sum(cell_pairs(index, self.area_index, CELL_SIZE)))
+        index = materialise(grid_index(polygon_layer(batch, "shape"), CELL_SIZE), self.workspace.spark)
+        areas = in_cells_of(self.area_index, index, CELL_SIZE)
+        added = materialise(overlap_sum(cell_pairs(merge_copies(index, "id_no"), areas, CELL_SIZE)))
         total = F.sum("total_area").alias("total_area")
         self._totals.absorb(added, lambda rows: rows.groupBy(*SPECIES_AND_SITE).agg(total), batch_id)
 
