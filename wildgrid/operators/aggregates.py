@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wildgrid.functions import geometry as geo
 from wildgrid.operators.grid import CELL, coarsened, dissolve_cells
-from wildgrid.operators.joins import with_box
+from wildgrid.operators.rows import with_box
 from wildgrid.sources.scratch import materialise
 
 _BLOCK_CELLS = 8

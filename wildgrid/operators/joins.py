@@ -1,16 +1,7 @@
-"""Spatial joins, each planned as one equi-join on grid tiles.
+"""Spatial joins. Each is one equi-join on grid tiles (see ``tiling``), in which heavy polygons stand as ``views``.
 
-Three things keep them in proportion to their result:
-
-* Shapes meet on a grid that suits their size. There are three grids, each four times as fine as the one before, and a
-  pair meets on the finest whose tiles are as large as both boxes. So a crowded degree is not one crowded key.
-* A pair is kept only in the tile with the south-west corner of the boxes' intersection (Dittrich and Seeger 2000),
-  which removes repeats without a second shuffle.
-* A continent-sized polygon takes part as many light views, so its partners are spread over the cluster and no task
-  copies the whole outline for each of them.
-
-Keys that stay hot, such as many records at one spot, are split by adaptive execution. Apart from the keys in ``on``,
-the two sides must have different column names; their ``geom`` and ``box`` come out as ``left_`` and ``right_``.
+Apart from the keys in ``on``, the two sides must have different column names. Their ``geom`` and ``box`` come out with
+the prefixes ``left_`` and ``right_``. ``size`` is the side of the coarsest tiles, and changes only the speed.
 """
 
 from collections.abc import Sequence
@@ -21,12 +12,10 @@ from pyspark.sql import functions as F
 from wildgrid.functions import boxes, relations
 from wildgrid.functions import geometry as geo
 from wildgrid.operators.grid import CELL
-from wildgrid.operators.rows import with_costly, with_shape
+from wildgrid.operators.rows import with_box, with_costly, with_shape
+from wildgrid.operators.tiling import GRIDS, matched, tiled
+from wildgrid.operators.views import responsible_pairs, views_for_points, views_for_shapes, with_matrix
 
-_GRIDS = 3
-_COPIED_BYTES = 128 << 10
-_VIEW_VERTICES = 512
-_BYTES_PER_VERTEX = 16
 _PAIR_SHAPES = ("left_geom", "right_geom", "left_partial", "right_partial")
 
 OVERLAYS = {
@@ -38,26 +27,17 @@ OVERLAYS = {
 
 
 def envelope_join(
-    left: DataFrame, right: DataFrame, size: float = 1.0, on: Sequence[str] = (), grids: int = _GRIDS
+    left: DataFrame, right: DataFrame, size: float = 1.0, on: Sequence[str] = (), grids: int = GRIDS
 ) -> DataFrame:
-    """Every pair of rows whose ``box`` columns share a point, once.
-
-    ``size`` is the side of the coarsest tiles. One grid is enough where all boxes are about equally large.
-    """
-    if not 1 <= grids <= 4:
-        raise ValueError(f"there can be one to four grids, not {grids}")
-    return _match(_tiled(left, "left", size, grids), _tiled(right, "right", size, grids), size, on)
+    """Every pair of rows whose ``box`` columns share a point, once. One grid suits boxes that are all alike."""
+    return matched(tiled(left, "left", size, grids), tiled(right, "right", size, grids), size, on)
 
 
 def cell_join(left: DataFrame, right: DataFrame, size: float = 1.0, on: Sequence[str] = ()) -> DataFrame:
     """As ``envelope_join``, for pieces cut along one grid of that size: only pieces of the same cell pair up."""
     in_own_cell = "shiftright(_x, 2 * _grid) <= cell_x AND shiftright(_y, 2 * _grid) <= cell_y"
-    tiled = (_tiled(rows, side, size, keep=in_own_cell) for rows, side in ((left, "left"), (right, "right")))
-    return _match(*tiled, size, [*on, *CELL])
-
-
-def with_box(layer: DataFrame) -> DataFrame:
-    return with_costly(layer, "box", geo.box("geom"))
+    sides = (tiled(rows, side, size, keep=in_own_cell) for rows, side in ((left, "left"), (right, "right")))
+    return matched(*sides, size, [*on, *CELL])
 
 
 def candidate_pairs(
@@ -69,32 +49,12 @@ def candidate_pairs(
     shape wherever the partner could be within reach, so intersections, distances up to the reach and relations are
     exact. Pairs whose boxes share more than a tile are rare, and meet whole on a much coarser grid.
     """
-    sides = [_as_views(layer, side, size, reach) for layer, side in ((left, "left"), (right, "right"))]
     tile_size = f"IF(_vast, {64 * size}D, {size}D)"
-    pairs = _match(_tiled(sides[0], "left", tile_size), _tiled(sides[1], "right", tile_size), tile_size, [*on, "_vast"])
-    responsible = (
-        (F.col("_vast") == (boxes.extent("_shared") > size))
-        & (F.col("_vast") | ~F.col("left_partial") | boxes.starts_in("_shared", "left_box"))
-        & (F.col("_vast") | ~F.col("right_partial") | boxes.starts_in("_shared", "right_box"))
-    )
-    return (
-        pairs.withColumn("_shared", boxes.shared("_left_whole", "_right_whole"))
-        .where(responsible)
-        .drop("_vast", "_shared", "_left_whole", "_right_whole", "left_box", "right_box")
+    sides = (
+        tiled(views_for_shapes(layer, side, size, reach), side, tile_size)
+        for layer, side in ((left, "left"), (right, "right"))
     )
-
-
-def with_matrix(pairs: DataFrame) -> DataFrame:
-    """Add the whole shapes' DE-9IM ``matrix`` to candidate pairs.
-
-    A polygon seen through a partial view reaches beyond its partner's box, so both its interior and its boundary meet
-    the partner's exterior, whatever the view says.
-    """
-    whole = """concat(
-        substr(matrix, 1, 2), IF(left_partial, '2', substr(matrix, 3, 1)),
-        substr(matrix, 4, 2), IF(left_partial, '1', substr(matrix, 6, 1)),
-        IF(right_partial, '212', substr(matrix, 7)))"""
-    return with_costly(pairs, "matrix", geo.relate("left_geom", "right_geom")).withColumn("matrix", F.expr(whole))
+    return responsible_pairs(matched(*sides, tile_size, [*on, "_vast"]), size)
 
 
 def intersecting_pairs(left: DataFrame, right: DataFrame, size: float = 1.0) -> DataFrame:
@@ -157,10 +117,7 @@ def overlay_join(
 
 def point_join(polygons: DataFrame, points: DataFrame, size: float = 1.0, on: Sequence[str] = ()) -> DataFrame:
     """Each polygon with the ``lon`` and ``lat`` positions that it holds; ``on_boundary`` marks those on a ring."""
-    views = geo.views(
-        "geom", max_vertices=_VIEW_VERTICES, smallest_zone=size / 64, largest_zone=4 * size, margin=0, reach=0
-    )
-    zones = _explode_views(with_box(polygons), F.when(_is_unwieldy(size), views).otherwise(_whole_view()))
+    zones = views_for_points(polygons, size)
     return (
         envelope_join(zones, points.withColumn("box", boxes.of_point("lon", "lat")), size, on)
         .where(~F.col("partial") | boxes.starts_in("right_box", "left_box"))
@@ -205,86 +162,3 @@ def _overlay(operation: str) -> Column:
     if operation not in OVERLAYS:
         raise ValueError(f"unknown overlay {operation!r}; use one of {', '.join(OVERLAYS)}")
     return OVERLAYS[operation]("left_geom", "right_geom")
-
-
-def _is_unwieldy(size: float) -> Column:
-    return (F.octet_length("geom") > _VIEW_VERTICES * _BYTES_PER_VERTEX) | (boxes.extent("box") > 4 * size)
-
-
-def _whole_view() -> Column:
-    return F.expr("array(named_struct('zone', box, 'view', geom, 'partial', false))")
-
-
-def _explode_views(layer: DataFrame, views: Column) -> DataFrame:
-    return layer.select("*", F.inline(views)).drop("geom", "box").withColumnsRenamed({"view": "geom", "zone": "box"})
-
-
-def _as_views(layer: DataFrame, side: str, size: float, reach: float) -> DataFrame:
-    """A layer's rows for ``candidate_pairs``. Each side is widened by half the reach, and a hair against rounding."""
-    widening = reach / 2 + 1e-12 * size if reach else 0.0
-    views = geo.views(
-        "geom", max_vertices=_VIEW_VERTICES, smallest_zone=2 * size, largest_zone=4 * size, margin=size, reach=widening
-    )
-    tiers = F.when(boxes.extent("box") > size, F.lit([False, True])).otherwise(F.lit([False]))
-    return (
-        with_box(layer)
-        .withColumn("box", boxes.widened("box", widening))
-        .select("*", F.col("box").alias(f"_{side}_whole"), F.explode(tiers).alias("_vast"))
-        .transform(_explode_views, F.when(~F.col("_vast") & _is_unwieldy(size), views).otherwise(_whole_view()))
-        .withColumnRenamed("partial", f"{side}_partial")
-    )
-
-
-def _tile_number(ordinate: str, size: float | str) -> str:
-    return f"floor({ordinate} / double({size}) * shiftleft(1, 2 * _grid))"
-
-
-def _tile_key(x: str, y: str) -> str:
-    """Tile and meeting place as one number, which sorts and hashes much faster than several columns."""
-    return f"shiftleft({x}, 33) ^ shiftleft({y} & {2**30 - 1}, 3) ^ _place"
-
-
-def _tiled(rows: DataFrame, side: str, size: float | str, grids: int = _GRIDS, keep: str = "true") -> DataFrame:
-    """One row for each tile in which a box may meet a partner.
-
-    A box is the *host* on its own grid and a guest on the coarser ones. The meeting place in the join key names both
-    the grid and the hosting side, so guests are never compared with each other. Between equals, the left side hosts.
-
-    Large boxes have the most partners, and pairs cost time without adding to the bytes by which Spark detects skew. So
-    they leave the coarsest grid whenever their copies weigh little, which spreads their pairs over sixteen keys.
-    """
-
-    def meeting_places(own: int) -> str:
-        if side == "left":
-            places = [(grid, "right") for grid in range(own)] + [(own, "left")]
-        else:
-            places = [(grid, "left") for grid in range(own + 1)] + [(own, "right")] * (own < grids - 1)
-        return f"array({', '.join(str(2 * grid + (host == 'left')) for grid, host in places)})"
-
-    shape_bytes = (f"coalesce(octet_length(`{name}`), 0)" for name, kind in rows.dtypes if kind == "binary")
-    row_bytes = " + ".join(["100", *shape_bytes])
-    places = meeting_places(0)
-    for grid in range(1, grids):
-        across = f"greatest(box.xmax - box.xmin, box.ymax - box.ymin) * {4**grid} / double({size})"
-        cheap_to_copy = f"pow({across} + 1, 2) * ({row_bytes}) <= {_COPIED_BYTES}" if grid == 1 else "false"
-        places = f"IF({across} <= 1 OR {cheap_to_copy}, {meeting_places(grid)}, {places})"
-    xs, ys = (f"{_tile_number(f'box.{axis}min', size)}, {_tile_number(f'box.{axis}max', size)}" for axis in "xy")
-    own_columns = (f"{name} AS {side}_{name}" if name in ("geom", "box") else f"`{name}`" for name in rows.columns)
-    return (
-        rows.selectExpr("*", f"explode({places}) AS _place")
-        .selectExpr("*", "shiftright(_place, 1) AS _grid")
-        .selectExpr("*", f"explode(sequence({xs})) AS _x")
-        .selectExpr("*", f"explode(sequence({ys})) AS _y")
-        .where(keep)
-        .selectExpr(*own_columns, f"{_tile_key('_x', '_y')} AS _tile")
-    )
-
-
-def _match(left: DataFrame, right: DataFrame, size: float | str, on: Sequence[str]) -> DataFrame:
-    corner = (_tile_number(f"greatest(left_box.{bound}, right_box.{bound})", size) for bound in ("xmin", "ymin"))
-    return (
-        left.join(right, ["_tile", *on])
-        .selectExpr("*", "int(_tile & 7) AS _place", "shiftright(int(_tile & 7), 1) AS _grid")
-        .where(boxes.meet("left_box", "right_box") & F.expr(f"_tile = {_tile_key(*corner)}"))
-        .drop("_tile", "_place", "_grid")
-    )

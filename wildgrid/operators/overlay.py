@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wildgrid.functions import geometry as geo
 from wildgrid.operators.grid import CELL, dissolve_cells
-from wildgrid.operators.joins import envelope_join, with_box
-from wildgrid.operators.rows import with_shape
+from wildgrid.operators.joins import envelope_join
+from wildgrid.operators.rows import with_box, with_shape
 from wildgrid.sources.scratch import materialise, side_by_side
 
 # Layers that are dissolved without any key use cells this many times finer than a degree, to keep each union small.

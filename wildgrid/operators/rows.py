@@ -31,6 +31,11 @@ def with_shape(rows: DataFrame, shape: Column) -> DataFrame:
     return with_costly(rows, "geom", shape).where("geom IS NOT NULL")
 
 
+def with_box(layer: DataFrame) -> DataFrame:
+    """Add each shape's bounding ``box``."""
+    return with_costly(layer, "box", geo.box("geom"))
+
+
 def status_filter(
     ranges: DataFrame,
     presence: Sequence[int] = EXTANT_OR_PROBABLY_SO,

@@ -8,9 +8,9 @@ from wildgrid.functions import geometry as geo
 from wildgrid.functions.measures import total_km2
 from wildgrid.operators.graph import connected_components
 from wildgrid.operators.grid import CELL, grid_pieces, in_cells_of, quadkey_tiles
-from wildgrid.operators.joins import envelope_join, intersecting_pairs, with_box
+from wildgrid.operators.joins import envelope_join, intersecting_pairs
 from wildgrid.operators.overlay import FINE_CELL, erase, single_polygons, with_covered_parts
-from wildgrid.operators.rows import with_costly
+from wildgrid.operators.rows import with_box, with_costly
 from wildgrid.plans.inputs import Inputs
 from wildgrid.sources.scratch import materialise
 

@@ -7,8 +7,8 @@ from wildgrid.functions import geometry as geo
 from wildgrid.operators.clusters import density_clusters
 from wildgrid.operators.copies import distinct_shapes
 from wildgrid.operators.graph import connected_components, follow_to_end, hops_from_sources
-from wildgrid.operators.joins import distance_join, with_box
-from wildgrid.operators.rows import with_costly
+from wildgrid.operators.joins import distance_join
+from wildgrid.operators.rows import with_box, with_costly
 from wildgrid.plans.inputs import Inputs
 from wildgrid.sources.scratch import materialise
 

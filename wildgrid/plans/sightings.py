@@ -9,11 +9,11 @@ from wildgrid.functions.measures import LEAST_DEG, LEAST_KM2, is_finite, utc_dat
 from wildgrid.operators.aggregates import group_convex_hull
 from wildgrid.operators.edits import parcel_versions
 from wildgrid.operators.grid import CELL, bin_aggregate
-from wildgrid.operators.joins import envelope_join, point_join, with_box
+from wildgrid.operators.joins import envelope_join, point_join
 from wildgrid.operators.layers import point_layer
 from wildgrid.operators.nearest import nearest_join
 from wildgrid.operators.overlay import single_polygons
-from wildgrid.operators.rows import polygon_layer, with_costly
+from wildgrid.operators.rows import polygon_layer, with_box, with_costly
 from wildgrid.operators.tracks import contacts
 from wildgrid.plans.inputs import Inputs
 from wildgrid.sources.scratch import materialise, side_by_side
