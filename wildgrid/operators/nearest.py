@@ -86,7 +86,8 @@ def _promising_pairs(spot_tiles: DataFrame, piece_tiles: DataFrame, on: Sequence
         boxes.least_distance("from_box", "to_box").alias("at_least"),
         boxes.greatest_distance("from_box", "to_x", "to_y").alias("at_most"),
     ]
-    limit = F.min("at_most").over(Window.partitionBy(*on, "from_node")) + (tie + _ROUNDING)
+    # Naming the parent lets the window reuse the join's partitioning, so pairs are thinned before any shuffle.
+    limit = F.min("at_most").over(Window.partitionBy(*on, "from_parent", "from_node")) + (tie + _ROUNDING)
     pairs = None
     for level in range(1, _LAST + 1):
         here, there = sources.where(f"from_level = {level}"), targets.where(f"to_level = {level}")
@@ -96,7 +97,7 @@ def _promising_pairs(spot_tiles: DataFrame, piece_tiles: DataFrame, on: Sequence
             parents = pairs.toDF(*on, "from_parent", "to_parent")
             children = parents.join(there, [*on, "to_parent"]).join(here, [*on, "from_parent"])
         pairs = (
-            children.select(*on, "from_node", "to_node", *bounds)
+            children.select(*on, "from_parent", "from_node", "to_node", *bounds)
             .withColumn("limit", limit)
             .where("at_least <= limit")
             .select(*on, "from_node", "to_node")
