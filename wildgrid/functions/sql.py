@@ -1,6 +1,7 @@
 """The spatial operations under their customary SQL names.
 
-Shapes are WKB throughout, positions count from 1, and constructors take their parts as one array.
+Shapes are WKB throughout, positions count from 1, and constructors take their parts as one array. Readers give null
+for malformed input. The union aggregate and the cell functions repair invalid polygons, as they often get raw ones.
 """
 
 from collections.abc import Iterator
@@ -43,7 +44,7 @@ _ALIASES = {
     "ST_Union": "union",
     "ST_Difference": "difference",
     "ST_SymmetricDiff": "symmetric_difference",
-    "ST_Aggr_Union": "union_agg",
+    "ST_Aggr_Union": "repairing_union_agg",
     "ST_Aggr_Intersection": "intersection_agg",
     "ST_Aggr_ConvexHull": "hull_agg",
     "ST_Buffer": "buffer",
@@ -213,5 +214,5 @@ def _grid_functions() -> Definitions:
             "@area(ST_Transform(source, target, ST_BinEnvelope(size, cell)))",
         ),
     } | dict.fromkeys(
-        _CELL_CLIPS, ("size DOUBLE, cell BIGINT, g BINARY", "@shared_ground(g, ST_BinEnvelope(size, cell))")
+        _CELL_CLIPS, ("size DOUBLE, cell BIGINT, g BINARY", "@shared_ground(@repair(g), ST_BinEnvelope(size, cell))")
     )

@@ -6,14 +6,16 @@ that run inside tasks are nested, so that they are shipped by value and executor
 
 import heapq
 import itertools
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildgrid.sources.scratch import materialise, materialise_measured
+from wildgrid.sources.scratch import materialise, materialise_measured, side_by_side
 
 _JUMPS_PER_STEP = 3
 
@@ -54,36 +56,45 @@ def hops_from_sources(
 ) -> DataFrame:
     """For every ``node`` that can reach one with a ``source`` label: the least ``hops``, and the least label there.
 
-    Nodes are divided into equal blocks in the order of the ``locality`` columns. A task searches its block to the end
-    and passes on only what crosses into another, so the number of Spark jobs follows the blocks crossed, not the hops.
+    Nodes are divided into equal blocks in the order of the ``locality`` columns. An edge goes to the block of its end
+    with fewer edges, which spreads those of a hub. A task searches its block to the end and then shares what it found,
+    so the number of Spark jobs follows the blocks crossed, not the hops.
     """
-    nodes, count = materialise_measured(nodes, F.count("*"))
-    blocks = max(nodes.sparkSession.sparkContext.defaultParallelism, count // nodes_per_task)
-    in_blocks = nodes.repartitionByRange(blocks, *locality, "node")
-    homes = materialise(in_blocks.selectExpr("node", "source", "spark_partition_id() AS block"))
-    arcs = materialise(
-        edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        .join(homes.selectExpr("node AS a", "block AS a_block"), "a")
-        .join(homes.selectExpr("node AS b", "block AS b_block"), "b")
+    spark = nodes.sparkSession
+    (nodes, count), edges = side_by_side(
+        spark, partial(materialise_measured, nodes, F.count("*")), partial(materialise, edges.select("a", "b"))
     )
-    best = homes.where("source IS NOT NULL").selectExpr("node", "block", "0 AS hops", "source", "true AS pending")
-    pending = True
-    while pending:
-        seeds = best.where("pending")
-        active = arcs.join(seeds.selectExpr("block AS a_block").distinct(), "a_block", "left_semi")
+    blocks = max(spark.sparkContext.defaultParallelism, count // nodes_per_task)
+    homes = nodes.repartitionByRange(blocks, *locality, "node").selectExpr("node", "spark_partition_id() AS block")
+    degrees = edges.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
+    ends = materialise(homes.join(degrees, "node").selectExpr("node", "struct(count, block) AS home"))
+    edges = materialise(
+        edges.join(ends.toDF("a", "a_home"), "a")
+        .join(ends.toDF("b", "b_home"), "b")
+        .selectExpr("a", "b", "least(a_home, b_home).block AS edge_block")
+    )
+    presence = edges.selectExpr("explode(array(a, b)) AS node", "edge_block AS block")
+
+    # found_in is the block that has just improved a label and so need not hear of it, or null for an old label.
+    best = nodes.where("source IS NOT NULL").selectExpr("node", "0 AS hops", "source", "-1 AS found_in")
+    improved = True
+    while improved:
+        seeds = best.join(presence, "node").where("block != found_in").drop("found_in").distinct()
+        # The broadcast has at most one number per block.
+        active = edges.join(F.broadcast(seeds.selectExpr("block AS edge_block").distinct()), "edge_block", "left_semi")
         offers = (
             seeds.groupBy("block")
-            .cogroup(active.groupBy("a_block"))
-            .applyInArrow(_block_search(), "node long, block int, hops int, source long, pending boolean")
+            .cogroup(active.groupBy("edge_block"))
+            .applyInArrow(_block_search(), "node long, hops int, source long, block int")
         )
         merged = (
-            best.withColumn("pending", F.lit(False))
-            .unionByName(offers)
-            .groupBy("node", "block")
-            .agg(F.min(F.struct("hops", "source", "pending")).alias("label"))
+            best.withColumn("found_in", F.lit(None))
+            .union(offers)
+            .groupBy("node")
+            .agg(F.min(F.struct("hops", "source", "found_in")).alias("label"))
         )
-        best, pending = materialise_measured(merged.select("node", "block", "label.*"), F.count_if("pending"))
-    return best.select("node", "hops", "source")
+        best, improved = materialise_measured(merged.select("node", "label.*"), F.count("found_in"))
+    return best.drop("found_in")
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
@@ -145,20 +156,19 @@ def _local_roots(step: int, edges_per_task: int) -> Callable[[Iterator[pa.Record
 
 
 def _block_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def search(seeds: pa.Table, arcs: pa.Table) -> pa.Table:
+    def search(seeds: pa.Table, edges: pa.Table) -> pa.Table:
         block = seeds["block"][0].as_py()
-        neighbours, home = {}, {}
-        for a, b, b_block in zip(*(arcs[name].to_numpy().tolist() for name in ("a", "b", "b_block"))):
-            neighbours.setdefault(a, []).append(b)
-            home[b] = b_block
+        neighbours = defaultdict(list)
+        for a, b in zip(edges["a"].to_numpy().tolist(), edges["b"].to_numpy().tolist()):
+            neighbours[a].append(b)
+            neighbours[b].append(a)
         queue = sorted(zip(*(seeds[name].to_pylist() for name in ("hops", "source", "node"))))
         found = {}
         while queue:
             hops, source, node = heapq.heappop(queue)
             if node not in found:
-                at = home.get(node, block)
-                found[node] = {"node": node, "block": at, "hops": hops, "source": source, "pending": at != block}
-                for other in neighbours.get(node, ()):
+                found[node] = {"node": node, "hops": hops, "source": source, "block": block}
+                for other in neighbours[node]:
                     if other not in found:
                         heapq.heappush(queue, (hops + 1, source, other))
         return pa.Table.from_pylist(list(found.values()), seeds.schema)

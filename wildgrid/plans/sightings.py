@@ -1,6 +1,6 @@
 """Jobs on sightings and tracked animals: where they lie, what is near them, and summaries for maps."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions import boxes, quadkeys
@@ -151,13 +151,16 @@ def tag_encounters(spark: SparkSession, data_dir: str, max_metres: float = 500,
 
 def occurrence_bins(spark: SparkSession, data_dir: str, size: float = 0.125) -> DataFrame:
     """Sightings, species and individuals per square bin, with each bin's outline, for density maps."""
-    return bin_aggregate(
-        Inputs(spark, data_dir).sightings("individuals"),
-        size,
+    return bin_aggregate(Inputs(spark, data_dir).sightings("individuals"), size, *sighting_counts())
+
+
+def sighting_counts() -> list[Column]:
+    """Aggregates: a group's ``records``, its distinct known ``species``, and the ``individuals`` counted."""
+    return [
         F.count("*").alias("records"),
         F.count_distinct("id_no").alias("species"),
         F.coalesce(F.sum("individuals"), F.lit(0)).alias("individuals"),
-    )
+    ]
 
 
 def tile_pyramid(spark: SparkSession, data_dir: str, max_zoom: int = 12) -> DataFrame:

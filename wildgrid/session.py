@@ -35,9 +35,6 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return prepare(builder.config(map=defaults | (settings or {})).getOrCreate())

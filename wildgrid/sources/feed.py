@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wildgrid.functions import adapter
 from wildgrid.sources.files import Files
 from wildgrid.sources.scratch import scratch_scope
 from wildgrid.sources.tables import SCHEMAS, read_table, table_bytes
@@ -42,6 +43,9 @@ class Feed:
         """
 
         def absorb(batch: DataFrame, batch_id: int) -> None:
+            # A stream runs in a clone of the session, which does not inherit added JARs where sessions are isolated.
+            if self.spark.conf.get("spark.sql.artifact.isolation.enabled") == "true":
+                adapter.install(batch.sparkSession)
             with scratch_scope(self.spark):
                 consumer.absorb(batch, batch_id)
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from wildgrid.functions.measures import on_globe, utc_date
 from wildgrid.operators.joins import point_join
-from wildgrid.operators.rows import placed_once
 from wildgrid.operators.tracks import daily_stays, visits
 from wildgrid.plans.inputs import Inputs
+from wildgrid.plans.sightings import sighting_counts
 from wildgrid.sources.feed import Feed, replay
 from wildgrid.sources.partitioned import PartitionedTable, buckets_for, hash_buckets, month_of
 from wildgrid.sources.scratch import materialise, side_by_side
@@ -25,31 +25,25 @@ from wildgrid.sources.workspace import Workspace
 class SiteCountsConsumer:
     """Keeps daily counts of sightings per site. ``parcels`` is a polygon layer with ``wdpa_id``.
 
-    Redelivered sightings are dropped by the stream's own state. Counts are kept per species too, because distinct
-    species cannot be added up across batches.
+    A copy may come at any later time, and distinct species cannot be added up across batches. So the sightings that
+    lie in a site are kept, in a stored table rather than in ever-growing stream state, and are counted from there.
     """
 
     workspace: Workspace
     parcels: DataFrame
 
     def select(self, stream: DataFrame) -> DataFrame:
-        dated = stream.where("observed_at IS NOT NULL").select(
+        return stream.where(on_globe() & F.isnotnull("observed_at")).select(
             "occurrence_id", "id_no", "lon", "lat", "individuals", utc_date("observed_at").alias("observed_on")
         )
-        return placed_once(dated, "occurrence_id")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        key = ("wdpa_id", "observed_on", "id_no")
-        in_sites = materialise(
-            point_join(self.parcels, materialise(batch, self.workspace.spark))
-            .dropDuplicates(["occurrence_id", "wdpa_id"])
-            .selectExpr(*key, "1L AS records", "bigint(coalesce(individuals, 0)) AS individuals")
-        )
-        records, individuals = F.sum("records").alias("records"), F.sum("individuals").alias("individuals")
-        by_species = self._monthly("site_day_species")
-        months = by_species.absorb(in_sites, lambda rows: rows.groupBy(*key).agg(records, individuals), batch_id)
-        days = by_species.read(months).groupBy("wdpa_id", "observed_on")
-        self._monthly("site_days").overwrite(months, days.agg(records, F.count("id_no").alias("species"), individuals))
+        sightings = materialise(batch, self.workspace.spark)
+        in_sites = point_join(self.parcels, sightings.distinct()).drop("lon", "lat", "on_boundary")
+        seen = self._monthly("site_sightings")
+        months = seen.absorb(materialise(in_sites), lambda rows: rows.distinct())
+        days = seen.read(months).groupBy("wdpa_id", "observed_on").agg(*sighting_counts())
+        self._monthly("site_days").overwrite(months, days)
 
     def read(self) -> DataFrame:
         return self._monthly("site_days").read()
