@@ -58,6 +58,12 @@ def run(spark, world) -> Callable[..., list[Row]]:
     return run_job
 
 
+@pytest.fixture(scope="session")
+def stored(spark, world) -> Callable[[str], list[Row]]:
+    """Reads a table that a job has stored for the world's tables."""
+    return lambda name: rows_of(Workspace.for_input(spark, world.folder).read(name))
+
+
 @pytest.fixture
 def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))

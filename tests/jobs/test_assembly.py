@@ -2,7 +2,7 @@
 
 import math
 from datetime import timedelta
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from tests.support import plane
 from tests.support.compare import assert_ground, assert_rows, is_valid
@@ -51,7 +51,7 @@ def test_year_round_range(run, world):
     assert_ground(rows, "common_deg2")
 
 
-def test_assemble_tracks(run, world):
+def test_assemble_tracks(run, world, stored):
     expected = {}
     for tag, fixes in world.fixes_by_tag.items():
         runs = [[fixes[0]]]
@@ -65,6 +65,8 @@ def test_assemble_tracks(run, world):
             expected[tag, number] = (len(track), track[0].fixed_at, track[-1].fixed_at, shape.length, net, shape)
     values = "fixes started_at ended_at length_deg net_deg figure"
     assert_rows(run(assembly.assemble_tracks), "tag_id track_no", values, expected)
+    per_tag = {tag: multi(*(expected[key][-1] for key in keys)) for tag, keys in groupby(expected, lambda key: key[0])}
+    assert_rows(stored("tag_tracks"), "tag_id", "figure", per_tag)
 
 
 def test_assemble_plots(run, world):

@@ -3,6 +3,8 @@
 from collections import Counter, defaultdict
 from itertools import accumulate, combinations, product
 
+import pytest
+
 from tests.support import plane
 from tests.support.compare import assert_ground, assert_rows
 from tests.support.shapes import box
@@ -180,7 +182,7 @@ def test_congener_range_overlap(run, world):
     assert_rows(run(species.congener_range_overlap), "id_a id_b", "genus shared_km2 jaccard smaller_share", expected)
 
 
-def test_range_change(run, world):
+def test_range_change(run, world, stored):
     old, new = world.species("merged_ranges").keys(), world.species().keys()
     changes = (
         world.areas(lambda face: face.earlier_species & face.species),
@@ -190,3 +192,6 @@ def test_range_change(run, world):
     statuses = dict.fromkeys(old, "dropped") | dict.fromkeys(new, "added") | dict.fromkeys(old & new, "both")
     expected = {key: (status, *(areas.get(key, 0) for areas in changes)) for key, status in statuses.items()}
     assert_rows(run(species.range_change), "id_no", "status kept_km2 lost_km2 gained_km2", expected)
+    layer = grouped(stored("range_changes"), "change")
+    for change, areas in zip(("lost", "gained"), changes[1:]):
+        assert sum(plane.sphere_km2(row.outline) for row in layer[change]) == pytest.approx(sum(areas.values()))

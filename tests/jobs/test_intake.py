@@ -1,12 +1,13 @@
 """Loading, repairing, converting and exporting layers."""
 
+import json
 import math
 import re
 
 import pytest
 
 from tests.support import plane
-from tests.support.compare import assert_ground, assert_rows, is_valid, rows_of
+from tests.support.compare import assert_ground, assert_rows, is_valid
 from tests.support.shapes import Shape, bounds_of, point, signed_area
 from tests.support.uploads import shape_of, status_of
 from tests.support.world import grouped, is_placed
@@ -17,11 +18,6 @@ from wildgrid.streaming import layers
 BOUNDS = "xmin ymin xmax ymax"
 
 
-@pytest.fixture
-def stored(spark, world):
-    return lambda name: rows_of(Workspace.for_input(spark, world.folder).read(name))
-
-
 @pytest.mark.parametrize("encoding", ["wkb", "wkt", "geojson", "esri_json"])
 def test_ingest(run, world, stored, encoding):
     expected, layer, rejected = {}, {}, {}
@@ -145,7 +141,7 @@ def test_an_unsupported_coordinate_system_is_refused_before_anything_is_read(spa
         intake.reproject_parcels(spark, "no such folder", target="EPSG:3857")
 
 
-def test_export_layer_formats(run, world):
+def test_export_layer_formats(spark, run, world):
     expected = {
         (row.parcel_id, name): (row.wdpa_id, row.name, *row.polygons_and_holes, signed_area(row.outline), *row.bounds)
         for row in world.parcels
@@ -154,3 +150,7 @@ def test_export_layer_formats(run, world):
     rows = run(intake.export_layer_formats)
     assert_rows(rows, "parcel_id format", f"wdpa_id name polygons holes area_deg2 {BOUNDS}", expected, 1e-9, 1e-13)
     assert len({(row.parcel_id, row.xmin, row.ymin, row.xmax, row.ymax) for row in rows}) == len(world.parcels)
+    exported = Workspace.for_input(spark, world.folder).folder("parcels_as_geojson")
+    features = spark.read.text(exported)
+    assert all(file.endswith(".gz") for file in features.inputFiles())
+    assert {json.loads(row.value)["type"] for row in features.collect()} == {"Feature"}

@@ -50,6 +50,10 @@ class Inputs:
         """The protected parcels that have an outline, with their ids and any further columns."""
         return polygon_layer(self.table("protected_areas").select("parcel_id", "wdpa_id", *attributes, "geom"))
 
+    def site_outlines(self) -> DataFrame:
+        """Each site's parcels, uncut and without repeats, for jobs that ask what a site meets."""
+        return self.parcels().select("wdpa_id", "geom").distinct()
+
     def site_cells(self, size: float = 1.0) -> DataFrame:
         """Each protected site, the union of its parcels, as one row per cell."""
         return dissolve_cells(self.parcels(), ["wdpa_id"], size)

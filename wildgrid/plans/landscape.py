@@ -68,7 +68,7 @@ def site_road_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     roads = (
-        intersecting_pairs(inputs.lines("road"), inputs.parcels())
+        intersecting_pairs(inputs.lines("road"), inputs.site_outlines())
         .groupBy("wdpa_id", "line_id")
         .agg(geo.sphere_km(geo.intersection(F.first("left_geom"), geo.union_agg("right_geom"))).alias("km"))
     )

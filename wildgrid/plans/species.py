@@ -43,7 +43,7 @@ def top_sites_per_species(spark: SparkSession, data_dir: str, places: int = 3) -
 def site_species_confirmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, the species that range maps predict, those that were sighted, and how well the two agree."""
     inputs = Inputs(spark, data_dir)
-    parcels = materialise(inputs.parcels().select("wdpa_id", "geom").distinct())
+    parcels = materialise(inputs.site_outlines())
     mapped = intersecting_pairs(inputs.species_polygons().select("id_no", "geom"), parcels)
     identified = inputs.table("occurrences").where(on_globe() & F.isnotnull("id_no"))
     sighted = point_join(parcels, identified.select("id_no", "lon", "lat").distinct())

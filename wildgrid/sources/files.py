@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop knows."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -41,7 +43,7 @@ class Files:
 
     def write_text(self, file: str, text: str) -> None:
         """Create a small new file, which appears whole or not at all."""
-        system, draft = self._locate(f"{file}.draft")
+        system, draft = self._locate(f"{file}.{uuid.uuid4().hex}.draft")
         stream = system.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))

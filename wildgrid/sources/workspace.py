@@ -63,7 +63,7 @@ class Workspace:
         return self._existing(name)["version"]
 
     def folder(self, name: str) -> str:
-        """Where the files of an unpartitioned table are now."""
+        """Where the files of an unpartitioned table, an export or a model are now."""
         return f"{self.root}/{name}/{self._existing(name)['folders'][_WHOLE_TABLE]}"
 
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:

@@ -108,7 +108,7 @@ def stream_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_and_parcels(workspace: Workspace, data_dir: str, table: str) -> tuple[Feed, DataFrame]:
-    outlines = Inputs(workspace.spark, data_dir).parcels().select("wdpa_id", "geom").distinct()
+    outlines = Inputs(workspace.spark, data_dir).site_outlines()
     feed, parcels = side_by_side(
         workspace.spark, lambda: replay(workspace, data_dir, table), lambda: workspace.replace("outlines", outlines)
     )
