@@ -16,7 +16,7 @@ from wildgrid.plans.overlap import SpeciesAnalysis
 from wildgrid.sources.feed import Feed
 from wildgrid.sources.tables import SCHEMAS
 from wildgrid.sources.workspace import Workspace
-from wildgrid.streaming.layers import AreaIndexConsumer, RangeOverlapConsumer, UploadConsumer
+from wildgrid.streaming.layers import AreaIndexConsumer, RangeOverlapConsumer, UploadConsumer, stream_area_index
 from wildgrid.streaming.sites import SiteCountsConsumer, SiteVisitsConsumer
 
 
@@ -124,6 +124,11 @@ def test_the_area_index_stream_resumes(workspace, reserve, stop_before):
     assert sorted(index.select("parcel_id", "cell_x", "fully_covered").collect()) == [(1, 5, True), (1, 6, False)]
 
 
+def test_a_named_run_carries_on_instead_of_starting_over(spark, world, tmp_path):
+    first, again = (stream_area_index(spark, world.folder, run=tmp_path.name) for _ in range(2))
+    assert first.count() > 0 and sorted(first.inputFiles()) == sorted(again.inputFiles())
+
+
 def test_running_totals_take_a_repeated_batch_once(spark, workspace, reserve):
     ranges = frame(spark, SCHEMAS["species_ranges"], [(1, None, 1, 1, 1, box(0, 0, 2, 2))])
     totals = RangeOverlapConsumer(workspace, 2, grid_index(reserve))

@@ -215,7 +215,7 @@ def repair(geom: Operand) -> Column:
 
 
 def canonical(geom: Operand) -> Column:
-    """Bytes that are equal exactly for valid polygonal shapes that are the same point set."""
+    """Bytes that are equal exactly for valid polygonal shapes that are the same point set; others stay as they are."""
     return _call("canonical", geom)
 
 

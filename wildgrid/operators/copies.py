@@ -9,12 +9,12 @@ from wildgrid.sources.scratch import materialise
 
 
 def with_ground_digest(layer: DataFrame) -> DataFrame:
-    """Add a ``digest`` that two valid polygonal shapes share exactly if they are the same point set."""
+    """Add a ``digest`` that valid polygons share if they are the same point set, and other shapes if equal as bytes."""
     return with_costly(layer, "digest", F.unhex(F.sha2(geo.canonical("geom"), 256)))
 
 
 def distinct_shapes(layer: DataFrame, row_id: str, *also_by: str) -> tuple[DataFrame, DataFrame]:
-    """Split a polygon layer into its distinct shapes and its rows, which both carry a ``shape_id``.
+    """Split a layer into its distinct shapes and its rows, which both carry a ``shape_id``.
 
     That is the least ``row_id`` with the shape and with the same non-null values in ``also_by``. A self-join of the
     shapes does not pair up the copies of one outline, however many there are.

@@ -11,6 +11,7 @@ from wildgrid.functions import geometry as geo
 from wildgrid.functions.measures import EARTH_RADIUS_M, epoch_seconds, great_circle_m, period_number, utc_date
 from wildgrid.operators.aggregates import assemble_geometries
 from wildgrid.operators.rows import project_alias
+from wildgrid.sources.scratch import materialise
 
 _AXES = ("x", "y", "z", "t")
 
@@ -25,19 +26,22 @@ def tracks(fixes: DataFrame, max_gap_s: int) -> DataFrame:
         {"period": period_number("fixed_at", max_gap_s), "geom": geo.point("lon", "lat", m=epoch_seconds("fixed_at"))}
     )
     ends = F.min(fix).alias("first"), F.max(fix).alias("last")
-    periods = assemble_geometries(
-        points, ["tag_id", "period"], ["fixed_at", "fix_id"], "multi", F.count("*").alias("fixes"), *ends
+    period = ["tag_id", "period"]
+    periods = materialise(
+        assemble_geometries(points, period, ["fixed_at", "fix_id"], "multi", F.count("*").alias("fixes"), *ends)
     )
     in_time = Window.partitionBy("tag_id").orderBy("period")
     gap = F.unix_micros("first.fixed_at") - F.lag(F.unix_micros("last.fixed_at")).over(in_time)
-    runs = periods.withColumn("gap", gap).withColumn("run", F.count_if(F.col("gap") > max_gap_s * 10**6).over(in_time))
-    summary = F.sum("fixes").alias("fixes"), F.min("first").alias("first"), F.max("last").alias("last")
-    return (
-        assemble_geometries(runs, ["tag_id", "run"], ["period"], "linestring", *summary)
-        .where("fixes > 1")
-        .withColumn("track_no", F.row_number().over(Window.partitionBy("tag_id").orderBy("run")))
-        .drop("run")
+    numbers = (
+        periods.withColumn("gap", gap)
+        .withColumn("run", F.count_if(F.col("gap") > max_gap_s * 10**6).over(in_time))
+        .withColumn("fixes_in_run", F.sum("fixes").over(Window.partitionBy("tag_id", "run")))
+        .where("fixes_in_run > 1")
+        .select(*period, F.dense_rank().over(Window.partitionBy("tag_id").orderBy("run")).alias("track_no"))
     )
+    summary = F.sum("fixes").alias("fixes"), F.min("first").alias("first"), F.max("last").alias("last")
+    numbered = periods.join(numbers, period)
+    return assemble_geometries(numbered, ["tag_id", "track_no"], ["period"], "linestring", *summary)
 
 
 def contacts(fixes: DataFrame, max_metres: float, max_seconds: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that pair the shapes of two layers, or of one layer with each other, and tell how they relate."""
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,11 +159,15 @@ def lines_crossing_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_river_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single points at which roads meet rivers; stretches along which they run together are no crossings."""
     inputs = Inputs(spark, data_dir)
-    roads, rivers = (inputs.lines(kind).toDF(f"{kind}_id", "geom") for kind in ("road", "river"))
+    (road_shapes, roads), (river_shapes, rivers) = side_by_side(
+        spark, *(partial(distinct_shapes, inputs.lines(kind), "line_id") for kind in ("road", "river"))
+    )
     points = F.sort_array(geo.vertices(geo.of_dimension(geo.intersection("left_geom", "right_geom"), 0)))
     return (
-        joins.candidate_pairs(roads, rivers)
-        .select("road_id", "river_id", F.posexplode(points).alias("position", "point"))
+        joins.candidate_pairs(road_shapes.toDF("road", "geom"), river_shapes.toDF("river", "geom"))
+        .select("road", "river", F.posexplode(points).alias("position", "point"))
+        .join(roads.selectExpr("shape_id AS road", "line_id AS road_id"), "road")
+        .join(rivers.selectExpr("shape_id AS river", "line_id AS river_id"), "river")
         .selectExpr("road_id", "river_id", "position + 1 AS crossing_no", "point.x AS lon", "point.y AS lat")
     )
 

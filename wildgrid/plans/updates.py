@@ -1,7 +1,8 @@
 """Keeping stored tables current as protected areas are edited.
 
 Each table remembers the edit that last decided a parcel, deletes included. An edit that is late or comes twice
-therefore changes nothing, and a job that stopped midway is put right by running it again.
+therefore changes nothing, and a job that stopped midway is put right by running it again. ``load`` stores the
+starting point unless one is stored. The jobs start afresh, or carry on with the tables of the ``run`` that they name.
 """
 
 from dataclasses import dataclass
@@ -37,7 +38,8 @@ class ParcelRegister(_BucketedTables):
 
     def load(self, snapshot: DataFrame) -> None:
         unedited = ("bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at", "false AS deleted")
-        self._parcels.create(snapshot.selectExpr("*", *unedited, "true AS in_snapshot"))
+        if not self._parcels.exists():
+            self._parcels.create(snapshot.selectExpr("*", *unedited, "true AS in_snapshot"))
 
     def merge(self, delivery: DataFrame) -> None:
         """Apply a delivery, rewriting only the buckets that it names, and set aside edits of unknown kinds."""
@@ -72,7 +74,8 @@ class LiveAreaIndex(_BucketedTables):
     """The cell index of protected areas, in which only edited parcels are cut again."""
 
     def load(self, parcels: DataFrame) -> None:
-        self._index.create(grid_index(parcels, CELL_SIZE))
+        if not self._index.exists():
+            self._index.create(grid_index(parcels, CELL_SIZE))
 
     def read(self) -> DataFrame:
         return self._index.read()
@@ -106,6 +109,8 @@ class LiveOverlap(_BucketedTables):
     """The dissolved overlap result, in which only the sites that edited parcels left or joined are worked out again."""
 
     def load(self, inputs: Inputs) -> None:
+        if self._totals.exists():
+            return
         source = inputs.fingerprint("species_ranges")
         ranges, _ = side_by_side(
             inputs.spark,
@@ -138,9 +143,9 @@ class LiveOverlap(_BucketedTables):
         return self._table("live_overlap", "wdpa_id")
 
 
-def merge_area_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_area_changes(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """The protected-area table after merging the feed of edits into the snapshot, delivery by delivery."""
-    workspace = Workspace.for_input(spark, data_dir).fresh("merged_areas")
+    workspace = Workspace.for_input(spark, data_dir).for_run("merged_areas", run)
     register = ParcelRegister(workspace, buckets_for(table_bytes(spark, data_dir, "protected_areas")))
     feed, _ = side_by_side(
         spark,
@@ -152,9 +157,9 @@ def merge_area_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.read()
 
 
-def refresh_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_overlap(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Store the overlap result for the snapshot, then bring it up to date with the feed of edits."""
-    workspace = Workspace.for_input(spark, data_dir).fresh("refreshed_overlap")
+    workspace = Workspace.for_input(spark, data_dir).for_run("refreshed_overlap", run)
     overlap = LiveOverlap(workspace, buckets_for(table_bytes(spark, data_dir, "protected_areas")))
     overlap.load(Inputs(spark, data_dir))
     overlap.refresh(read_table(spark, data_dir, "area_changes"))

@@ -66,13 +66,16 @@ class Feed:
 
 
 def replay(workspace: Workspace, data_dir: str, table: str, batches: int = 3) -> Feed:
-    """A feed that delivers an archived table's rows again, unchanged, in spans of their arrival: for backfills."""
-    spark = workspace.spark
-    rows = read_table(spark, data_dir, table)
-    arrival = [name for name in ("received_at", rows.columns[0]) if name in rows.columns]
+    """A feed that delivers an archived table's rows again, unchanged, in spans of their arrival: for backfills.
+
+    The deliveries are laid out once per workspace, so a run that is resumed finds the same files.
+    """
+    spark, name = workspace.spark, f"{table}_feed"
     batch_bytes = table_bytes(spark, data_dir, table) // batches
     one_per_core = min(spark.sparkContext.defaultParallelism, batch_bytes // _SMALLEST_FILE_BYTES)
     files_per_batch = max(one_per_core, 1 + batch_bytes // _LARGEST_FILE_BYTES)
-    folder = workspace.new_folder(f"{table}_feed")
-    rows.repartitionByRange(batches * files_per_batch, *arrival).write.parquet(folder)
-    return Feed(spark, folder, SCHEMAS[table], files_per_batch)
+    if workspace.properties(name) is None:
+        rows = read_table(spark, data_dir, table)
+        arrival = [column for column in ("received_at", rows.columns[0]) if column in rows.columns]
+        workspace.replace_files(name, rows.repartitionByRange(batches * files_per_batch, *arrival).write.parquet)
+    return Feed(spark, workspace.folder(name), SCHEMAS[table], files_per_batch)

@@ -46,9 +46,9 @@ class Workspace:
         """The name of the catalog database for tables that are declared over this workspace's files."""
         return f"wildgrid_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
 
-    def fresh(self, name: str) -> Self:
-        """A new, empty workspace inside this one."""
-        return type(self)(self.spark, self.new_folder(name))
+    def for_run(self, job: str, run: str | None = None) -> Self:
+        """A workspace inside this one for one run of a job: an empty one, or that of the named run, to resume it."""
+        return type(self)(self.spark, self.new_folder(job) if run is None else f"{self.root}/{job}/{run}")
 
     def new_folder(self, name: str) -> str:
         return f"{self.root}/{name}/{uuid.uuid4().hex}"

@@ -1 +1,4 @@
-"""Jobs that keep stored tables current while files of new rows arrive."""
+"""Jobs that keep stored tables current while files of new rows arrive.
+
+Each job replays an archived table through a consumer. It starts afresh, or resumes the ``run`` that it is told by name.
+"""

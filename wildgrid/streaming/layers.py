@@ -97,9 +97,9 @@ class UploadConsumer:
         return PartitionedTable(self.workspace, "delivery_tallies", hash_buckets(self.buckets, "batch_id"))
 
 
-def stream_area_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_area_index(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """The cell index of protected areas after streaming all boundary edits into that of the snapshot."""
-    workspace = Workspace.for_input(spark, data_dir).fresh("area_index_stream")
+    workspace = Workspace.for_input(spark, data_dir).for_run("area_index_stream", run)
     index = AreaIndexConsumer(workspace, buckets_for(table_bytes(spark, data_dir, "protected_areas")))
     parcels = Inputs(spark, data_dir).parcels()
     feed, _ = side_by_side(spark, lambda: replay(workspace, data_dir, "area_changes"), lambda: index.load(parcels))
@@ -107,10 +107,10 @@ def stream_area_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.read()
 
 
-def stream_range_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_range_overlap(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Overlap totals, polygon by polygon, after streaming all range polygons against the stored index of areas."""
     inputs, shared = Inputs(spark, data_dir), Workspace.for_input(spark, data_dir)
-    workspace = shared.fresh("range_overlap_stream")
+    workspace = shared.for_run("range_overlap_stream", run)
     feed, areas = side_by_side(
         spark, lambda: replay(workspace, data_dir, "species_ranges"), lambda: area_index(inputs, shared)
     )
@@ -119,9 +119,9 @@ def stream_range_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
-def stream_upload_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_upload_intake(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """The tally of each delivery after streaming all uploads, of any encoding, into one layer."""
-    intake = UploadConsumer(Workspace.for_input(spark, data_dir).fresh("upload_stream"))
+    intake = UploadConsumer(Workspace.for_input(spark, data_dir).for_run("upload_stream", run))
     replay(intake.workspace, data_dir, "shape_uploads").drain(intake)
     return intake.read()
 

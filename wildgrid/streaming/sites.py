@@ -89,18 +89,18 @@ class SiteVisitsConsumer:
         return PartitionedTable(self.workspace, "site_visits", hash_buckets(self.buckets, "tag_id"))
 
 
-def stream_site_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_occurrences(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Sightings, species and individuals per site and UTC day, after streaming all sightings."""
-    workspace = Workspace.for_input(spark, data_dir).fresh("site_occurrence_stream")
+    workspace = Workspace.for_input(spark, data_dir).for_run("site_occurrence_stream", run)
     feed, parcels = _feed_and_parcels(workspace, data_dir, "occurrences")
     counts = SiteCountsConsumer(workspace, parcels)
     feed.drain(counts)
     return counts.read()
 
 
-def stream_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_site_visits(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Geofencing: each visit of a tagged animal to a site, with its entry and exit, after streaming all fixes."""
-    workspace = Workspace.for_input(spark, data_dir).fresh("site_visit_stream")
+    workspace = Workspace.for_input(spark, data_dir).for_run("site_visit_stream", run)
     feed, parcels = _feed_and_parcels(workspace, data_dir, "track_fixes")
     geofence = SiteVisitsConsumer(workspace, parcels, buckets_for(table_bytes(spark, data_dir, "track_fixes")))
     feed.drain(geofence)
@@ -108,8 +108,9 @@ def stream_site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_and_parcels(workspace: Workspace, data_dir: str, table: str) -> tuple[Feed, DataFrame]:
-    outlines = Inputs(workspace.spark, data_dir).site_outlines()
     feed, parcels = side_by_side(
-        workspace.spark, lambda: replay(workspace, data_dir, table), lambda: workspace.replace("outlines", outlines)
+        workspace.spark,
+        lambda: replay(workspace, data_dir, table),
+        lambda: workspace.read_or_build("site_outlines", Inputs(workspace.spark, data_dir).site_outlines, {}),
     )
     return feed, parcels
