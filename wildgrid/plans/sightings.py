@@ -7,6 +7,7 @@ from wildgrid.functions import boxes, quadkeys
 from wildgrid.functions import geometry as geo
 from wildgrid.functions.measures import LEAST_DEG, LEAST_KM2, is_finite, utc_date, zero_below
 from wildgrid.operators.aggregates import group_convex_hull
+from wildgrid.operators.as_of import point_join_as_of
 from wildgrid.operators.edits import parcel_versions
 from wildgrid.operators.grid import CELL, bin_aggregate
 from wildgrid.operators.joins import envelope_join, point_join
@@ -76,11 +77,9 @@ def occurrences_protected_as_of(spark: SparkSession, data_dir: str) -> DataFrame
     """Each sighting with the parcels that held it when it was made, according to the history of boundary edits."""
     inputs = Inputs(spark, data_dir)
     versions = polygon_layer(parcel_versions(inputs.table("protected_areas"), inputs.table("area_changes")))
-    return (
-        point_join(versions, inputs.sightings("observed_at").where("observed_at IS NOT NULL"))
-        .where("(valid_from IS NULL OR valid_from <= observed_at) AND (valid_to IS NULL OR observed_at < valid_to)")
-        .select("occurrence_id", "parcel_id", "wdpa_id", "change_id")
-    )
+    dated = inputs.sightings("observed_at").where("observed_at IS NOT NULL")
+    matches = point_join_as_of(versions, dated, "parcel_id", "observed_at")
+    return matches.select("occurrence_id", "parcel_id", "wdpa_id", "change_id")
 
 
 def occurrences_near_roads(spark: SparkSession, data_dir: str, max_distance: float = 1 / 128) -> DataFrame:
