@@ -135,7 +135,7 @@ def views(
 
     The half-open zones tile the polygon's box widened by ``reach``; zones near which it has no ground are left out.
     A view is a part of the polygon that equals it exactly, with no new or moved vertex, within ``reach`` of the zone
-    extended north and east by ``margin``.
+    extended north and east by ``margin``. Shapes other than polygons get zones too, but stay whole.
     """
     lengths = (F.lit(float(value)) for value in (smallest_zone, largest_zone, margin, reach))
     return _call("views", geom, F.struct(F.lit(max_vertices), *lengths))

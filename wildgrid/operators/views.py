@@ -5,6 +5,7 @@ A *view* is a part of the polygon that keeps all original edges in and around a
 that start in that zone. A continent's partners are thus spread over the cluster, and none is handed its whole outline.
 
 Here ``geom`` becomes the view and ``box`` its zone. Light shapes are their own only view, which is not ``partial``.
+Nor are those of a long line: it stays whole, but only in the zones that it passes, and not all over its box.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -53,11 +54,9 @@ def views_for_shapes(layer: DataFrame, side: str, size: float, reach: float) ->
 
 def responsible_pairs(pairs: DataFrame, size: float) -> DataFrame:
     """Of all joined rows of two shapes from ``views_for_shapes``, the one that answers for them."""
-    responsible = (
-        (F.col("_vast") == (boxes.extent("_shared") > size))
-        & (~F.col("left_partial") | boxes.starts_in("_shared", "left_box"))
-        & (~F.col("right_partial") | boxes.starts_in("_shared", "right_box"))
-    )
+    responsible = F.col("_vast") == (boxes.extent("_shared") > size)
+    for side in ("left", "right"):
+        responsible &= boxes.starts_in("_shared", f"{side}_box") | (F.col(f"{side}_box") == F.col(f"_{side}_whole"))
     return (
         pairs.withColumn("_shared", boxes.shared("_left_whole", "_right_whole"))
         .where(responsible)
