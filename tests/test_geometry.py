@@ -65,6 +65,11 @@ def test_repair_keeps_all_lobes_and_changes_nothing_the_second_time(spark):
     assert applied(spark, once, geo.ground("geom")) == once
 
 
+def test_repair_always_gives_the_same_bytes(spark):
+    """Shapes are used as shuffle keys, so a task that is run again must send each one to the same place."""
+    assert len(set(applied(spark, odd_rows.REPAIRABLE * 20, geo.ground("geom")))) == len(odd_rows.REPAIRABLE)
+
+
 def test_mollweide_matches_known_positions_and_inverts(spark):
     known = {
         (0, 0): (0, 0),
