@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.llm.mixing import Mix, cycling_weights, word_count
+from wildgrid.llm.near_duplicates import duplicate_classes
 from wildgrid.llm.packing import pack_by_retrieval
 from wildgrid.llm.personal_data import BASE_KINDS, find_personal_data
+from wildgrid.llm.quality_model import score_quality
 from wildgrid.llm.quality_rules import MEASURES, assess_quality, language_profiles
-from wildgrid.llm.tables import read_documents, read_pages
+from wildgrid.llm.tables import is_held_out, read_documents, read_pages, read_training_labels
 from wildgrid.llm.token_store import TokenStore
 from wildgrid.llm.tokens import Encoder
+from wildgrid.llm.toxicity import score_toxicity
 from wildgrid.llm.url_filter import ListedRule, judge_urls, mine_block_rules, seed_labels
 from wildgrid.session import shared_folder
 from wildgrid.sources.files import Files
@@ -58,6 +61,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("document.doc_id", *MEASURES, "base_failed", "kept", *distances)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score every document for toxicity, without learning from the labels of those marked ``held_out``."""
+    scores, _ = score_toxicity(read_documents(spark, data_dir), read_training_labels(spark, data_dir, "toxic"))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents with their lexical neighbours into sequences of 1,024 tokens, and list the pieces."""
     return checked_pieces(read_documents(spark, data_dir)).drop("ids")
@@ -100,6 +110,19 @@ def planned_mix(docs: DataFrame) -> tuple[Mix, DataFrame]:
     return Mix(sized, cycling_weights(sized, SOURCE_WEIGHTS)), sized
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the least id of its class of near duplicates; that document is the one to keep."""
+    return duplicate_classes(read_documents(spark, data_dir)).withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Score every document for quality, without learning from the labels of those marked ``held_out``."""
+    scores, _ = score_quality(read_documents(spark, data_dir), read_training_labels(spark, data_dir, "quality"))
+    kept = F.col("score") >= threshold
+    verdict = (kept.alias("kept"), "score", kept.cast("int").alias("predicted"))
+    return scores.select("doc_id", *verdict, is_held_out().alias("held_out"), "content_score", "metadata_score")
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the listed rules, or else by rules mined from the URLs known to be bad."""
     pages = read_pages(spark, data_dir)
