@@ -43,7 +43,7 @@ def plain_words(texts: pa.Array) -> pa.ListArray:
 
 
 def mine_lexicons(
-    labelled: DataFrame, min_precision: float = 0.6, min_evidence: float = 8.0, lexicon_size: int = 20_000
+    labelled: DataFrame, min_precision: float = 0.6, min_evidence: float = 6.0, lexicon_size: int = 20_000
 ) -> MinedLexicons:
     """Find the words and stems that mark a ``text`` with ``label`` 1, keeping the ``lexicon_size`` best.
 
@@ -72,8 +72,8 @@ def mine_lexicons(
     best = credited.orderBy(F.desc("evidence"), "term").limit(lexicon_size).collect()
     words = [row for row in best if not row.term.endswith("-")]
     return MinedLexicons(
-        sure=[row.term for row in words if row.evidence >= 2 * min_evidence],
-        likely=[row.term for row in words if row.evidence < 2 * min_evidence],
+        sure=[row.term for row in words if row.evidence >= 3 * min_evidence],
+        likely=[row.term for row in words if row.evidence < 3 * min_evidence],
         stems=[row.term.removesuffix("-") for row in best if row.term.endswith("-")],
     )
 

@@ -4,6 +4,7 @@ A document is compared with its language in two histograms: of its character cla
 words. Shouting, symbol runs, keyword lists and stuffing each move one of them far from the language's.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -42,7 +43,7 @@ class Limits:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.2
-    max_word_distance: float = 0.3
+    max_word_distance: float = 0.25
 
 
 def language_profiles(
@@ -174,9 +175,9 @@ def _distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(divergence))
 
 
-def _allowed(limit: float, bins: Column, draws: Column) -> Column:
-    """The limit, widened by twice the divergence that so few draws from the reference itself would show."""
-    return F.sqrt(limit**2 + F.try_divide(bins - 1, 4 * F.ln(F.lit(2.0)) * draws))
+def _allowed(limit: float, bins: Column, n_words: Column) -> Column:
+    """The limit, widened by twice the divergence that as few draws as a text has words would show by chance."""
+    return F.sqrt(limit**2 + F.try_divide(bins - 1, 4 * math.log(2) * n_words))
 
 
 def _best_fit(
@@ -189,7 +190,7 @@ def _best_fit(
         both = F.array(
             _distance(classes, profile.classes), _distance(_with_remainder(found, n_words), profile.word_shares)
         )
-        class_limit = _allowed(limits.max_class_distance, F.size(classes), _total(classes))
+        class_limit = _allowed(limits.max_class_distance, F.size(classes), n_words)
         word_limit = _allowed(limits.max_word_distance, F.size(profile.word_shares), n_words)
         return let(
             both,
