@@ -58,6 +58,19 @@ def test_no_damaged_bytes_stop_a_job(spark):
     assert len(applied(spark, overwritten, F.struct(geo.describe("geom"), geo.ground("geom")))) == len(whole)
 
 
+def test_what_is_not_quite_wkt_is_malformed(spark):
+    texts = ["POINT EMPTY)", "point empty,", "LINEARRING (0 0, 1 0, 1 1, 0 0)", "POINT (1 # note\n 2)", "POINT EMPTY \n"]
+    texts += ["GEOMETRYCOLLECTION (POINT EMPTY)"]
+    read_as = frame(spark, "text string", [(text,) for text in texts]).select(geo.from_wkt("text").isNotNull())
+    assert [row[0] for row in read_as.collect()] == [False] * 4 + [True] * 2
+
+
+def test_esri_json_keeps_announced_ordinates_without_values(spark):
+    text = F.lit('{"hasM":true,"paths":[[[0,0,null],[1,1,null]]]}')
+    (facts,) = spark.range(1).select(geo.describe(geo.from_esri_json(text))).first()
+    assert (facts.has_z, facts.has_m) == (False, True)
+
+
 def test_repair_keeps_all_lobes_and_changes_nothing_the_second_time(spark):
     once = applied(spark, odd_rows.REPAIRABLE, geo.ground("geom"))
     enclosed = [signed_area(plane.outline(plane.arrange({0: shape}), bool)) for shape in odd_rows.REPAIRABLE]

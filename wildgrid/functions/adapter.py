@@ -16,6 +16,7 @@ from pyspark import __file__ as pyspark_file
 from pyspark.sql import SparkSession
 
 PREFIX = "wildgrid_"
+SQL_PREFIX = "wildgrid_sql_"
 SOURCES = Path(__file__).with_name("java")
 JAR = Path(__file__).with_name("wildgrid-jts.jar")
 
@@ -33,14 +34,11 @@ def install(spark: SparkSession) -> JavaObject:
     return _installed[spark]
 
 
-def register_alias(spark: SparkSession, sql_name: str, function: str) -> None:
-    """Make one of the adapter's functions callable under another name."""
-    install(spark).register(spark._jsparkSession, sql_name, function)
-
-
-def register_generator(spark: SparkSession, sql_name: str, function: str) -> None:
-    """Make one of the adapter's functions that return arrays of structs callable in a ``LATERAL VIEW``."""
-    install(spark).registerGenerator(spark._jsparkSession, sql_name, PREFIX + function)
+def install_for_sql(spark: SparkSession) -> JavaObject:
+    """Register the functions once more under ``SQL_PREFIX``, in the form that bears raw bytes and keeps SRIDs."""
+    registry = install(spark).forSql()
+    registry.registerAll(spark._jsparkSession, SQL_PREFIX)
+    return registry
 
 
 def is_current() -> bool:

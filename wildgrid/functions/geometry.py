@@ -123,6 +123,19 @@ def cells(geom: Operand, size: float) -> Column:
     return _call("cells", geom, size)
 
 
+def sample_patches(geom: Operand, spacing: Operand | float) -> Column:
+    """The points of a lattice that lie in a polygon, as ``struct<patch_x, patch_y, bits>`` for each patch with any.
+
+    A patch has 32 by 32 points. Each of its 16 words of ``bits`` holds two rows of them, from the south.
+    """
+    return _call("sample_patches", geom, spacing)
+
+
+def sample_bits(geom: Operand, spacing: str, patch_x: str, patch_y: str) -> Column:
+    """The ``bits`` of ``sample_patches`` for one patch; null if the polygon has no point there."""
+    return _call("sample_bits", geom, F.struct(spacing, patch_x, patch_y))
+
+
 def fills_cell(piece: Operand, size: float) -> Column:
     """Whether a piece that lies within one cell of that size is the whole cell."""
     return _call("fills_cell", piece, size)
@@ -223,6 +236,10 @@ def centroid(geom: Operand) -> Column:
     return _call("centroid", geom)
 
 
+def interior_point(geom: Operand) -> Column:
+    return _call("interior_point", geom)
+
+
 def envelope(geom: Operand) -> Column:
     return _call("envelope", geom)
 

@@ -1,7 +1,7 @@
 """The spatial operations under their customary SQL names.
 
-Shapes are WKB throughout, positions count from 1, and constructors take their parts as one array. Readers give null
-for malformed input. The union aggregate and the cell functions repair invalid polygons, as they often get raw ones.
+Shapes are WKB throughout, and positions count from 1. The names take raw columns: malformed input gives null, or no
+cells, and never stops a statement. The union aggregate and the cell functions also repair invalid polygons.
 """
 
 from collections.abc import Iterator
@@ -30,11 +30,6 @@ _ALIASES = {
     "ST_AsJson": "as_esri_json",
     "ST_SetSRID": "with_srid",
     "ST_SRID": "srid",
-    "ST_LineString": "linestring",
-    "ST_Polygon": "polygon",
-    "ST_MultiPoint": "multi",
-    "ST_MultiLineString": "multi",
-    "ST_MultiPolygon": "multi",
     "ST_GeomCollection": "collection",
     "ST_Intersects": "intersects",
     "esri_intersects": "intersects",
@@ -70,6 +65,15 @@ _ALIASES = {
     "ST_SphereKm2": "sphere_km2",
 }
 
+# These take x and y in turn, points, or arrays of either, one array for each ring or member; or an array of parts.
+_CONSTRUCTORS = {
+    "ST_LineString": "new_linestring",
+    "ST_Polygon": "new_polygon",
+    "ST_MultiPoint": "new_multipoint",
+    "ST_MultiLineString": "new_multilinestring",
+    "ST_MultiPolygon": "new_multipolygon",
+}
+
 # For LATERAL VIEW name(size, shape). All give (cell, fully_covered); ST_CellPieces also gives the piece, and is far
 # cheaper than clipping the whole shape again for each of its cells.
 _GENERATORS = {
@@ -119,18 +123,20 @@ _ONE, _TWO, _NTH = "g BINARY", "a BINARY, b BINARY", "g BINARY, n INT"
 
 def names() -> list[str]:
     """All names that ``register`` makes callable."""
-    return [*_ALIASES, *_GENERATORS, *_definitions()]
+    return [*_ALIASES, *_CONSTRUCTORS, *_GENERATORS, *_definitions()]
 
 
 def register(spark: SparkSession) -> None:
     """Make the names callable in a session. Doing so again is harmless."""
-    prepare(spark)
+    registry, session = adapter.install_for_sql(prepare(spark)), spark._jsparkSession
     for name, function in _ALIASES.items():
-        adapter.register_alias(spark, name, function)
+        registry.register(session, name, function)
+    for name, function in _CONSTRUCTORS.items():
+        registry.registerConstructor(session, name, adapter.SQL_PREFIX + function)
     for name, function in _GENERATORS.items():
-        adapter.register_generator(spark, name, function)
+        registry.registerGenerator(session, name, adapter.SQL_PREFIX + function)
     for name, (parameters, body) in _definitions().items():
-        expression = body.replace("@", adapter.PREFIX)
+        expression = body.replace("@", adapter.SQL_PREFIX)
         spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURN {expression}")
 
 
@@ -214,5 +220,5 @@ def _grid_functions() -> Definitions:
             "@area(ST_Transform(source, target, ST_BinEnvelope(size, cell)))",
         ),
     } | dict.fromkeys(
-        _CELL_CLIPS, ("size DOUBLE, cell BIGINT, g BINARY", "@shared_ground(@repair(g), ST_BinEnvelope(size, cell))")
+        _CELL_CLIPS, ("size DOUBLE, cell BIGINT, g BINARY", "@shared_ground(@ground(g), ST_BinEnvelope(size, cell))")
     )
