@@ -7,8 +7,10 @@ import pytest
 
 from tests.support import plane
 from tests.support.compare import assert_ground, assert_rows
+from tests.support.frames import layer, write_table
 from tests.support.shapes import box
 from tests.support.world import close_pairs, grouped, is_disjoint, matrix_of, pieces_of, points_in
+from wildgrid.operators.sampling import covered_share
 from wildgrid.plans import coverage, species
 
 CATEGORIES = ["IA", "IB", "II", "III", "IV", "V", "VI", "OTHER"]
@@ -149,12 +151,26 @@ def test_site_species_confirmed(run, world):
 def test_range_cell_footprints(run, world):
     expected = {}
     for key, rows in world.species().items():
-        pieces = [(cell, piece) for row in rows for cell, piece in pieces_of(row).items()]
-        filled = {cell: piece.square_metres / 1e6 for cell, piece in pieces if piece.fills_cell}
-        expected[key] = (len(dict(pieces)), len(filled), sum(filled.values()))
-    rows, whole = run(species.range_cell_footprints, size=1.0), range_km2(world)
-    assert_rows(rows, "id_no", "cells filled_cells filled_km2", expected)
-    assert all(row.filled_km2 <= whole[row.id_no] <= 1.01 * row.cells_km2 for row in rows)
+        pieces = pieces_of(*rows)
+        km2 = {(x, y): plane.sphere_km2(box(x, y, x + 1, y + 1).segments) for x, y in pieces}
+        filled = [km2[cell] for cell, piece in pieces.items() if piece.fills_cell]
+        expected[key] = (len(pieces), len(filled), sum(km2.values()), sum(filled))
+    rows = run(species.range_cell_footprints, size=1.0)
+    assert_rows(rows, "id_no", "cells filled_cells cells_km2 filled_km2", expected)
+
+
+def test_footprints_bracket_a_range_at_the_pole_that_two_polygons_fill_together(spark, tmp_path):
+    halves = [(1, 5, 1, 1, 1, box(0, 89.75, 10, 89.9)), (2, 5, 1, 1, 1, box(0, 89.8, 10, 90))]
+    write_table(spark, tmp_path, "species_ranges", halves)
+    km2 = pytest.approx(plane.sphere_km2(box(0, 89.75, 10, 90).segments))
+    assert species.range_cell_footprints(spark, str(tmp_path)).collect() == [(5, 40, 40, km2, km2)]
+
+
+def test_a_sliver_and_a_speck_get_an_estimate(spark):
+    ranges = layer(spark, "id_no", [box(0, 0.3, 1, 0.3 + 1e-11), box(5, 5, 5 + 1e-9, 5 + 1e-9), box(7, 7, 8, 8)])
+    cover = layer(spark, "parcel_id", [box(-1, 0, 2, 1), box(4, 4, 5 + 5e-10, 6)])
+    found = dict(covered_share(ranges, "id_no", cover, 4096).collect())
+    assert found == {0: 1, 1: pytest.approx(0.5, abs=0.02), 2: 0}
 
 
 def test_priority_cells(run, world):

@@ -150,7 +150,14 @@ def test_export_layer_formats(spark, run, world):
     rows = run(intake.export_layer_formats)
     assert_rows(rows, "parcel_id format", f"wdpa_id name polygons holes area_deg2 {BOUNDS}", expected, 1e-9, 1e-13)
     assert len({(row.parcel_id, row.xmin, row.ymin, row.xmax, row.ymax) for row in rows}) == len(world.parcels)
-    exported = Workspace.for_input(spark, world.folder).folder("parcels_as_geojson")
+    exported = f"{Workspace.for_input(spark, world.folder).root}/exports/parcels_as_geojson"
     features = spark.read.text(exported)
     assert all(file.endswith(".gz") for file in features.inputFiles())
     assert {json.loads(row.value)["type"] for row in features.collect()} == {"Feature"}
+
+
+def test_repeated_exports_leave_one_folder_per_format(run, tmp_path):
+    for _ in range(3):
+        run(intake.export_layer_formats, folder=str(tmp_path))
+    folders = {str(file.parent.relative_to(tmp_path)) for file in tmp_path.rglob("part-*")}
+    assert folders == {f"parcels_as_{name}" for name in ("wkb", "wkt", "geojson", "esri_json")}

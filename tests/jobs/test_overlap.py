@@ -5,10 +5,12 @@ from functools import cache
 
 import pytest
 
-from tests.support.compare import assert_rows, is_valid, zero_below
+from tests.support.compare import assert_rows, is_valid, rows_of, zero_below
 from tests.support.shapes import read, signed_area
 from tests.support.world import Piece, Row, grouped, pieces_of
 from wildgrid.plans import indexes, overlap, updates
+from wildgrid.plans.inputs import Inputs
+from wildgrid.sources.indexes import BLOCK_BYTES_SETTING, index_in_cells_of
 from wildgrid.streaming import layers
 
 _overlap_km2 = cache(Piece.overlap_km2)
@@ -74,6 +76,20 @@ def test_totals_of_one_species(run, world, job, species):
     assert_totals(run(job), [world.species()[species]], world.parcels)
 
 
+def test_one_species_opens_only_its_own_blocks_of_a_large_index(spark, world, workspace):
+    analysis = overlap.SpeciesAnalysis(Inputs(spark, world.folder), workspace, 17975)
+    spark.conf.set(BLOCK_BYTES_SETTING, 1)
+    try:
+        analysis.resume()
+    finally:
+        spark.conf.unset(BLOCK_BYTES_SETTING)
+    assert_totals(rows_of(analysis.stored("sum")), [world.species()[17975]], world.parcels)
+    own_blocks = {(x // 4, y // 4) for x, y in pieces_of(*world.species()[17975])}
+    files = index_in_cells_of(workspace, indexes.AREA_INDEX, analysis.stored("index")).inputFiles()
+    opened = [file for file in files if indexes.AREA_INDEX in file]
+    assert 0 < len(opened) <= len(own_blocks) < len(workspace.partitions(indexes.AREA_INDEX))
+
+
 def test_an_unknown_species_has_no_overlap(run):
     assert run(overlap.overlap_single_species, id_no=-1) == []
 

@@ -105,15 +105,19 @@ def test_overlapping_parcels(run, world):
 
 
 def test_boundary_edit_relations(run, world):
-    before = {row.parcel_id: row for row in world.parcels}
+    before = {row.parcel_id: row for row in world.table("protected_areas")}
+    statuses = {(): "both_unusable", ("new",): "old_unusable", ("old",): "new_unusable", ("new", "old"): "compared"}
     expected = {}
-    for row in world.edited_parcels:
-        if row.table == "area_changes" and (old := before.get(row.parcel_id)):
-            stretches = plane.arrange({"new": row.figure, "old": old.figure})
-            gained = plane.sphere_km2(plane.outline(stretches, lambda side: side == {"new"}))
-            lost = plane.sphere_km2(plane.outline(stretches, lambda side: side == {"old"}))
-            expected[row.parcel_id] = (row.change_id, relation_of(row, old), gained, lost)
-    values = "change_id relation gained_km2 lost_km2"
+    for key, new in {row.parcel_id: row for row in world.edits}.items():
+        if new.change_kind == "upsert" and (old := before.get(key)):
+            usable = {side: row.figure for side, row in (("new", new), ("old", old)) if row.outline}
+            stretches = plane.arrange(usable) if usable else []
+            alone = (plane.outline(stretches, {side}.__eq__) for side in ("new", "old"))
+            gained, lost = (plane.sphere_km2(outline) if outline else 0.0 for outline in alone)
+            relation = relation_of(new, old) if len(usable) == 2 else None
+            expected[key] = (new.change_id, statuses[tuple(usable)], relation, gained, lost)
+    assert any(status != "compared" for _, status, *_ in expected.values())
+    values = "change_id status relation gained_km2 lost_km2"
     assert_rows(run(relations.boundary_edit_relations), "parcel_id", values, expected)
 
 

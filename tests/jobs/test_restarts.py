@@ -1,6 +1,7 @@
 """Merging, staging and streaming: late and repeated deliveries, and stops at the worst moments."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +10,16 @@ from tests.support.compare import assert_rows
 from tests.support.frames import frame
 from tests.support.odd_rows import at
 from tests.support.shapes import box
+from wildgrid.functions import boxes
+from wildgrid.functions import geometry as geo
 from wildgrid.operators.grid import grid_index
+from wildgrid.operators.joins import tiled_for_points
 from wildgrid.plans import updates
+from wildgrid.plans.indexes import AREA_INDEX
 from wildgrid.plans.inputs import Inputs
 from wildgrid.plans.overlap import SpeciesAnalysis
-from wildgrid.sources.feed import Feed
+from wildgrid.sources.feed import Feed, replay
+from wildgrid.sources.indexes import store_index
 from wildgrid.sources.tables import SCHEMAS
 from wildgrid.sources.workspace import Workspace
 from wildgrid.streaming.layers import AreaIndexConsumer, RangeOverlapConsumer, UploadConsumer, stream_area_index
@@ -71,11 +77,11 @@ def test_merge_area_changes(run, world):
 
 
 def test_a_merge_bears_stops_repeats_and_late_edits(spark, workspace):
-    register = updates.ParcelRegister(workspace, buckets=2)
+    register = updates.ParcelRegister(workspace)
     register.load(frame(spark, SCHEMAS["protected_areas"], [(n, 7, *[None] * 5) for n in (1, 2)]))
     delivery = frame(spark, SCHEMAS["area_changes"], [edit(1, 1, 5), edit(2, 2, 5, kind="review")])
     with pytest.raises(InterruptedError):
-        updates.ParcelRegister(StopsBefore(workspace, "parcels"), buckets=2).merge(delivery)
+        updates.ParcelRegister(StopsBefore(workspace, "parcels")).merge(delivery)
     assert register.read().count() == 2
     for rows in (delivery, delivery, frame(spark, SCHEMAS["area_changes"], [edit(3, 1, 4, box(0, 0, 1, 1))])):
         register.merge(rows)
@@ -87,18 +93,49 @@ def test_a_refresh_that_stops_or_runs_twice_gives_the_same_totals(spark, world,
     def totals() -> set:
         return set(overlap.read().withColumn("total_area", F.round("total_area", 4)).collect())
 
-    overlap = updates.LiveOverlap(workspace, buckets=4)
+    overlap = updates.LiveOverlap(workspace)
     overlap.load(Inputs(spark, world.folder))
     before, files = totals(), set(overlap.read().inputFiles())
     site = min(row.wdpa_id for row in before)
     parcels = (row.parcel_id for row in world.parcels if row.wdpa_id == site)
     deletions = frame(spark, SCHEMAS["area_changes"], [edit(n, parcel, 0) for n, parcel in enumerate(parcels)])
     with pytest.raises(InterruptedError):
-        updates.LiveOverlap(StopsBefore(workspace, "applied_edits"), buckets=4).refresh(deletions)
+        updates.LiveOverlap(StopsBefore(workspace, "applied_edits")).refresh(deletions)
     for _ in range(2):
         overlap.refresh(deletions)
         assert totals() == {row for row in before if row.wdpa_id != site}
-    assert len(files - set(overlap.read().inputFiles())) == 1
+    assert files <= set(overlap.read().inputFiles())
+
+
+def test_scattered_edits_cost_what_they_weigh(spark, workspace):
+    def stored_files() -> dict[Path, tuple[int, int]]:
+        files = Path(workspace.root).rglob("*.parquet")
+        return {file: (file.stat().st_size, file.stat().st_mtime_ns) for file in files}
+
+    outline = geo.rectangle(boxes.box("id / 1e3", "sqrt(id) / 1e3", "id / 1e3 + 1e-4", "0.9D"))
+    snapshot = spark.range(100_000).select(F.col("id").alias("parcel_id"), outline.alias("geom"))
+    snapshot = frame(spark, SCHEMAS["protected_areas"], []).unionByName(snapshot, allowMissingColumns=True)
+    register, index = updates.ParcelRegister(workspace), updates.LiveAreaIndex(workspace)
+    register.load(snapshot)
+    index.load(snapshot.select("parcel_id", "wdpa_id", "geom"))
+    before = stored_files()
+
+    delivery = frame(spark, SCHEMAS["area_changes"], [edit(n, 997 * n, 1, box(-2, 0, -1, 1)) for n in range(100)])
+    register.merge(delivery)
+    index.apply(index.news_in(delivery))
+    after = stored_files()
+    assert before.items() <= after.items()
+    assert sum(size for size, _ in after.values()) < 1.01 * sum(size for size, _ in before.values())
+    assert register.read().selectExpr("count(*)", "count_if(outcome = 'updated')").first() == (100_000, 100)
+    assert index.read().selectExpr("count(*)", "count_if(cell_x = -2)").first() == (100_000, 100)
+
+
+def test_a_folder_of_files_is_replayed_where_it_lies(spark, workspace, tmp_path):
+    folder = str(tmp_path / "area_changes.parquet")
+    frame(spark, SCHEMAS["area_changes"], [edit(n, n, 0) for n in range(60)]).repartition(6).write.parquet(folder)
+    feed = replay(workspace, str(tmp_path), "area_changes")
+    sizes = [delivery.count() for delivery in feed.deliveries()]
+    assert (feed.folder, len(sizes), sum(sizes)) == (folder, 3, 60) and not Path(workspace.root).exists()
 
 
 def test_stages_resume_without_redoing_finished_ones(spark, world, workspace):
@@ -117,10 +154,9 @@ def test_stages_resume_without_redoing_finished_ones(spark, world, workspace):
 
 @pytest.mark.parametrize("stop_before", ["live_area_index", "applied_edits"])
 def test_the_area_index_stream_resumes(workspace, reserve, stop_before):
-    AreaIndexConsumer(workspace, 2).load(reserve)
+    AreaIndexConsumer(workspace).load(reserve)
     deliveries = [[edit(1, 2, 9)], [edit(2, 2, 8, box(3, 3, 4, 4)), edit(3, 1, 1, box(5, 5, 6.5, 6)), edit(1, 2, 9)]]
-    consumer = partial(AreaIndexConsumer, buckets=2)
-    index = streamed_across_a_stop(workspace, "area_changes", deliveries, consumer, stop_before)
+    index = streamed_across_a_stop(workspace, "area_changes", deliveries, AreaIndexConsumer, stop_before)
     assert sorted(index.select("parcel_id", "cell_x", "fully_covered").collect()) == [(1, 5, True), (1, 6, False)]
 
 
@@ -131,7 +167,8 @@ def test_a_named_run_carries_on_instead_of_starting_over(spark, world, tmp_path)
 
 def test_running_totals_take_a_repeated_batch_once(spark, workspace, reserve):
     ranges = frame(spark, SCHEMAS["species_ranges"], [(1, None, 1, 1, 1, box(0, 0, 2, 2))])
-    totals = RangeOverlapConsumer(workspace, 2, grid_index(reserve))
+    store_index(workspace, AREA_INDEX, grid_index(reserve), 1.0, "reserve")
+    totals = RangeOverlapConsumer(workspace, workspace)
     for batch_id in (0, 1, 1):
         totals.absorb(totals.select(ranges), batch_id)
     assert totals.read().collect() == [(None, 7, pytest.approx(2 * 12391.2059))]
@@ -151,7 +188,7 @@ def test_the_upload_stream_resumes(workspace):
 def test_the_sighting_stream_resumes(workspace, reserve):
     seen = [[(1, 10), (2, None)], [(1, 10), (3, 10), (4, 11)]]
     deliveries = [[(n, species, 0.5, 0.5, None, 2, at(0), at(n), None) for n, species in rows] for rows in seen]
-    consumer = partial(SiteCountsConsumer, parcels=reserve)
+    consumer = partial(SiteCountsConsumer, site_tiles=tiled_for_points(reserve))
     counts = streamed_across_a_stop(workspace, "occurrences", deliveries, consumer, "site_days")
     assert counts.collect() == [(7, at(0).date(), 4, 2, 8)]
 
@@ -160,7 +197,7 @@ def test_late_fixes_split_and_extend_visits_across_a_stop(workspace, reserve):
     inside, outside = 0.5, 3.0
     walk = [[(0, inside), (2000, inside), (4000, outside)], [(1000, outside), (3000, inside), (2000, inside)]]
     deliveries = [[(hour, 1, None, lon, 0.5, None, at(hour), at(0)) for hour, lon in fixes] for fixes in walk]
-    consumer = partial(SiteVisitsConsumer, parcels=reserve)
+    consumer = partial(SiteVisitsConsumer, site_tiles=tiled_for_points(reserve))
     visits = streamed_across_a_stop(workspace, "track_fixes", deliveries, consumer, "site_visits")
     found = visits.selectExpr("entry_fix_id", "fixes", "timestampdiff(HOUR, entered_at, left_at)").collect()
     assert sorted(found) == [(0, 1, 1000), (2000, 2, 2000)]

@@ -1,14 +1,17 @@
 """Jobs on sightings and tracked animals."""
 
 import math
-from collections import defaultdict
-from itertools import groupby, pairwise
+from collections import Counter, defaultdict
+from datetime import date
+from itertools import groupby, pairwise, product
 
 import numpy as np
 
 from tests.support import plane
 from tests.support.compare import assert_rows, zero_below
-from tests.support.shapes import signed_area
+from tests.support.frames import write_table
+from tests.support.odd_rows import at
+from tests.support.shapes import box, signed_area
 from tests.support.world import Row, grouped, points_in, points_near
 from wildgrid.plans import sightings
 from wildgrid.streaming import sites
@@ -149,3 +152,34 @@ def test_streamed_site_visits(run, world):
                 if visit[0] in inside:
                     expected[tag, site, visit[0].fix_id] = (visit[0].fixed_at, after and after[0].fixed_at, len(visit))
     assert_rows(run(sites.stream_site_visits), "tag_id wdpa_id entry_fix_id", "entered_at left_at fixes", expected)
+
+
+def test_a_sighting_a_hair_outside_its_range_is_flagged(spark, tmp_path):
+    write_table(spark, tmp_path, "species_ranges", [(1, 5, 1, 1, 1, box(0, 0, 1.5, 1))])
+    places = [(n, 5, lon, 0.5, None, None, None, at(0), None) for n, lon in enumerate([1.5, 1.5 + 5e-13])]
+    write_table(spark, tmp_path, "occurrences", places)
+    (row,) = sightings.occurrences_outside_range(spark, str(tmp_path)).collect()
+    assert row.occurrence_id == 1 and 4e-13 < row.distance_deg < 6e-13
+
+
+def test_sighting_hotspots(run, world):
+    counts = Counter(
+        (math.floor(row.lon * 8), math.floor(row.lat * 8), row.observed_at.year * 12 + row.observed_at.month - 1)
+        for row in world.sightings
+        if row.observed_at
+    )
+    slots = {(*place, month) for place, month in product({slot[:2] for slot in counts}, {slot[2] for slot in counts})}
+    records = np.array([counts[slot] for slot in slots])
+    mean, spread, expected = records.mean(), records.std(), {}
+    for x, y, month in slots:
+        around = slots.intersection(product(*((own - 1, own, own + 1) for own in (x, y, month))))
+        size, nearby = len(around), sum(counts[slot] for slot in around)
+        score = (nearby - size * mean) / (spread * math.sqrt(size * (len(slots) - size) / (len(slots) - 1)))
+        expected[x, y, date(month // 12, month % 12 + 1, 1)] = (counts[x, y, month], size, nearby, score, score > 1.96)
+    values = "records neighbours nearby_records z_score is_hot"
+    assert_rows(run(sightings.sighting_hotspots), "bin_x bin_y month", values, expected)
+
+
+def test_a_lone_bin_has_no_score(spark, tmp_path):
+    write_table(spark, tmp_path, "occurrences", [(1, 5, 0.0, 0.0, None, None, at(0), at(0), None)])
+    assert sightings.sighting_hotspots(spark, str(tmp_path)).select("z_score", "is_hot").collect() == [(None, False)]

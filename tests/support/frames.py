@@ -6,6 +6,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.support.shapes import Shape
+from wildgrid.sources.tables import SCHEMAS, table_path
 
 
 def arrow_table(schema: pa.Schema, rows) -> pa.Table:
@@ -18,6 +19,10 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(to_arrow_schema(StructType.fromDDL(schema)), rows))
 
 
+def write_table(spark: SparkSession, folder, table: str, rows) -> None:
+    frame(spark, SCHEMAS[table], rows).write.parquet(table_path(folder, table))
+
+
 def layer(spark: SparkSession, key: str, shapes) -> DataFrame:
     """The shapes, numbered from 0 in the column ``key``."""
     return frame(spark, f"{key} bigint, geom binary", enumerate(shapes))

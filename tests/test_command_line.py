@@ -16,3 +16,10 @@ def test_a_job_takes_options_and_writes_its_result(spark, world, tmp_path):
     main(["run", "occurrence_bins", world.folder, "size=10", "--output", str(tmp_path / "bins")])
     bins = spark.read.parquet(str(tmp_path / "bins")).selectExpr("sum(records)", "max(xmax - xmin)")
     assert bins.first() == (len(world.sightings), 10)
+
+
+def test_a_script_file_is_run_and_its_last_result_shown(spark, world, tmp_path, capsys):
+    script = tmp_path / "parcels.sql"
+    script.write_text("SET least=0; SELECT count_if(ST_Area(ST_Ground(geom)) > ${least}) FROM protected_areas;")
+    main(["sql", str(script), world.folder])
+    assert f" {len(world.parcels)}|" in capsys.readouterr().out

@@ -2,11 +2,15 @@
 
 import random
 
-from tests.support.frames import frame
+import numpy as np
+
+from tests.support.frames import frame, layer
+from tests.support.shapes import box
 from wildgrid.operators.clusters import density_clusters
 from wildgrid.operators.communities import communities
 from wildgrid.operators.complementarity import complementary_cells
-from wildgrid.operators.graph import connected_components, follow_to_end, hops_from_sources
+from wildgrid.operators.crowds import HOP, hop_edges, near_components
+from wildgrid.operators.graph import cheapest_sources, connected_components, follow_to_end
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -29,8 +33,30 @@ def test_hops_on_ways_that_leave_and_re_enter_blocks(spark):
             expected[node] = (hops, label)
             frontier += [(hops + 1, label, a + b - node) for a, b in edges if node in (a, b)]
     nodes = frame(spark, "node bigint, source bigint", [(n, sources.get(n)) for n in range(60)])
-    found = hops_from_sources(nodes, frame(spark, "a bigint, b bigint", edges), locality=[], nodes_per_task=10)
-    assert {row.node: (row.hops, row.source) for row in found.collect()} == expected
+    hops = frame(spark, "a bigint, b bigint, cost int", [(a, b, 1) for a, b in edges])
+    found = cheapest_sources(nodes, hops, locality=[], edges_per_task=13)
+    assert {row.node: (row.cost, row.source) for row in found.collect()} == expected
+
+
+def test_a_heap_of_distinct_shapes_has_few_edges_and_exact_hops(spark):
+    """The heap's 2,000 boxes all overlap, which would be two million pairs. Others lie scattered around it."""
+    rng, gap = np.random.default_rng(5), 1 / 64
+    corners = np.concatenate([rng.uniform(0, 0.2, (2000, 2)), rng.uniform(-1.2, 1.4, (250, 2))])
+    sides = np.concatenate([np.full(2000, 0.25), rng.uniform(0.02, 0.3, 250)])[:, None]
+    low, high = corners, corners + sides
+    near = np.hypot(*np.maximum(np.maximum(low[:, None] - high, low - high[:, None]), 0).T) <= gap
+    hops, frontier = {}, {2000}
+    for step in range(len(near)):
+        hops |= dict.fromkeys(frontier, step)
+        frontier = set(np.flatnonzero(near[sorted(frontier)].any(0)).tolist()) - hops.keys()
+
+    shapes = layer(spark, "node", [box(*start, *end) for start, end in zip(low.tolist(), high.tolist())])
+    edges = hop_edges(shapes, gap)
+    assert edges.count() < 40 * len(near)
+    found = cheapest_sources(shapes.selectExpr("node", "IF(node = 2000, node, NULL) AS source"), edges, locality=[])
+    assert {row.node: row.cost / HOP for row in found.collect() if 0 <= row.node < len(near)} == hops
+    components = dict(near_components(shapes, gap).collect())
+    assert {node for node in components if components[node] == 0} == hops.keys()
 
 
 def test_following_a_deep_chain_beside_a_loop(spark):

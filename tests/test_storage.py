@@ -1,19 +1,29 @@
 """Stored tables, catalog tables and the database export."""
 
+import random
+from collections import Counter, defaultdict
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.frames import frame
 from wildgrid.session import shared_folder
 from wildgrid.sources import catalog
-from wildgrid.sources.database import Connection, embedded_database_url, jdbc_export, jdbc_source
+from wildgrid.sources.database import (
+    Connection,
+    append_staged,
+    embedded_database_url,
+    jdbc_export,
+    jdbc_source,
+    staged_rows,
+)
 from wildgrid.sources.files import Files
 from wildgrid.sources.indexes import common_cell_size, store_index, stored_index
-from wildgrid.sources.partitioned import PartitionedTable, hash_buckets
+from wildgrid.sources.keyed import KeyedTable
 from wildgrid.sources.scratch import materialise, scratch_scope, side_by_side
-from wildgrid.sources.workspace import Workspace
+from wildgrid.sources.workspace import Workspace, publish
 
 AWKWARD = [(1, b"\x01\n\r\t\\N", ' "ñ"\n'), (2, b"", ""), (3, None, None), (None, b"QUJD", "\\N")]
 
@@ -42,11 +52,40 @@ def test_a_write_that_fails_leaves_the_earlier_table(spark, workspace):
     assert values(Workspace(spark, workspace.root).read("numbers")) == [0, 1, 2]
 
 
-def test_a_workspace_removes_only_its_own_superseded_versions(spark, workspace):
-    of_another_run = Workspace(spark, workspace.root).replace("numbers", spark.range(1))
-    own = [local_files(workspace.replace("numbers", spark.range(n)))[0] for n in (2, 3, 4)]
+def start_another_application(monkeypatch) -> None:
+    monkeypatch.setattr("wildgrid.sources.workspace._written", defaultdict(set))
+    monkeypatch.setattr("wildgrid.sources.workspace._published", set())
+
+
+def test_an_application_removes_only_its_own_superseded_versions(spark, workspace, monkeypatch):
+    of_another_run = workspace.replace("numbers", spark.range(1))
+    start_another_application(monkeypatch)
+    own = [local_files(Workspace(spark, workspace.root).replace("numbers", spark.range(n)))[0] for n in (2, 3, 4)]
     assert [file.exists() for file in own] == [False, True, True]
     assert values(of_another_run) == [0]
+    listed = set(map(Path, workspace.superseded("numbers")))
+    assert {own[1].parent, local_files(of_another_run)[0].parent} <= listed and own[2].parent not in listed
+
+
+def test_a_publication_keeps_its_path_and_survives_a_stopped_write(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "numbers")
+    for n in (1, 2, 3):
+        publish(spark, folder, spark.range(n).write.parquet)
+    with pytest.raises(Exception, match="stopped"):
+        publish(spark, folder, failing_in_the_last_task(spark).write.parquet)
+    assert values(spark.read.parquet(folder)) == [0, 1, 2]
+    assert list(tmp_path.glob("_superseded/*")) == []
+
+    start_another_application(monkeypatch)
+    publish(spark, folder, spark.range(1).write.parquet)
+    (kept,) = tmp_path.glob("_superseded/*")
+    assert [values(spark.read.parquet(str(where))) for where in (folder, kept)] == [[0], [0, 1, 2]]
+
+
+def test_a_publication_never_displaces_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        publish(spark, str(tmp_path), spark.range(1).write.parquet)
 
 
 def test_replacing_partitions_leaves_the_other_files_untouched(spark, workspace):
@@ -60,10 +99,29 @@ def test_replacing_partitions_leaves_the_other_files_untouched(spark, workspace)
         workspace.replace_partitions("parts", spark.sql("SELECT 1L AS id, -1L AS part"), "part", [0])
 
 
-def test_a_table_cannot_be_updated_with_another_layout(spark, workspace):
-    PartitionedTable(workspace, "keys", hash_buckets(4, "id")).create(spark.range(9))
-    with pytest.raises(ValueError, match="partitioned by"):
-        PartitionedTable(workspace, "keys", hash_buckets(5, "id")).replace_keys(spark.range(1), spark.range(1))
+def test_a_table_cannot_be_updated_by_another_key(spark, workspace):
+    rows = spark.range(9).withColumn("other", F.col("id"))
+    KeyedTable(workspace, "keys", ["id"]).put(rows)
+    with pytest.raises(ValueError, match="keyed by"):
+        KeyedTable(workspace, "keys", ["other"]).put(rows)
+
+
+def test_a_keyed_table_equals_a_dictionary_through_compactions(spark, workspace):
+    table, rng = KeyedTable(workspace, "keys", ["id"]), random.Random(1)
+    table.put(spark.range(20_000).selectExpr("id", "-id AS value"))
+    first_files = set(table.read().inputFiles())
+    expected = {key: [-key] for key in range(20_000)}
+    for step in range(14):
+        written, removed = rng.sample([None, *range(6)], 2)
+        expected |= {written: [step, step], removed: []}
+        rows = frame(spark, "id bigint, value bigint", [(written, step)] * 2)
+        table.put(rows, also_replacing=frame(spark, "id bigint", [(removed,)]))
+    assert Counter(table.read().collect()) == Counter((key, value) for key in expected for value in expected[key])
+    assert len(workspace.partitions("keys")) < 6 and first_files <= set(table.read().inputFiles())
+    asked = [None, 0, 3, 19_999, 50_000]
+    found = table.rows_for(frame(spark, "id bigint", [(key,) for key in asked]))
+    assert Counter(found.collect()) == Counter((key, value) for key in asked for value in expected.get(key, []))
+    assert "GreaterThanOrEqual(id" in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_an_index_is_built_only_if_absent_or_out_of_date(spark, workspace):
@@ -104,15 +162,20 @@ def test_a_cluster_must_name_a_shared_folder_and_a_database(spark):
         Connection.from_settings(on_a_cluster())
 
 
-def test_avro_tables_are_external_and_follow_their_latest_folder(spark, workspace):
+def test_avro_tables_are_external_and_declared_once(spark, workspace):
     rows = frame(spark, "id bigint, shape binary, name string", AWKWARD)
     catalog.land_as_avro(workspace, "things", rows.limit(1))
+    declaration = f"SHOW CREATE TABLE {workspace.database}.things"
+    before = spark.sql(declaration).collect()
     landed = catalog.land_as_avro(workspace, "things", rows)
+    assert spark.sql(declaration).collect() == before
+    with pytest.raises(ValueError, match="already declared"):
+        catalog.avro_source(spark, *catalog.write_avro(workspace, "others", rows), f"{workspace.database}.things")
     assert set(landed.collect()) == set(AWKWARD)
     files = local_files(landed)
     spark.sql(f"DROP TABLE {workspace.database}.things")
     assert all(file.read_bytes().startswith(b"Obj") and b"snappy" in file.read_bytes() for file in files)
-    (schema_file,) = Path(workspace.root, "avro_schemas").glob("*.avsc")
+    (schema_file,) = Path(workspace.root, "avro_schemas").glob("things-*.avsc")
     assert set(catalog.avro_source(spark, str(files[0].parent), str(schema_file)).collect()) == set(AWKWARD)
 
 
@@ -132,12 +195,13 @@ def test_hive_stages_are_compressed_and_replaced(spark, workspace, sink, magic):
 def test_the_database_export_appends_each_row_once_or_nothing(spark):
     # The login is made up for this test; the embedded database accepts any.
     connection = Connection(embedded_database_url(spark.sparkContext), {"user": "tester", "password": "made-up"})
-    as_if_a_task_ran_twice = frame(spark, "id_no bigint, site bigint", [(None, 1), (None, 1), (5, 900)])
-    jdbc_export(as_if_a_task_ran_twice, connection, "results.overlap")
+    staged = staged_rows(materialise(frame(spark, "id_no bigint, site bigint", [(None, 1), (None, 1), (5, 900)])))
+    as_if_a_task_ran_twice = staged.union(staged)
+    append_staged(as_if_a_task_ran_twice, connection, "results.overlap")
     failing = failing_in_the_last_task(spark).selectExpr("id AS id_no", "id AS site")
     with pytest.raises(Exception, match="stopped"):
         jdbc_export(failing, connection, "results.overlap")
     jdbc_export(frame(spark, "id_no bigint, site bigint", [(6, 40)]), connection, "results.overlap")
     stored = jdbc_source(spark, connection, "results.overlap", "site").orderBy("site")
-    assert stored.collect() == [(None, 1), (6, 40), (5, 900)]
+    assert stored.collect() == [(None, 1), (None, 1), (6, 40), (5, 900)]
     assert "made-up" not in repr(connection) + stored._jdf.queryExecution().toString()

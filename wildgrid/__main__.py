@@ -4,11 +4,13 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from wildgrid.functions import adapter
 from wildgrid.jobs import all_jobs
 from wildgrid.plans.inputs import Inputs
 from wildgrid.plans.overlap import SpeciesAnalysis
+from wildgrid.plans.scripts import script_result
 from wildgrid.session import build_session
 from wildgrid.sources.workspace import Workspace
 
@@ -25,6 +27,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     run.add_argument("--output", help="write the result as Parquet to this new folder, instead of showing its start")
     run.set_defaults(action=_run_job)
 
+    script = commands.add_parser("sql", help="run a SQL script with the spatial names, and show its last result")
+    script.add_argument("file", type=Path)
+    script.add_argument("data_dir", help="the folder of input tables")
+    script.add_argument("--database", help="where the script's tables go")
+    script.set_defaults(action=_run_script)
+
     stage = commands.add_parser("stage", help="run one stage of a species' analysis, or resume it")
     stage.add_argument("stage", choices=(*SpeciesAnalysis.STAGES, "resume"))
     stage.add_argument("data_dir", help="the folder of input tables")
@@ -60,6 +68,11 @@ def _run_job(arguments: argparse.Namespace) -> None:
         result.show()
 
 
+def _run_script(arguments: argparse.Namespace) -> None:
+    script, name = arguments.file.read_text(), f"script_{arguments.file.stem}"
+    script_result(build_session(), arguments.data_dir, script, name, arguments.database).show()
+
+
 def _run_stage(arguments: argparse.Namespace) -> None:
     spark, data_dir = build_session(), arguments.data_dir
     analysis = SpeciesAnalysis(Inputs(spark, data_dir), Workspace.for_input(spark, data_dir), arguments.id_no)

@@ -19,12 +19,15 @@ def communities(edges: DataFrame, least_gain: float = 0.01) -> DataFrame:
     """
     edges, total = materialise_measured(edges, F.count("*"))
     total = max(total, 1)
-    start = edges.groupBy("place").agg(F.count("*").alias("degree")).withColumn("community", F.col("place"))
+    place_degrees, member_degrees = (
+        materialise(edges.groupBy(side).agg(F.count("*").alias("degree"))) for side in ("place", "member")
+    )
+    start = place_degrees.withColumn("community", F.col("place"))
     best, best_surplus = None, 0.0
     while True:
-        members = materialise(_best_communities(edges, start, "place", "member", total))
+        members = materialise(_best_communities(edges, start, "place", member_degrees, total))
         places, surplus = materialise_measured(
-            _best_communities(edges, members, "member", "place", total), F.sum("surplus")
+            _best_communities(edges, members, "member", place_degrees, total), F.sum("surplus")
         )
         if best is not None and surplus - best_surplus < least_gain * total:
             return (places if surplus > best_surplus else best).drop("surplus")
@@ -57,9 +60,11 @@ def _best_partners(edges: DataFrame, places: DataFrame, members: DataFrame, tota
     )
 
 
-def _best_communities(edges: DataFrame, settled: DataFrame, settled_side: str, side: str, total: int) -> DataFrame:
+def _best_communities(
+    edges: DataFrame, settled: DataFrame, settled_side: str, degrees: DataFrame, total: int
+) -> DataFrame:
+    side = degrees.columns[0]
     volumes = settled.groupBy("community").agg(F.sum("degree").alias("volume"))
-    degrees = edges.groupBy(side).agg(F.count("*").alias("degree"))
     return (
         edges.join(settled.select(settled_side, "community"), settled_side)
         .groupBy(side, "community")

@@ -4,18 +4,15 @@ Each is a loop of Spark jobs that runs until nothing changes, and writes every s
 that run inside tasks are nested, so that they are shipped by value and executors need only NumPy and Arrow.
 """
 
-import heapq
 import itertools
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildgrid.sources.scratch import materialise, materialise_measured, side_by_side
+from wildgrid.sources.scratch import materialise, materialise_measured
 
 _JUMPS_PER_STEP = 3
 
@@ -51,50 +48,42 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     return labels.join(least, "root").select("node", "component")
 
 
-def hops_from_sources(
-    nodes: DataFrame, edges: DataFrame, locality: Sequence[str], nodes_per_task: int = 50_000
+def cheapest_sources(
+    nodes: DataFrame, edges: DataFrame, locality: Sequence[str], edges_per_task: int = 1_000_000
 ) -> DataFrame:
-    """For every ``node`` that can reach one with a ``source`` label: the least ``hops``, and the least label there.
+    """For every ``node`` that can reach one with a ``source`` label: the least ``cost``, and the least label there.
 
-    Nodes are divided into equal blocks in the order of the ``locality`` columns. An edge goes to the block of its end
-    with fewer edges, which spreads those of a hub. A task searches its block to the end and then shares what it found,
-    so the number of Spark jobs follows the blocks crossed, not the hops.
+    Edges ``a``-``b`` have a whole, positive ``cost``; ``a`` must be among the nodes. They are divided into equal
+    blocks in the order of the ``locality`` columns of ``a``, which bounds a task however they are spread over the
+    nodes. A task searches its block to the end and then shares what it found, so the number of Spark jobs follows the
+    blocks crossed, not the length of the ways.
     """
-    spark = nodes.sparkSession
-    (nodes, count), edges = side_by_side(
-        spark, partial(materialise_measured, nodes, F.count("*")), partial(materialise, edges.select("a", "b"))
-    )
-    blocks = max(spark.sparkContext.defaultParallelism, count // nodes_per_task)
-    homes = nodes.repartitionByRange(blocks, *locality, "node").selectExpr("node", "spark_partition_id() AS block")
-    degrees = edges.selectExpr("explode(array(a, b)) AS node").groupBy("node").count()
-    ends = materialise(homes.join(degrees, "node").selectExpr("node", "struct(count, block) AS home"))
-    edges = materialise(
-        edges.join(ends.toDF("a", "a_home"), "a")
-        .join(ends.toDF("b", "b_home"), "b")
-        .selectExpr("a", "b", "least(a_home, b_home).block AS edge_block")
-    )
-    presence = edges.selectExpr("explode(array(a, b)) AS node", "edge_block AS block")
+    placed = edges.join(nodes.select(F.col("node").alias("a"), *locality), "a")
+    placed, count = materialise_measured(placed, F.count("*"))
+    in_blocks = placed.repartitionByRange(1 + count // edges_per_task, *locality, "a", "b")
+    edges = materialise(in_blocks.selectExpr("a", "b", "cost AS edge_cost", "spark_partition_id() AS edge_block"))
+    presence = materialise(edges.selectExpr("explode(array(a, b)) AS node", "edge_block AS block").distinct())
 
     # found_in is the block that has just improved a label and so need not hear of it, or null for an old label.
-    best = nodes.where("source IS NOT NULL").selectExpr("node", "0 AS hops", "source", "-1 AS found_in")
-    improved = True
-    while improved:
-        seeds = best.join(presence, "node").where("block != found_in").drop("found_in").distinct()
+    best = nodes.where("source IS NOT NULL").selectExpr("node", "0L AS cost", "source", "-1 AS found_in")
+    while True:
+        seeds = best.join(presence, "node").where("block != found_in").drop("found_in")
+        if seeds.isEmpty():
+            return best.drop("found_in")
         # The broadcast has at most one number per block.
         active = edges.join(F.broadcast(seeds.selectExpr("block AS edge_block").distinct()), "edge_block", "left_semi")
         offers = (
             seeds.groupBy("block")
             .cogroup(active.groupBy("edge_block"))
-            .applyInArrow(_block_search(), "node long, hops int, source long, block int")
+            .applyInArrow(_block_search(), "node long, cost long, source long, block int")
         )
         merged = (
             best.withColumn("found_in", F.lit(None))
             .union(offers)
             .groupBy("node")
-            .agg(F.min(F.struct("hops", "source", "found_in")).alias("label"))
+            .agg(F.min(F.struct("cost", "source", "found_in")).alias("label"))
         )
-        best, improved = materialise_measured(merged.select("node", "label.*"), F.count("found_in"))
-    return best.drop("found_in")
+        best = materialise(merged.select("node", "label.*"))
 
 
 def follow_to_end(links: DataFrame) -> DataFrame:
@@ -157,20 +146,28 @@ def _local_roots(step: int, edges_per_task: int) -> Callable[[Iterator[pa.Record
 
 def _block_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(seeds: pa.Table, edges: pa.Table) -> pa.Table:
-        block = seeds["block"][0].as_py()
-        neighbours = defaultdict(list)
-        for a, b in zip(edges["a"].to_numpy().tolist(), edges["b"].to_numpy().tolist()):
-            neighbours[a].append(b)
-            neighbours[b].append(a)
-        queue = sorted(zip(*(seeds[name].to_pylist() for name in ("hops", "source", "node"))))
-        found = {}
-        while queue:
-            hops, source, node = heapq.heappop(queue)
-            if node not in found:
-                found[node] = {"node": node, "hops": hops, "source": source, "block": block}
-                for other in neighbours[node]:
-                    if other not in found:
-                        heapq.heappush(queue, (hops + 1, source, other))
-        return pa.Table.from_pylist(list(found.values()), seeds.schema)
+        nodes, tails = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+        by_tail = np.argsort(tails)
+        heads, degrees = np.roll(tails, len(edges))[by_tail], np.bincount(tails)
+        ends = np.cumsum(degrees)
+
+        # A label is one number, which orders by cost and then by source.
+        sources, ranks = np.unique(seeds["source"].to_numpy(), return_inverse=True)
+        steps = np.tile(edges["edge_cost"].to_numpy().astype(np.int64), 2)[by_tail] * len(sources)
+        unreached = np.iinfo(np.int64).max
+        labels = np.full(len(nodes), unreached)
+        frontier = np.searchsorted(nodes, seeds["node"].to_numpy())
+        labels[frontier] = seeds["cost"].to_numpy() * len(sources) + ranks
+        while len(frontier):
+            counts = degrees[frontier]
+            leaving = np.repeat(ends[frontier] - np.cumsum(counts), counts) + np.arange(counts.sum())
+            offers, targets = np.repeat(labels[frontier], counts) + steps[leaving], heads[leaving]
+            frontier = np.unique(targets[offers < labels[targets]])
+            np.minimum.at(labels, targets, offers)
+
+        reached = labels < unreached
+        cost, rank = np.divmod(labels[reached], len(sources))
+        block = pa.repeat(seeds["block"][0], len(cost))
+        return pa.table({"node": nodes[reached], "cost": cost, "source": sources[rank], "block": block})
 
     return search

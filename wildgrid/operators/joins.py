@@ -17,6 +17,7 @@ from wildgrid.operators.tiling import GRIDS, matched, tiled
 from wildgrid.operators.views import responsible_pairs, views_for_points, views_for_shapes, with_matrix
 
 _PAIR_SHAPES = ("left_geom", "right_geom", "left_partial", "right_partial")
+_BROADCAST_POINTS = 500_000
 
 OVERLAYS = {
     "intersection": geo.intersection,
@@ -117,9 +118,18 @@ def overlay_join(
 
 def point_join(polygons: DataFrame, points: DataFrame, size: float = 1.0, on: Sequence[str] = ()) -> DataFrame:
     """Each polygon with the ``lon`` and ``lat`` positions that it holds; ``on_boundary`` marks those on a ring."""
-    zones = views_for_points(polygons, size)
+    return points_in_tiles(tiled_for_points(polygons, size), points, size, on)
+
+
+def tiled_for_points(polygons: DataFrame, size: float = 1.0) -> DataFrame:
+    """The polygons' side of ``point_join``, which can be stored where many batches of points meet the same layer."""
+    return tiled(views_for_points(polygons, size), "left", size)
+
+
+def points_in_tiles(tiles: DataFrame, points: DataFrame, size: float = 1.0, on: Sequence[str] = ()) -> DataFrame:
+    """``point_join`` for polygons that ``tiled_for_points`` has prepared with the same size."""
     return (
-        envelope_join(zones, points.withColumn("box", boxes.of_point("lon", "lat")), size, on)
+        matched(tiles, tiled(points.withColumn("box", boxes.of_point("lon", "lat")), "right", size), size, on)
         .where(~F.col("partial") | boxes.starts_in("right_box", "left_box"))
         .transform(with_costly, "_location", geo.locate("left_geom", "lon", "lat"))
         .where(F.col("_location") != geo.EXTERIOR)
@@ -128,6 +138,12 @@ def point_join(polygons: DataFrame, points: DataFrame, size: float = 1.0, on: Se
     )
 
 
+def tiles_near(tiles: DataFrame, points: DataFrame, size: float = 1.0) -> DataFrame:
+    """The prepared tiles that some points fall in. If the points are counted and few, the others are never shuffled."""
+    wanted = tiled(points.select(boxes.of_point("lon", "lat").alias("box")), "right", size).select("_tile").distinct()
+    return tiles.join(F.broadcast(wanted), "_tile", "left_semi") if points.count() <= _BROADCAST_POINTS else tiles
+
+
 def relate_join(left: DataFrame, right: DataFrame, on: Sequence[str], pattern: str) -> DataFrame:
     """The pairs with equal keys that match a relation or DE-9IM pattern, which may also ask for disjoint ones.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wildgrid.functions import boxes
 from wildgrid.functions import geometry as geo
 from wildgrid.operators.grid import grid_pieces
+from wildgrid.operators.joins import envelope_join
 from wildgrid.operators.overlay import single_polygons
 from wildgrid.operators.rows import project_alias, with_costly
 from wildgrid.sources.scratch import materialise, side_by_side
@@ -16,14 +17,16 @@ from wildgrid.sources.scratch import materialise, side_by_side
 _TILE_SIZES = (512, 32, 4, 1, 1 / 4, 1 / 16, 1 / 64)
 _LAST = len(_TILE_SIZES) - 1
 _ROUNDING = 1e-9
+_NEXT_DOOR = 1 / 32
 
 
 def nearest_join(places: DataFrame, polygons: DataFrame, on: Sequence[str] = (), tie: float = 0.0) -> DataFrame:
     """For each distinct ``lon``, ``lat`` and key, the polygons with that key within ``tie`` of the least ``distance``.
 
-    Both sides are summarised in a pyramid of tiles, and pairs of tiles are refined level by level. A tile of polygons
-    is dropped for a tile of places as soon as its box is farther from all those places than some known vertex is. So
-    a place meets a few tiles per level and a few polygons, whether the nearest is next door or an ocean away.
+    One join settles the places that have a polygon next door. For the rest, both sides are summarised in a pyramid of
+    tiles, and pairs of tiles are refined level by level. A tile of polygons is dropped for a tile of places as soon as
+    its box is farther from all those places than some known vertex is. So a place meets a few tiles per level and a
+    few polygons, even if the nearest is an ocean away.
 
     A polygon may come more than once for a place. All coordinates must be on the globe.
     """
@@ -33,22 +36,31 @@ def nearest_join(places: DataFrame, polygons: DataFrame, on: Sequence[str] = (),
         lambda: materialise(places.select(*place).distinct()),
         lambda: materialise(_numbered_pieces(polygons)),
     )
-    spot_boxes = spots.toDF(*on, "x", "y").withColumn("box", boxes.of_point("x", "y"))
-    spot_tiles, piece_tiles = side_by_side(
+    surroundings = pieces.drop("node", "x", "y").withColumn("box", boxes.widened("box", _NEXT_DOOR + tie + _ROUNDING))
+    next_door = envelope_join(surroundings, spots.withColumn("box", boxes.of_point("lon", "lat")), on=on)
+    next_door = next_door.withColumnRenamed("left_geom", "geom").drop("left_box", "right_box")
+    settled, piece_tiles = side_by_side(
         places.sparkSession,
-        lambda: materialise(_pyramid(spot_boxes, on, _LAST)),
+        lambda: materialise(_closest(next_door, place, tie).where(F.col("distance") <= _NEXT_DOOR)),
         lambda: materialise(_pyramid(pieces, on, _LAST - 1)),
     )
+
+    remote = spots.join(settled, place, "left_anti").select(*place)
+    spot_tiles = materialise(_pyramid(remote.toDF(*on, "x", "y").withColumn("box", boxes.of_point("x", "y")), on, _LAST))
     leaves = pieces.select(*on, F.lit(_LAST).alias("level"), "node", _tile(_LAST - 1).alias("parent"), "box", "x", "y")
-    pairs = _promising_pairs(spot_tiles, piece_tiles.unionByName(leaves), on, tie)
-    measured = (
-        pairs.join(pieces.drop("box", "x", "y").withColumnRenamed("node", "to_node"), [*on, "to_node"])
-        .join(spots.withColumn("from_node", _tile(_LAST, "lon", "lat")), [*on, "from_node"])
-        .withColumn("_apart", geo.distance_to_point("geom", "lon", "lat"))
-        .drop("geom", "from_node", "to_node")
+    far_away = (
+        _promising_pairs(spot_tiles, piece_tiles.unionByName(leaves), on, tie)
+        .join(pieces.drop("box", "x", "y").withColumnRenamed("node", "to_node"), [*on, "to_node"])
+        .join(remote.withColumn("from_node", _tile(_LAST, "lon", "lat")), [*on, "from_node"])
     )
+    return settled.unionByName(_closest(far_away.drop("from_node", "to_node"), place, tie))
+
+
+def _closest(pairs: DataFrame, place: Sequence[str], tie: float) -> DataFrame:
     return (
-        measured.withColumn("distance", F.min("_apart").over(Window.partitionBy(*place)))
+        pairs.withColumn("_apart", geo.distance_to_point("geom", "lon", "lat"))
+        .drop("geom")
+        .withColumn("distance", F.min("_apart").over(Window.partitionBy(*place)))
         .where(F.col("_apart") <= F.col("distance") + tie)
         .drop("_apart")
     )
@@ -102,4 +114,7 @@ def _promising_pairs(spot_tiles: DataFrame, piece_tiles: DataFrame, on: Sequence
             .where("at_least <= limit")
             .select(*on, "from_node", "to_node")
         )
+        # Adaptive execution plans all that is left again after each stage, which is slow for a deep plan.
+        if level % 2 == 0:
+            pairs = materialise(pairs)
     return pairs

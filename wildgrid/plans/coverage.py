@@ -19,6 +19,7 @@ from wildgrid.operators.overlay import (
     with_covered_parts,
 )
 from wildgrid.operators.rows import with_costly
+from wildgrid.operators.sampling import covered_share
 from wildgrid.plans.inputs import TERRITORY_TILE, Inputs
 from wildgrid.sources.scratch import materialise
 from wildgrid.sources.workspace import Workspace
@@ -27,7 +28,6 @@ from wildgrid.sources.workspace import Workspace
 CATEGORIES = ("IA", "IB", "II", "III", "IV", "V", "VI", "OTHER")
 
 _ENDEMIC_SHARE = 0.99
-_DETAILED_FROM_BYTES = 2048
 
 
 def flatten_protected_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,27 +49,23 @@ def species_protected_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each species' range is protected; a gap species has no protected ground at all."""
     inputs = Inputs(spark, data_dir)
     return (
-        _range_and_protected_km2(inputs.range_cells(), inputs.parcels())
+        with_covered_parts(inputs.range_cells(), inputs.parcels())
+        .groupBy("id_no")
+        .agg(F.sum(_km2_if("NOT covered")).alias("range_km2"), F.sum(_km2_if("covered")).alias("protected_km2"))
         .withColumns({name: zero_below(name, LEAST_KM2) for name in ("range_km2", "protected_km2")})
         .where("range_km2 > 0")
         .selectExpr("*", "least(protected_km2 / range_km2, 1D) AS share", "protected_km2 = 0 AS is_gap")
     )
 
 
-def approx_protected_share(spark: SparkSession, data_dir: str, error: float = 0.01) -> DataFrame:
+def approx_protected_share(spark: SparkSession, data_dir: str, points: int = 4096) -> DataFrame:
     """A quick estimate of each species' protected share, for screening before the exact overlay.
 
-    Overlay time goes into vertices, so detailed range polygons are thinned first. An outline moves by at most
-    ``error`` times the polygon's area over its perimeter, so about that share of its ground can change sides.
+    It counts sample points, of which a species' largest polygon gets about so many. The error is near 1% at 4,096, and
+    halves with four times as many.
     """
     inputs = Inputs(spark, data_dir)
-    thinned = F.when(
-        F.octet_length("geom") > _DETAILED_FROM_BYTES,
-        geo.generalise("geom", error * geo.area("geom") / geo.length("geom")),
-    ).otherwise(F.col("geom"))
-    ranges = dissolve_cells(with_costly(inputs.species_polygons(), "geom", thinned), ["id_no"])
-    share = "round(least(coalesce(try_divide(protected_km2, range_km2), 0D), 1D), 4) AS share"
-    return _range_and_protected_km2(ranges, inputs.parcels()).selectExpr("id_no", share)
+    return covered_share(inputs.species_polygons(), "id_no", inputs.parcels(), points)
 
 
 def species_by_territory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +136,6 @@ def _km2_if(condition: str) -> Column:
     return F.when(F.expr(condition), geo.sphere_km2("geom")).otherwise(0.0)
 
 
-def _range_and_protected_km2(range_cells: DataFrame, parcels: DataFrame) -> DataFrame:
-    return (
-        with_covered_parts(range_cells, parcels)
-        .groupBy("id_no")
-        .agg(F.sum(_km2_if("NOT covered")).alias("range_km2"), F.sum(_km2_if("covered")).alias("protected_km2"))
-    )
-
-
 def _territory_ground(inputs: Inputs, ranked_parcels: DataFrame) -> DataFrame:
     """The ``km2`` that fall to each ``rank`` in each territory, beside the territory's own area."""
     territories = with_costly(inputs.territories(), "territory_km2", geo.sphere_km2("geom"))

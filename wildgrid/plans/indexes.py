@@ -46,21 +46,22 @@ def dissolved_index(inputs: Inputs) -> DataFrame:
 
 def area_index(inputs: Inputs, workspace: Workspace) -> DataFrame:
     """The stored index of protected areas, built first only if it is absent or its input has changed."""
-    source = inputs.fingerprint("protected_areas")
-    return stored_index(workspace, AREA_INDEX, lambda: grid_index(inputs.parcels(), CELL_SIZE), CELL_SIZE, source)
+    source = inputs.index_source("protected_areas")
+    return stored_index(workspace, AREA_INDEX, lambda: grid_index(inputs.parcels(), CELL_SIZE), CELL_SIZE, *source)
 
 
 def protected_area_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the cell index of protected parcels that all overlap runs read."""
     inputs, workspace = Inputs(spark, data_dir), Workspace.for_input(spark, data_dir)
     index = grid_index(inputs.parcels(), CELL_SIZE)
-    return store_index(workspace, AREA_INDEX, index, CELL_SIZE, inputs.fingerprint("protected_areas"))
+    return store_index(workspace, AREA_INDEX, index, CELL_SIZE, *inputs.index_source("protected_areas"))
 
 
 def dissolved_range_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the cell index of united ranges. Polygons that fill a cell only together make it fully covered."""
     inputs, workspace = Inputs(spark, data_dir), Workspace.for_input(spark, data_dir)
-    return store_index(workspace, RANGE_INDEX, dissolved_index(inputs), CELL_SIZE, inputs.fingerprint("species_ranges"))
+    index = dissolved_index(inputs)
+    return store_index(workspace, RANGE_INDEX, index, CELL_SIZE, *inputs.index_source("species_ranges"))
 
 
 def dissolve_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

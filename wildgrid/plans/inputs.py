@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wildgrid.operators.grid import dissolve_cells
 from wildgrid.operators.rows import line_layer, placed_once, polygon_layer, status_filter
-from wildgrid.sources.tables import read_table, table_fingerprint
+from wildgrid.sources.indexes import block_degrees
+from wildgrid.sources.tables import read_table, table_bytes, table_fingerprint
 
 THREATENED = ("VU", "EN", "CR")
 NOT_THREATENED = ("LC", "NT")
@@ -15,7 +16,10 @@ NOT_THREATENED = ("LC", "NT")
 # The side in degrees of the coarsest join tiles where one side is the territories, few of which are larger.
 TERRITORY_TILE = 64.0
 
-_BROADCAST_SHAPE_BYTES = 8 << 20
+_BROADCAST_BYTES = 64 << 20
+
+# Joins broadcast a shape's tiled copies, not the shape. Its views and tiles are allowed for with this factor.
+_TILED_COPIES = 32
 
 
 @dataclass(frozen=True)
@@ -30,6 +34,10 @@ class Inputs:
         """Changes when the table's files do, which tells whether something stored from it is out of date."""
         return table_fingerprint(self.spark, self.data_dir, name)
 
+    def index_source(self, name: str) -> tuple[str, int | None]:
+        """How an index of the table is stored: with the table's fingerprint, and in blocks that suit its size."""
+        return self.fingerprint(name), block_degrees(self.spark, table_bytes(self.spark, self.data_dir, name))
+
     def all_range_polygons(self) -> DataFrame:
         """Every usable range polygon, whatever its status codes."""
         return polygon_layer(self.table("species_ranges"), "shape")
@@ -62,7 +70,8 @@ class Inputs:
         """Marked for broadcast if their shapes are measured to be small, which spares the other side its shuffle."""
         rows = self.table("territories").select("territory_id", "geom")
         shape_bytes = rows.agg(F.sum(F.octet_length("geom"))).first()[0] or 0
-        return F.broadcast(polygon_layer(rows)) if shape_bytes <= _BROADCAST_SHAPE_BYTES else polygon_layer(rows)
+        layer = polygon_layer(rows)
+        return F.broadcast(layer) if shape_bytes * _TILED_COPIES <= _BROADCAST_BYTES else layer
 
     def lines(self, kind: str) -> DataFrame:
         return line_layer(self.table("line_features").where(F.col("kind") == kind).select("line_id", "geom"))

@@ -18,7 +18,7 @@ from wildgrid.plans.inputs import Inputs
 from wildgrid.sources.exchange import FORMATS, export_layer, import_layer
 from wildgrid.sources.scratch import materialise, side_by_side
 from wildgrid.sources.tables import read_table
-from wildgrid.sources.workspace import Workspace
+from wildgrid.sources.workspace import Workspace, publish
 
 _UPLOAD = ("upload_id", "batch_id", "srid")
 _PAYLOAD = ("payload_bytes", "payload_text")
@@ -131,14 +131,18 @@ def reproject_parcels(spark: SparkSession, data_dir: str, target: crs.Crs = "ESR
     return Workspace.for_input(spark, data_dir).replace("projected_parcels", layer, properties={"srid": srid})
 
 
-def export_layer_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the cleaned protected areas in all four encodings, and describe what reading each folder back gives."""
-    workspace = Workspace.for_input(spark, data_dir)
+def export_layer_formats(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export the cleaned protected areas in all four encodings, and describe what reading each folder back gives.
+
+    Each replaces ``parcels_as_<encoding>`` in ``folder``, which by default is ``exports`` in the tables' workspace.
+    """
+    folder = folder or f"{Workspace.for_input(spark, data_dir).root}/exports"
     layer = materialise(Inputs(spark, data_dir).parcels("name"))
 
     def round_trip(encoding: str) -> DataFrame:
-        folder = workspace.replace_files(f"parcels_as_{encoding}", lambda path: export_layer(layer, path, encoding))
-        return import_layer(spark, folder, encoding, layer.drop("geom").schema).withColumn("format", F.lit(encoding))
+        export = f"{folder}/parcels_as_{encoding}"
+        publish(spark, export, lambda draft: export_layer(layer, draft, encoding))
+        return import_layer(spark, export, encoding, layer.drop("geom").schema).withColumn("format", F.lit(encoding))
 
     read_back = side_by_side(spark, *(functools.partial(round_trip, encoding) for encoding in FORMATS))
     return measure_layer(described(functools.reduce(DataFrame.unionByName, read_back))).select(

@@ -9,7 +9,8 @@ from wildgrid.functions.measures import total_km2
 from wildgrid.operators.graph import connected_components
 from wildgrid.operators.grid import CELL, grid_pieces, in_cells_of, quadkey_tiles
 from wildgrid.operators.joins import envelope_join, intersecting_pairs
-from wildgrid.operators.overlay import FINE_CELL, erase, single_polygons, with_covered_parts
+from wildgrid.operators.overlay import FINE_CELL, erase, flatten, single_polygons, with_covered_parts
+from wildgrid.operators.patches import tile_patches
 from wildgrid.operators.rows import with_box, with_costly
 from wildgrid.plans.inputs import Inputs
 from wildgrid.sources.scratch import materialise
@@ -60,6 +61,29 @@ def area_of_habitat(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forest_patches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join forest tiles that share a side into patches, and measure each one's size, edge and protected part.
+
+    A patch is named by its least quadkey. Tiles that lie inside others count among its tiles, but add no ground.
+    """
+    inputs = Inputs(spark, data_dir)
+    forest = inputs.table("cover_tiles").where(f"tree_cover_pct BETWEEN {FOREST_COVER_PCT} AND 100")
+    tiles = materialise(tile_patches(forest))
+    protected = _on_tiles(flatten(inputs.parcels()), tiles.select("quadkey", "patch")).select("patch", "km2")
+    return (
+        tiles.unionByName(protected, allowMissingColumns=True)
+        .groupBy("patch")
+        .agg(
+            F.min("quadkey").alias("patch_key"),
+            F.sum("tiles").alias("tiles"),
+            F.sum("outline_deg").alias("outline_deg"),
+            total_km2(geo.sphere_km2("geom")).alias("patch_km2"),
+            total_km2("km2").alias("protected_km2"),
+        )
+        .drop("patch")
+    )
+
+
 def site_road_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kilometres of road in each site, per square kilometre.
 

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from wildgrid.functions import geometry as geo
 from wildgrid.operators.clusters import density_clusters
 from wildgrid.operators.copies import distinct_shapes
-from wildgrid.operators.graph import connected_components, follow_to_end, hops_from_sources
-from wildgrid.operators.joins import distance_join
+from wildgrid.operators.crowds import HOP, hop_edges, near_components
+from wildgrid.operators.graph import cheapest_sources, follow_to_end
 from wildgrid.operators.rows import with_box, with_costly
 from wildgrid.plans.inputs import Inputs
 from wildgrid.sources.scratch import materialise
@@ -18,12 +18,8 @@ STRICT_CATEGORIES = ("IA", "IB")
 def protected_networks(spark: SparkSession, data_dir: str, max_gap: float = 1 / 512) -> DataFrame:
     """Group parcels into networks that are linked by touching, overlapping or gaps of at most so many degrees."""
     shapes, parcels = distinct_shapes(Inputs(spark, data_dir).parcels(), "parcel_id")
-    components = connected_components(_links(shapes, max_gap)).withColumnRenamed("node", "shape_id")
-    members = materialise(
-        parcels.join(components, "shape_id", "left").selectExpr(
-            "parcel_id", "wdpa_id", "coalesce(component, shape_id) AS network_id"
-        )
-    )
+    components = near_components(shapes.toDF("node", "geom"), max_gap).toDF("shape_id", "network_id")
+    members = materialise(parcels.join(components, "shape_id"))
     sizes = members.groupBy("network_id").agg(F.count("*").alias("parcels"), F.count_distinct("wdpa_id").alias("sites"))
     return members.join(sizes, "network_id").select("parcel_id", "network_id", "parcels", "sites")
 
@@ -38,9 +34,9 @@ def stepping_stones(spark: SparkSession, data_dir: str, max_hop: float = 1 / 64)
     nodes = parcels.groupBy(F.col("shape_id").alias("node"), "west", "south").agg(
         F.expr("min(parcel_id) FILTER (WHERE strict) AS source")
     )
-    reached = hops_from_sources(nodes, _links(shapes, max_hop), locality=["west", "south"])
+    reached = cheapest_sources(nodes, hop_edges(shapes.toDF("node", "geom"), max_hop), locality=["west", "south"])
     return parcels.join(reached.withColumnRenamed("node", "shape_id"), "shape_id", "left").selectExpr(
-        "parcel_id", "hops", "IF(strict, parcel_id, source) AS reserve_id"
+        "parcel_id", f"int(cost DIV {HOP}) AS hops", "IF(strict, parcel_id, source) AS reserve_id"
     )
 
 
@@ -74,7 +70,3 @@ def river_basins(spark: SparkSession, data_dir: str) -> DataFrame:
     return reaches.join(paths.join(basins, "end"), "node", "left").selectExpr(
         "node AS line_id", "end AS outlet_id", "int(hops) AS hops", "total AS downstream_deg", "basin_reaches"
     )
-
-
-def _links(shapes: DataFrame, max_distance: float) -> DataFrame:
-    return distance_join(shapes.toDF("a", "geom"), shapes.toDF("b", "geom"), max_distance, where="a < b")

@@ -13,9 +13,10 @@ from wildgrid.functions.relations import DISJOINT, INTERIORS_MEET, first_that_ho
 from wildgrid.operators import joins
 from wildgrid.operators.copies import distinct_shapes
 from wildgrid.operators.edits import deciding_edits
+from wildgrid.operators.overlay import without
 from wildgrid.operators.rows import BREEDING, NON_BREEDING, described, facts, line_layer, polygon_layer, with_costly
 from wildgrid.plans.inputs import TERRITORY_TILE, Inputs
-from wildgrid.sources.scratch import side_by_side
+from wildgrid.sources.scratch import materialise, side_by_side
 from wildgrid.sources.workspace import Workspace
 
 _POLYGON_RELATIONS = ("equals", "within", "contains", "touches", "disjoint")
@@ -131,17 +132,26 @@ def boundary_edit_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each parcel's latest outline relates to the one in the snapshot, and the ground it gained and lost.
 
     An outline that moved clear of the old one is more often a data-entry error than a decision, so these are worth
-    a look before a feed is merged.
+    a look before a feed is merged. So are those whose ``status`` is not ``compared``, because the new outline, the old
+    one or both are unusable. They have no relation, and an unusable outline counts as no ground.
     """
     inputs = Inputs(spark, data_dir)
     latest = deciding_edits(inputs.table("area_changes")).where("change_kind = 'upsert'")
-    edited = polygon_layer(latest.select("parcel_id", "change_id", "geom"))
-    return joins.relate_join(edited, inputs.parcels(), ["parcel_id"], "*********").select(
+    snapshot = inputs.table("protected_areas").selectExpr("parcel_id", "geom AS old")
+    grounds = geo.ground("geom").alias("new"), geo.ground("old").alias("old")
+    edits = materialise(latest.join(snapshot, "parcel_id").select("parcel_id", "change_id", *grounds))
+    sides = (edits.selectExpr("parcel_id", f"{side} AS geom").dropna() for side in ("new", "old"))
+    relation = first_that_holds("matrix", *_POLYGON_RELATIONS, otherwise="overlaps").alias("relation")
+    related = joins.relate_join(*sides, ["parcel_id"], "*********").select("parcel_id", relation)
+    status = """CASE WHEN new IS NULL AND old IS NULL THEN 'both_unusable' WHEN new IS NULL THEN 'new_unusable'
+                     WHEN old IS NULL THEN 'old_unusable' ELSE 'compared' END AS status"""
+    return edits.join(related, "parcel_id", "left").select(
         "parcel_id",
         "change_id",
-        first_that_holds("matrix", *_POLYGON_RELATIONS, otherwise="overlaps").alias("relation"),
-        geo.sphere_km2(geo.difference("left_geom", "right_geom")).alias("gained_km2"),
-        geo.sphere_km2(geo.difference("right_geom", "left_geom")).alias("lost_km2"),
+        F.expr(status),
+        "relation",
+        F.coalesce(geo.sphere_km2(without("new", "old")), F.lit(0.0)).alias("gained_km2"),
+        F.coalesce(geo.sphere_km2(without("old", "new")), F.lit(0.0)).alias("lost_km2"),
     )
 
 

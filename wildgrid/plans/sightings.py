@@ -9,7 +9,8 @@ from wildgrid.functions.measures import LEAST_DEG, LEAST_KM2, is_finite, utc_dat
 from wildgrid.operators.aggregates import group_convex_hull
 from wildgrid.operators.as_of import point_join_as_of
 from wildgrid.operators.edits import parcel_versions
-from wildgrid.operators.grid import CELL, bin_aggregate
+from wildgrid.operators.grid import CELL, bin_aggregate, dissolve_cells
+from wildgrid.operators.hotspots import neighbourhood_scores
 from wildgrid.operators.joins import envelope_join, point_join
 from wildgrid.operators.layers import point_layer
 from wildgrid.operators.nearest import nearest_join
@@ -104,7 +105,7 @@ def occurrences_near_roads(spark: SparkSession, data_dir: str, max_distance: flo
 def nearest_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest protected parcel to every sighting, however far away; of equally close ones, the least id."""
     inputs = Inputs(spark, data_dir)
-    sightings = inputs.sightings()
+    sightings = materialise(inputs.sightings().drop("id_no"))
     first_parcel = F.min("parcel_id").alias("parcel_id"), F.min_by("wdpa_id", "parcel_id").alias("wdpa_id")
     outlines = inputs.parcels().groupBy("geom").agg(*first_parcel)
     nearest = (
@@ -118,20 +119,24 @@ def nearest_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
 def occurrences_outside_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sightings that lie outside their own species' mapped range, with the distance to it.
 
-    Ranges are united first, so a sighting meets one shape however many polygons overlap there. That rounds the points
-    where edges are cut, so a distance within the rounding still means that the sighting is on the boundary.
+    Whether a place is outside is decided on the polygons as they were mapped, since cutting or uniting them rounds
+    their edges. Distances are measured to the united range, which is one shape however many polygons overlap.
     """
     inputs = Inputs(spark, data_dir)
     place = ["id_no", "lon", "lat"]
-    ranges, sightings = side_by_side(
+    polygons, sightings = side_by_side(
         spark,
-        lambda: materialise(single_polygons(inputs.range_cells()).drop("box")),
+        lambda: materialise(inputs.species_polygons().select("id_no", "geom").distinct()),
         lambda: materialise(inputs.sightings().where("id_no IS NOT NULL")),
     )
-    outside = materialise(sightings.join(point_join(ranges, sightings, on=["id_no"]), "occurrence_id", "left_anti"))
+    inside = point_join(polygons, sightings.select(*place).distinct(), on=["id_no"]).select(*place).distinct()
+    outside, ranges = side_by_side(
+        spark,
+        lambda: materialise(sightings.join(inside, place, "left_anti")),
+        lambda: materialise(single_polygons(dissolve_cells(polygons, ["id_no"])).drop("box")),
+    )
     distances = nearest_join(outside, ranges, on=["id_no"]).groupBy(*place).agg(F.min("distance").alias("distance_deg"))
-    beyond = distances.where(F.col("distance_deg") > _ROUNDING_DEG)
-    return outside.join(beyond, place).select("occurrence_id", "id_no", "distance_deg")
+    return outside.join(distances, place).select("occurrence_id", "id_no", "distance_deg")
 
 
 def tag_encounters(spark: SparkSession, data_dir: str, max_metres: float = 500, max_seconds: int = 900) -> DataFrame:
@@ -153,6 +158,19 @@ def occurrence_bins(spark: SparkSession, data_dir: str, size: float = 0.125) ->
     return bin_aggregate(Inputs(spark, data_dir).sightings("individuals"), size, *sighting_counts())
 
 
+def sighting_hotspots(spark: SparkSession, data_dir: str, size: float = 0.125, hot_above: float = 1.96) -> DataFrame:
+    """Score every sighted bin in every month by the sightings around it, and mark significant concentrations."""
+    month = F.trunc(utc_date("observed_at"), "month").alias("month")
+    counts = (
+        Inputs(spark, data_dir)
+        .sightings("observed_at")
+        .where("observed_at IS NOT NULL")
+        .groupBy(F.expr(f"int(floor(lon / {size}D)) AS bin_x"), F.expr(f"int(floor(lat / {size}D)) AS bin_y"), month)
+        .agg(F.count("*").alias("records"))
+    )
+    return neighbourhood_scores(counts).withColumn("is_hot", F.coalesce(F.col("z_score") > hot_above, F.lit(False)))
+
+
 def sighting_counts() -> list[Column]:
     """Aggregates: a group's ``records``, its distinct known ``species``, and the ``individuals`` counted."""
     return [

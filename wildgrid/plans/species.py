@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wildgrid.functions import geometry as geo
 from wildgrid.functions.measures import LEAST_DEG2, LEAST_KM2, on_globe, total_km2
 from wildgrid.operators.complementarity import complementary_cells
-from wildgrid.operators.grid import CELL, cell_area, grid_cover, grid_pieces
+from wildgrid.operators.grid import CELL, cell_square, dissolve_cells, grid_cover, grid_pieces
 from wildgrid.operators.joins import intersecting_pairs, point_join
 from wildgrid.operators.overlay import shared_pieces, without
 from wildgrid.operators.rows import with_costly
@@ -83,17 +83,14 @@ def cell_richness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_cell_footprints(spark: SparkSession, data_dir: str, size: float = 0.25) -> DataFrame:
-    """Each species' range as a gridded atlas counts it: the cells that it reaches, and those that a polygon fills.
+    """Each species' range as a gridded atlas counts it: the cells that it reaches, and those that it fills.
 
-    The areas of the two sets bracket the range's size without any union of shapes.
+    Polygons may fill a cell together. The true areas of the two sets of cells bracket the size of the range.
     """
-    cells = (
-        grid_cover(Inputs(spark, data_dir).species_polygons().select("id_no", "geom"), size)
-        .groupBy("id_no", *CELL)
-        .agg(F.bool_or("fully_covered").alias("filled"))
-    )
+    united = dissolve_cells(Inputs(spark, data_dir).species_polygons(), ["id_no"], size).drop(*CELL)
+    cells = grid_cover(united, size).groupBy("id_no", *CELL).agg(F.bool_or("fully_covered").alias("filled"))
     return (
-        with_costly(cells, "km2", cell_area(size) / 1e6)
+        with_costly(cells, "km2", geo.sphere_km2(cell_square(size)))
         .groupBy("id_no")
         .agg(
             F.count("*").alias("cells"),

@@ -11,45 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.operators.edits import deciding_edits, is_effective
-from wildgrid.operators.grid import grid_index, in_cells_of
-from wildgrid.operators.overlap import overlap_totals
+from wildgrid.operators.grid import grid_index
+from wildgrid.operators.overlap import SPECIES_AND_SITE, cell_pairs, overlap_sum, without_slivers
 from wildgrid.operators.rows import polygon_layer
 from wildgrid.plans.indexes import CELL_SIZE, RANGE_INDEX, dissolved_index
 from wildgrid.plans.inputs import Inputs
 from wildgrid.sources.feed import replay
-from wildgrid.sources.indexes import store_index
-from wildgrid.sources.partitioned import PartitionedTable, buckets_for, hash_buckets
+from wildgrid.sources.indexes import index_in_cells_of, store_index
+from wildgrid.sources.keyed import KeyedTable
 from wildgrid.sources.scratch import materialise, side_by_side
-from wildgrid.sources.tables import read_table, table_bytes
+from wildgrid.sources.tables import read_table
 from wildgrid.sources.workspace import Workspace
 
 
 @dataclass(frozen=True)
-class _BucketedTables:
-    workspace: Workspace
-    buckets: int
-
-    def _table(self, name: str, key: str) -> PartitionedTable:
-        return PartitionedTable(self.workspace, name, hash_buckets(self.buckets, key))
-
-
-class ParcelRegister(_BucketedTables):
+class ParcelRegister:
     """The protected-area table, into which deliveries of edits are merged. Deleted parcels stay as hidden rows."""
 
+    workspace: Workspace
+
     def load(self, snapshot: DataFrame) -> None:
         unedited = ("bigint(NULL) AS change_id", "timestamp(NULL) AS changed_at", "false AS deleted")
         if not self._parcels.exists():
-            self._parcels.create(snapshot.selectExpr("*", *unedited, "true AS in_snapshot"))
+            self._parcels.put(snapshot.selectExpr("*", *unedited, "true AS in_snapshot"))
 
     def merge(self, delivery: DataFrame) -> None:
-        """Apply a delivery, rewriting only the buckets that it names, and set aside edits of unknown kinds."""
+        """Apply a delivery, writing only the parcels that it names, and set aside edits of unknown kinds."""
 
         def apply_edits() -> None:
-            buckets = self._parcels.partitions_of(delivery.where(is_effective()))
-            self._parcels.overwrite(buckets, _merged(self._parcels.read(buckets), deciding_edits(delivery)))
+            edits = materialise(deciding_edits(delivery))
+            self._parcels.put(_merged(self._parcels.rows_for(edits.select("parcel_id")), edits))
 
         def set_aside() -> None:
-            self._quarantine.absorb(delivery.where(~is_effective()), lambda rows: rows.dropDuplicates(["change_id"]))
+            self._quarantine.put(delivery.where(~is_effective()).dropDuplicates(["change_id"]))
 
         side_by_side(self.workspace.spark, apply_edits, set_aside)
 
@@ -62,73 +56,81 @@ class ParcelRegister(_BucketedTables):
         return self._quarantine.read()
 
     @property
-    def _parcels(self) -> PartitionedTable:
-        return self._table("parcels", "parcel_id")
+    def _parcels(self) -> KeyedTable:
+        return KeyedTable(self.workspace, "parcels", ["parcel_id"])
 
     @property
-    def _quarantine(self) -> PartitionedTable:
-        return self._table("edit_quarantine", "change_id")
+    def _quarantine(self) -> KeyedTable:
+        return KeyedTable(self.workspace, "edit_quarantine", ["change_id"])
 
 
-class LiveAreaIndex(_BucketedTables):
+@dataclass(frozen=True)
+class LiveAreaIndex:
     """The cell index of protected areas, in which only edited parcels are cut again."""
 
+    workspace: Workspace
+
     def load(self, parcels: DataFrame) -> None:
         if not self._index.exists():
-            self._index.create(grid_index(parcels, CELL_SIZE))
+            self._index.put(grid_index(parcels, CELL_SIZE))
 
     def read(self) -> DataFrame:
         return self._index.read()
 
+    def pieces_of(self, parcels: DataFrame) -> DataFrame:
+        return self._index.rows_for(parcels.select("parcel_id"))
+
     def news_in(self, delivery: DataFrame) -> DataFrame:
         """The deciding edits of a delivery that are later than all that were applied to their parcels."""
-        edits = deciding_edits(delivery)
-        if self._decisions.exists():
-            applied = self._decisions.read().select("parcel_id", F.struct("changed_at", "change_id").alias("applied"))
-            later = "applied IS NULL OR struct(changed_at, change_id) > applied"
-            edits = edits.join(applied, "parcel_id", "left").where(later).drop("applied")
-        return materialise(edits, self.workspace.spark)
+        edits = materialise(deciding_edits(delivery), self.workspace.spark)
+        if not self._decisions.exists():
+            return edits
+        applied = self._decisions.rows_for(edits.select("parcel_id"))
+        applied = applied.select("parcel_id", F.struct("changed_at", "change_id").alias("applied"))
+        later = "applied IS NULL OR struct(changed_at, change_id) > applied"
+        return materialise(edits.join(applied, "parcel_id", "left").where(later).drop("applied"))
 
     def apply(self, news: DataFrame) -> None:
         """Edits are recorded only once the index holds them, so after a stop in between they are applied again."""
-        parcel_ids = news.select("parcel_id")
-        buckets = self._index.partitions_of(parcel_ids)
-        self._index.replace_keys(parcel_ids, _index_after(news), buckets)
-        self._decisions.replace_keys(parcel_ids, news.select("parcel_id", "changed_at", "change_id"), buckets)
+        self._index.put(_index_after(news), also_replacing=news)
+        self._decisions.put(news.select("parcel_id", "changed_at", "change_id"))
 
     @property
-    def _index(self) -> PartitionedTable:
-        return self._table("live_area_index", "parcel_id")
+    def _index(self) -> KeyedTable:
+        return KeyedTable(self.workspace, "live_area_index", ["parcel_id"])
 
     @property
-    def _decisions(self) -> PartitionedTable:
-        return self._table("applied_edits", "parcel_id")
+    def _decisions(self) -> KeyedTable:
+        return KeyedTable(self.workspace, "applied_edits", ["parcel_id"])
 
 
-class LiveOverlap(_BucketedTables):
-    """The dissolved overlap result, in which only the sites that edited parcels left or joined are worked out again."""
+@dataclass(frozen=True)
+class LiveOverlap:
+    """The dissolved overlap result. Each parcel's share is kept beside it, so only edited parcels are overlaid again."""
+
+    workspace: Workspace
 
     def load(self, inputs: Inputs) -> None:
         if self._totals.exists():
             return
-        source = inputs.fingerprint("species_ranges")
+        source = inputs.index_source("species_ranges")
         ranges, _ = side_by_side(
             inputs.spark,
-            lambda: store_index(self.workspace, RANGE_INDEX, dissolved_index(inputs), CELL_SIZE, source),
+            lambda: store_index(self.workspace, RANGE_INDEX, dissolved_index(inputs), CELL_SIZE, *source),
             lambda: self._areas.load(inputs.parcels()),
         )
-        self._totals.create(overlap_totals(ranges, self._areas.read(), CELL_SIZE))
+        self._shares.put(_parcel_shares(ranges, self._areas.read()))
+        self._totals.put(_site_totals(self._shares.read()))
 
     def refresh(self, delivery: DataFrame) -> None:
         """The index is updated last, because until then it tells which sites the edited parcels came from."""
         news = self._areas.news_in(delivery)
-        index = self._areas.read()
-        left = index.join(news, "parcel_id", "left_semi").select("wdpa_id")
-        sites = materialise(left.union(news.where("change_kind = 'upsert'").select("wdpa_id")).distinct())
-        unedited = index.join(sites, "wdpa_id", "left_semi").join(news, "parcel_id", "left_anti")
-        pieces = materialise(_index_after(news).unionByName(unedited))
-        ranges = in_cells_of(self.workspace.read(RANGE_INDEX), pieces, CELL_SIZE)
-        self._totals.replace_keys(sites, overlap_totals(ranges, pieces, CELL_SIZE))
+        pieces = materialise(_index_after(news))
+        places = materialise(self._areas.pieces_of(news).unionByName(pieces).select("wdpa_id", "parcel_id").distinct())
+        ranges = index_in_cells_of(self.workspace, RANGE_INDEX, pieces)
+        self._shares.put(_parcel_shares(ranges, pieces), also_replacing=places)
+        sites = places.select("wdpa_id")
+        self._totals.put(_site_totals(self._shares.rows_for(sites)), also_replacing=sites.distinct())
         self._areas.apply(news)
 
     def read(self) -> DataFrame:
@@ -136,20 +138,23 @@ class LiveOverlap(_BucketedTables):
 
     @property
     def _areas(self) -> LiveAreaIndex:
-        return LiveAreaIndex(self.workspace, self.buckets)
+        return LiveAreaIndex(self.workspace)
+
+    @property
+    def _shares(self) -> KeyedTable:
+        return KeyedTable(self.workspace, "parcel_overlap", ["wdpa_id", "parcel_id"])
 
     @property
-    def _totals(self) -> PartitionedTable:
-        return self._table("live_overlap", "wdpa_id")
+    def _totals(self) -> KeyedTable:
+        return KeyedTable(self.workspace, "live_overlap", ["wdpa_id"])
 
 
 def merge_area_changes(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """The protected-area table after merging the feed of edits into the snapshot, delivery by delivery."""
-    workspace = Workspace.for_input(spark, data_dir).for_run("merged_areas", run)
-    register = ParcelRegister(workspace, buckets_for(table_bytes(spark, data_dir, "protected_areas")))
+    register = ParcelRegister(Workspace.for_input(spark, data_dir).for_run("merged_areas", run))
     feed, _ = side_by_side(
         spark,
-        lambda: replay(workspace, data_dir, "area_changes"),
+        lambda: replay(register.workspace, data_dir, "area_changes"),
         lambda: register.load(read_table(spark, data_dir, "protected_areas")),
     )
     for delivery in feed.deliveries():
@@ -159,13 +164,20 @@ def merge_area_changes(spark: SparkSession, data_dir: str, run: str | None = Non
 
 def refresh_overlap(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Store the overlap result for the snapshot, then bring it up to date with the feed of edits."""
-    workspace = Workspace.for_input(spark, data_dir).for_run("refreshed_overlap", run)
-    overlap = LiveOverlap(workspace, buckets_for(table_bytes(spark, data_dir, "protected_areas")))
+    overlap = LiveOverlap(Workspace.for_input(spark, data_dir).for_run("refreshed_overlap", run))
     overlap.load(Inputs(spark, data_dir))
     overlap.refresh(read_table(spark, data_dir, "area_changes"))
     return overlap.read()
 
 
+def _parcel_shares(ranges: DataFrame, pieces: DataFrame) -> DataFrame:
+    return overlap_sum(cell_pairs(ranges, pieces, CELL_SIZE), [*SPECIES_AND_SITE, "parcel_id"])
+
+
+def _site_totals(shares: DataFrame) -> DataFrame:
+    return without_slivers(shares.groupBy(*SPECIES_AND_SITE).agg(F.sum("total_area").alias("total_area")))
+
+
 def _index_after(edits: DataFrame) -> DataFrame:
     """The index rows of parcels as their deciding edits leave them."""
     upserts = edits.where("change_kind = 'upsert'").select("parcel_id", "wdpa_id", "geom")

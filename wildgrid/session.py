@@ -11,12 +11,14 @@ from wildgrid.functions import adapter
 # settings make adaptive execution keep all cores busy on small shuffles and split hot join keys early.
 GEOMETRY_TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# This size is also that of stored files, so a cluster keeps Spark's larger one.
+SINGLE_MACHINE_TUNING = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
+
 # The planner guesses a join side's size from its files, blind to how far compression and tiling expand it. With these
 # settings a side is broadcast only after it has been computed and measured.
 MEASURED_BROADCASTS = {
@@ -43,7 +45,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def prepare(spark: SparkSession) -> SparkSession:
     """Make any session ready for the library. Settings that the session already has are left alone."""
     adapter.install(spark)
-    defaults = GEOMETRY_TUNING
+    defaults = GEOMETRY_TUNING | (SINGLE_MACHINE_TUNING if is_local(spark) else {})
     if all(spark.conf.get(key, None) is None for key in MEASURED_BROADCASTS):
         defaults = defaults | MEASURED_BROADCASTS
     for key, value in defaults.items():

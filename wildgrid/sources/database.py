@@ -7,8 +7,10 @@ from typing import Self
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wildgrid.session import is_local
+from wildgrid.sources.scratch import materialise
 
 SETTINGS_PREFIX = "spark.wildgrid.jdbc."
 
@@ -46,36 +48,73 @@ class Connection:
 
 
 def jdbc_export(rows: DataFrame, connection: Connection, table: str, connections: int = 8) -> None:
-    """Append distinct rows to a table, all or none of them, creating the table if need be.
+    """Append the rows to a table, equal ones included and all or none of them, creating the table if need be."""
+    append_staged(staged_rows(materialise(rows)), connection, table, connections)
 
-    A task that is retried after losing its executor may insert its rows twice. So tasks fill a staging table, and the
-    database moves its distinct rows to the target in one statement.
+
+def export_files(
+    spark: SparkSession, path: str, connection: Connection, table: str, file_format: str = "parquet"
+) -> None:
+    """Append the rows of a file or folder to a table. Parquet goes straight from where it lies."""
+    rows = spark.read.load(path, file_format)
+    append_staged(staged_rows(rows if file_format == "parquet" else materialise(rows)), connection, table)
+
+
+def staged_rows(parquet_rows: DataFrame) -> DataFrame:
+    """Add what tells a row from its equals, its file and its place there, and what tells its deliveries apart."""
+    return parquet_rows.select(
+        "*",
+        F.xxhash64("_metadata.file_path").alias("staged_file"),
+        F.col("_metadata.row_index").alias("staged_row"),
+        F.expr("double(reflect('java.lang.Math', 'random'))").alias("staged_lot"),
+    )
+
+
+def append_staged(staged: DataFrame, connection: Connection, table: str, connections: int = 8) -> None:
+    """Append rows from ``staged_rows``, each once.
+
+    A task that is retried after losing its executor may insert its rows twice. So tasks fill a staging table, from
+    which the database removes any second delivery of a row, and then moves the rest to the target in one statement.
     """
-    spark = rows.sparkSession
+    spark = staged.sparkSession
     staging = f"{table}_{uuid.uuid4().hex[:12]}"
     options = {"batchsize": "10000", "numPartitions": str(connections)} | connection.properties
-    for name in (table, staging):
-        rows.limit(0).write.jdbc(connection.url, name, "append", options)
-    columns = ", ".join(_quoted_column(spark, connection, name) for name in rows.columns)
+    *values, file, row, lot = (_quoted_column(spark, connection, name) for name in staged.columns)
+    staged.drop(*staged.columns[-3:]).limit(0).write.jdbc(connection.url, table, "append", options)
+    staged.limit(0).write.jdbc(connection.url, staging, "append", options)
     try:
-        rows.write.jdbc(connection.url, staging, "append", options)
-        _execute(spark, connection, f"INSERT INTO {table} ({columns}) SELECT DISTINCT {columns} FROM {staging}")
+        staged.write.jdbc(connection.url, staging, "append", options)
+        repeats = f"SELECT {file} FROM {staging} GROUP BY {file}, {row} HAVING COUNT(*) > 1"
+        if not _query(spark, connection, repeats).isEmpty():
+            same_row = " AND ".join(f"other.{column} = {staging}.{column}" for column in (file, row))
+            earlier = f"SELECT 1 FROM {staging} other WHERE {same_row} AND other.{lot} < {staging}.{lot}"
+            _execute(spark, connection, f"CREATE INDEX by_row_{staging[-12:]} ON {staging} ({file}, {row})")
+            _execute(spark, connection, f"DELETE FROM {staging} WHERE EXISTS ({earlier})")
+        columns = ", ".join(values)
+        _execute(spark, connection, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
     finally:
         _execute(spark, connection, f"DROP TABLE {staging}")
 
 
 def jdbc_source(
-    spark: SparkSession, connection: Connection, table: str, split_by: str, connections: int = 8
+    spark: SparkSession, connection: Connection, table: str, split_by: str | None = None, connections: int = 8
 ) -> DataFrame:
-    """Read a table over several connections, each taking a range of an integer column."""
+    """Read a table over several connections, each taking a range of an integer column: by default its first, if any."""
+    whole = spark.read.jdbc(connection.url, table, properties=connection.properties)
+    split_by = split_by or next((name for name, kind in whole.dtypes if kind in ("int", "bigint")), None)
+    if split_by is None:
+        return whole
     column = _quoted_column(spark, connection, split_by)
-    ends = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) ends"
-    low, high = spark.read.jdbc(connection.url, ends, properties=connection.properties).first()
+    low, high = _query(spark, connection, f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
     return spark.read.jdbc(
         connection.url, table, split_by, low or 0, high or 0, connections, properties=connection.properties
     )
 
 
+def _query(spark: SparkSession, connection: Connection, statement: str) -> DataFrame:
+    return spark.read.jdbc(connection.url, f"({statement}) answer", properties=connection.properties)
+
+
 def _quoted_column(spark: SparkSession, connection: Connection, name: str) -> str:
     return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(connection.url).quoteIdentifier(name)
 

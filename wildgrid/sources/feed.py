@@ -1,9 +1,9 @@
 """A folder into which Parquet files of new rows are delivered, read as a stream."""
 
-import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from wildgrid.functions import adapter
 from wildgrid.sources.files import Files
 from wildgrid.sources.scratch import scratch_scope
-from wildgrid.sources.tables import SCHEMAS, read_table, table_bytes
+from wildgrid.sources.tables import SCHEMAS, read_table, table_bytes, table_path
 from wildgrid.sources.workspace import Workspace
 
 _SMALLEST_FILE_BYTES, _LARGEST_FILE_BYTES = 128 << 10, 128 << 20
+_BATCH_BYTES = 16 << 30
 
 
 class Consumer(Protocol):
@@ -31,10 +32,12 @@ class Consumer(Protocol):
 
 @dataclass(frozen=True)
 class Feed:
+    """A batch takes whole files up to ``batch_bytes``, and at least one."""
+
     spark: SparkSession
     folder: str
     schema: str
-    files_per_batch: int = 1000
+    batch_bytes: int = _BATCH_BYTES
 
     def follow(self, consumer: Consumer, every: str | None = None) -> StreamingQuery:
         """Start a stream that resumes where the consumer's last one stopped.
@@ -49,7 +52,7 @@ class Feed:
             with scratch_scope(self.spark):
                 consumer.absorb(batch, batch_id)
 
-        stream = self.spark.readStream.schema(self.schema).option("maxFilesPerTrigger", self.files_per_batch)
+        stream = self.spark.readStream.schema(self.schema).option("maxBytesPerTrigger", self.batch_bytes)
         writer = consumer.select(stream.parquet(self.folder)).writeStream.foreachBatch(absorb)
         writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
         return writer.start(checkpointLocation=f"{consumer.workspace.root}/stream_progress")
@@ -60,22 +63,35 @@ class Feed:
 
     def deliveries(self) -> Iterator[DataFrame]:
         """The files present now in batches, for a consumer that is no stream."""
-        names = [name for name in Files(self.spark).names_in(self.folder) if name.endswith(".parquet")]
-        for batch in itertools.batched(names, self.files_per_batch):
-            yield self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{name}" for name in batch))
-
-
-def replay(workspace: Workspace, data_dir: str, table: str, batches: int = 3) -> Feed:
-    """A feed that delivers an archived table's rows again, unchanged, in spans of their arrival: for backfills.
-
-    The deliveries are laid out once per workspace, so a run that is resumed finds the same files.
+        files, reader = Files(self.spark), self.spark.read.schema(self.schema)
+        batch, room = [], self.batch_bytes
+        for file in sorted(map(unquote, reader.parquet(self.folder).inputFiles())):
+            size = files.size(file)
+            if batch and size > room:
+                yield reader.parquet(*batch)
+                batch, room = [], self.batch_bytes
+            batch.append(file)
+            room -= size
+        if batch:
+            yield reader.parquet(*batch)
+
+
+def replay(workspace: Workspace, data_dir: str, table: str, batches: int = 3, without: Sequence[str] = ()) -> Feed:
+    """A feed that delivers an archived table again, for backfills: in so many batches, or in more if it is large.
+
+    A folder of files is streamed where it lies. A stream cannot divide a file, so a table of too few is laid out anew
+    in spans of arrival, ``without`` the columns that are not needed. A run that is resumed finds the same files.
     """
     spark, name = workspace.spark, f"{table}_feed"
-    batch_bytes = table_bytes(spark, data_dir, table) // batches
-    one_per_core = min(spark.sparkContext.defaultParallelism, batch_bytes // _SMALLEST_FILE_BYTES)
-    files_per_batch = max(one_per_core, 1 + batch_bytes // _LARGEST_FILE_BYTES)
-    if workspace.properties(name) is None:
-        rows = read_table(spark, data_dir, table)
-        arrival = [column for column in ("received_at", rows.columns[0]) if column in rows.columns]
-        workspace.replace_files(name, rows.repartitionByRange(batches * files_per_batch, *arrival).write.parquet)
-    return Feed(spark, workspace.folder(name), SCHEMAS[table], files_per_batch)
+    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    if len(rows.inputFiles()) < batches:
+        if workspace.properties(name) is None:
+            batch_bytes = table_bytes(spark, data_dir, table) // batches
+            one_per_core = min(spark.sparkContext.defaultParallelism, batch_bytes // _SMALLEST_FILE_BYTES)
+            files = batches * max(one_per_core, 1 + batch_bytes // _LARGEST_FILE_BYTES)
+            arrival = [column for column in ("received_at", rows.columns[0]) if column in rows.columns]
+            workspace.replace_files(name, rows.drop(*without).repartitionByRange(files, *arrival).write.parquet)
+        folder = workspace.folder(name)
+    # Batches end between files, so a little room keeps a last, tiny one from being left over.
+    batch_bytes = 1 + int(1.2 * Files(spark).size(folder) / batches)
+    return Feed(spark, folder, SCHEMAS[table], min(batch_bytes, _BATCH_BYTES))

@@ -12,6 +12,15 @@ class Files:
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
+    def exists(self, location: str) -> bool:
+        system, path = self._locate(location)
+        return system.exists(path)
+
+    def qualified(self, location: str) -> str:
+        """The location in one spelling, with its scheme."""
+        system, path = self._locate(location)
+        return system.makeQualified(path).toString()
+
     def names_in(self, folder: str) -> list[str]:
         system, path = self._locate(folder)
         return sorted(entry.getPath().getName() for entry in system.listStatus(path)) if system.exists(path) else []
@@ -52,6 +61,13 @@ class Files:
         if not system.rename(draft, self._new_path(file)):
             raise OSError(f"could not publish {file}")
 
+    def move(self, location: str, target: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        system, path = self._locate(target)
+        system.mkdirs(path.getParent())
+        if system.exists(path) or not system.rename(self._new_path(location), path):
+            raise OSError(f"could not move {location} to {target}")
+
     def remove(self, location: str) -> None:
         system, path = self._locate(location)
         system.delete(path, True)

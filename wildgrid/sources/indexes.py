@@ -1,27 +1,61 @@
-"""Stored cell indexes. Each records its grid, since indexes on different grids would join without complaint."""
+"""Stored cell indexes. Each records its grid, since indexes on different grids would join without complaint.
 
+An index of a large layer is partitioned by square blocks of cells, so a run on a few cells opens only their blocks.
+"""
+
+import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wildgrid.functions import crs
+from wildgrid.operators.grid import in_cells_of
 from wildgrid.sources.workspace import Properties, Workspace
 
+BLOCK_BYTES_SETTING = "spark.wildgrid.index.blockBytes"
+
+_SMALLEST_BLOCK_DEG = 4
 
-def index_properties(size: float, source: str) -> Properties:
-    """What is recorded with an index; ``source`` identifies the rows that it was built from."""
-    return {"cell_size": size, "shape_srid": crs.DEGREES, "area_srid": crs.MOLLWEIDE, "source": source}
 
+def block_degrees(spark: SparkSession, layer_bytes: int) -> int | None:
+    """The side of blocks that each get about a gigabyte of a layer; None if it is small enough to be read whole."""
+    blocks = layer_bytes / int(spark.conf.get(BLOCK_BYTES_SETTING, str(1 << 30)))
+    return max(_SMALLEST_BLOCK_DEG, math.ceil(math.sqrt(360 * 180 / blocks))) if blocks > 1 else None
 
-def store_index(workspace: Workspace, name: str, index: DataFrame, size: float, source: str) -> DataFrame:
-    return workspace.replace(name, index, properties=index_properties(size, source))
+
+def store_index(
+    workspace: Workspace, name: str, index: DataFrame, size: float, source: str, block_deg: int | None = None
+) -> DataFrame:
+    """Store an index and read it back. ``source`` identifies the rows that it was built from."""
+    properties = _properties(size, source, block_deg)
+    if block_deg is None:
+        return workspace.replace(name, index, properties=properties)
+    placed = index.withColumn("_block", _block(size, block_deg))
+    return workspace.replace(name, placed, partition_by="_block", properties=properties).drop("_block")
 
 
 def stored_index(
-    workspace: Workspace, name: str, build: Callable[[], DataFrame], size: float, source: str
+    workspace: Workspace,
+    name: str,
+    build: Callable[[], DataFrame],
+    size: float,
+    source: str,
+    block_deg: int | None = None,
 ) -> DataFrame:
     """Read an index, building it first only if none is stored for this source and grid."""
-    return workspace.read_or_build(name, build, index_properties(size, source))
+    if workspace.properties(name) == _properties(size, source, block_deg):
+        return workspace.read(name).drop("_block")
+    return store_index(workspace, name, build(), size, source, block_deg)
+
+
+def index_in_cells_of(workspace: Workspace, name: str, pieces: DataFrame) -> DataFrame:
+    """The rows of a stored index in the cells of some pieces. The globe bounds the list of their blocks."""
+    properties = workspace.properties(name)
+    size, blocks = properties["cell_size"], None
+    if block_deg := properties.get("block_deg"):
+        blocks = [row[0] for row in pieces.select(_block(size, block_deg)).distinct().collect()]
+    return in_cells_of(workspace.read(name, blocks).drop("_block"), pieces, size)
 
 
 def common_cell_size(workspace: Workspace, *names: str) -> float:
@@ -33,3 +67,13 @@ def common_cell_size(workspace: Workspace, *names: str) -> float:
     if len(set(grids.values())) > 1:
         raise ValueError(f"indexes with different cell sizes or projections cannot be joined: {grids}")
     return grids[names[0]][0]
+
+
+def _properties(size: float, source: str, block_deg: int | None) -> Properties:
+    grid = {"cell_size": size, "shape_srid": crs.DEGREES, "area_srid": crs.MOLLWEIDE}
+    return grid | {"source": source, "block_deg": block_deg}
+
+
+def _block(size: float, block_deg: int) -> Column:
+    column, row = (f"floor((cell_{axis} * {size}D + 180) / {block_deg})" for axis in "xy")
+    return F.expr(f"int({row} * 1000 + {column})")

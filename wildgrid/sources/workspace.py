@@ -7,6 +7,7 @@ both. Here every write goes to a new folder, and a small manifest, written last,
 import hashlib
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection
 from typing import Self
 
@@ -20,20 +21,47 @@ from wildgrid.sources.files import Files
 type Properties = dict[str, str | int | float | None]
 
 _WHOLE_TABLE = ""
+_PUBLICATION_MARK = "_wildgrid_publication"
+
+# What this application has written, by table folder, and the marks of the folders that it has published.
+_written: defaultdict[str, set[str]] = defaultdict(set)
+_published: set[str] = set()
+
+
+def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Replace the files at a fixed path, for other tools to read. ``write`` fills the new folder that it is given.
+
+    That draft takes the place of the earlier folder only when it is complete. The earlier one is then removed if this
+    application wrote it, and otherwise kept under ``_superseded`` beside it. A folder of other origin is an error.
+    """
+    files, mark = Files(spark), uuid.uuid4().hex
+    folder = files.qualified(folder)
+    parent, name = folder.rsplit("/", 1)
+    if files.names_in(folder) and not files.exists(f"{folder}/{_PUBLICATION_MARK}"):
+        raise FileExistsError(f"{folder} holds files that were not published there by this library")
+    draft, aside = f"{parent}/_draft-{name}-{mark}", f"{parent}/_superseded/{name}-{mark}"
+    write(draft)
+    files.write_text(f"{draft}/{_PUBLICATION_MARK}", mark)
+    _published.add(mark)
+    if files.exists(folder):
+        files.move(folder, aside)
+    files.move(draft, folder)
+    spark.catalog.refreshByPath(folder)
+    if files.names_in(aside) and files.read_text(f"{aside}/{_PUBLICATION_MARK}") in _published:
+        files.remove(aside)
 
 
 class Workspace:
     """A folder of named tables.
 
-    A workspace object removes the versions that it wrote itself once two newer ones exist. It never removes those of
-    another run, which somebody may still be reading.
+    An application removes the versions that it wrote itself once two newer ones exist. It never removes those of
+    another run, which somebody may still be reading; ``superseded`` lists them for a retention job.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = prepare(spark)
         self.root = str(root).rstrip("/")
         self._files = Files(spark)
-        self._written: dict[str, set[str]] = {}
 
     @classmethod
     def for_input(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -66,6 +94,20 @@ class Workspace:
         """Where the files of an unpartitioned table, an export or a model are now."""
         return f"{self.root}/{name}/{self._existing(name)['folders'][_WHOLE_TABLE]}"
 
+    def partitions(self, name: str) -> list[int]:
+        return sorted(map(int, self._existing(name)["folders"]))
+
+    def size(self, name: str, partitions: Collection[int]) -> int:
+        folders = self._existing(name)["folders"]
+        return sum(self._files.size(f"{self.root}/{name}/{folders[str(value)]}") for value in partitions)
+
+    def superseded(self, name: str) -> list[str]:
+        """The files and folders of a table that its current version does not use."""
+        manifest = self._existing(name)
+        in_use = {manifest["version"], *(folder.split("/")[0] for folder in manifest["folders"].values())}
+        table = f"{self.root}/{name}"
+        return [f"{table}/{entry}" for entry in self._files.names_in(table) if entry not in in_use]
+
     def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
         """The table's current rows, or only those of some partitions, without listing the others' files."""
         manifest = self._existing(name)
@@ -98,11 +140,25 @@ class Workspace:
         kept = {value: folder for value, folder in earlier["folders"].items() if value not in replaced}
         self._commit(name, kept | written, rows.schema, properties)
 
+    def put_partition(
+        self,
+        name: str,
+        partition: int,
+        rows: DataFrame,
+        dropping: Collection[int] = (),
+        properties: Properties | None = None,
+    ) -> None:
+        """Make ``rows`` one partition, written as they lie and without a shuffle, and drop others in the same step."""
+        written = {str(partition): self._write(name, rows, None)[_WHOLE_TABLE]}
+        earlier = self._manifest(name) or {"folders": {}}
+        kept = {value: folder for value, folder in earlier["folders"].items() if int(value) not in dropping}
+        self._commit(name, kept | written, rows.schema, properties)
+
     def replace_files(self, name: str, write: Callable[[str], None], properties: Properties | None = None) -> str:
         """Replace a table in any format: ``write`` fills the new folder that it is given, which is returned."""
         folder = uuid.uuid4().hex
         write(f"{self.root}/{name}/{folder}")
-        self._written.setdefault(name, set()).add(folder)
+        _written[f"{self.root}/{name}"].add(folder)
         self._commit(name, {_WHOLE_TABLE: folder}, StructType(), properties)
         return f"{self.root}/{name}/{folder}"
 
@@ -125,7 +181,7 @@ class Workspace:
             labelled.write.parquet(path, partitionBy=label, compression="snappy")
             names = (entry for entry in self._files.names_in(path) if entry.startswith(f"{label}="))
             folders = {entry.removeprefix(f"{label}="): f"{folder}/{entry}" for entry in names}
-        self._written.setdefault(name, set()).update(folders.values())
+        _written[f"{self.root}/{name}"].update([folder, *folders.values()])
         return folders
 
     def _commit(self, name: str, folders: dict[str, str], schema: StructType, properties: Properties | None) -> None:
@@ -141,9 +197,12 @@ class Workspace:
         }
         self._files.write_text(f"{self.root}/{name}/{version}", json.dumps(manifest, indent=1))
         in_use = {earlier["version"], *earlier["folders"].values(), *folders.values()}
-        for superseded in self._written[name] - in_use:
+        in_use |= {folder.split("/")[0] for folder in in_use if folder}
+        own = _written[f"{self.root}/{name}"]
+        for superseded in own - in_use:
             self._files.remove(f"{self.root}/{name}/{superseded}")
-        self._written[name] = self._written[name] & in_use | {version}
+        own &= in_use
+        own.add(version)
 
     def _manifest(self, name: str) -> dict | None:
         versions = [entry for entry in self._files.names_in(f"{self.root}/{name}") if entry.endswith(".json")]

@@ -5,17 +5,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wildgrid.operators.grid import grid_index, in_cells_of
+from wildgrid.operators.grid import grid_index
 from wildgrid.operators.ingest import ingest_mixed
 from wildgrid.operators.overlap import SPECIES_AND_SITE, cell_pairs, merge_copies, overlap_sum, without_slivers
 from wildgrid.operators.rows import polygon_layer, status_filter
-from wildgrid.plans.indexes import CELL_SIZE, area_index
+from wildgrid.plans.indexes import AREA_INDEX, CELL_SIZE, area_index
 from wildgrid.plans.inputs import Inputs
 from wildgrid.plans.updates import LiveAreaIndex
 from wildgrid.sources.feed import replay
-from wildgrid.sources.partitioned import PartitionedTable, buckets_for, hash_buckets
+from wildgrid.sources.indexes import index_in_cells_of
+from wildgrid.sources.keyed import KeyedTable
 from wildgrid.sources.scratch import materialise, side_by_side
-from wildgrid.sources.tables import table_bytes
 from wildgrid.sources.workspace import Workspace
 
 
@@ -31,19 +31,21 @@ class AreaIndexConsumer(LiveAreaIndex):
 
 @dataclass(frozen=True)
 class RangeOverlapConsumer:
-    """Adds the overlaps of each batch of range polygons to running totals per species and site."""
+    """Adds the overlaps of each batch of range polygons to running totals per species and site.
+
+    ``indexes`` is the workspace in which the index of protected areas is stored.
+    """
 
     workspace: Workspace
-    buckets: int
-    area_index: DataFrame
+    indexes: Workspace
 
     def select(self, stream: DataFrame) -> DataFrame:
         return status_filter(stream).select("objectid", "id_no", "shape")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         index = materialise(grid_index(polygon_layer(batch, "shape"), CELL_SIZE), self.workspace.spark)
-        areas = in_cells_of(self.area_index, index, CELL_SIZE)
-        added = materialise(overlap_sum(cell_pairs(merge_copies(index, "id_no"), areas, CELL_SIZE)))
+        areas = index_in_cells_of(self.indexes, AREA_INDEX, index)
+        added = overlap_sum(cell_pairs(merge_copies(index, "id_no"), areas, CELL_SIZE))
         total = F.sum("total_area").alias("total_area")
         self._totals.absorb(added, lambda rows: rows.groupBy(*SPECIES_AND_SITE).agg(total), batch_id)
 
@@ -51,8 +53,8 @@ class RangeOverlapConsumer:
         return without_slivers(self._totals.read())
 
     @property
-    def _totals(self) -> PartitionedTable:
-        return PartitionedTable(self.workspace, "running_overlap", hash_buckets(self.buckets, *SPECIES_AND_SITE))
+    def _totals(self) -> KeyedTable:
+        return KeyedTable(self.workspace, "running_overlap", ["wdpa_id", "id_no"])
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,6 @@ class UploadConsumer:
     """Appends each batch's readable uploads to a layer and the others to a quarantine, and tallies each delivery."""
 
     workspace: Workspace
-    buckets: int = 4
 
     LAYER = "upload_layer"
     QUARANTINE = "upload_quarantine"
@@ -84,8 +85,8 @@ class UploadConsumer:
         )
         side_by_side(
             self.workspace.spark,
-            lambda: self.workspace.replace_partitions(self.LAYER, accepted, "intake", [batch_id]),
-            lambda: self.workspace.replace_partitions(self.QUARANTINE, rejected, "intake", [batch_id]),
+            lambda: self.workspace.put_partition(self.LAYER, batch_id, accepted),
+            lambda: self.workspace.put_partition(self.QUARANTINE, batch_id, rejected),
             lambda: self._tallies.absorb(counts, _tally, batch_id),
         )
 
@@ -93,14 +94,14 @@ class UploadConsumer:
         return self._tallies.read()
 
     @property
-    def _tallies(self) -> PartitionedTable:
-        return PartitionedTable(self.workspace, "delivery_tallies", hash_buckets(self.buckets, "batch_id"))
+    def _tallies(self) -> KeyedTable:
+        return KeyedTable(self.workspace, "delivery_tallies", ["batch_id"])
 
 
 def stream_area_index(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """The cell index of protected areas after streaming all boundary edits into that of the snapshot."""
     workspace = Workspace.for_input(spark, data_dir).for_run("area_index_stream", run)
-    index = AreaIndexConsumer(workspace, buckets_for(table_bytes(spark, data_dir, "protected_areas")))
+    index = AreaIndexConsumer(workspace)
     parcels = Inputs(spark, data_dir).parcels()
     feed, _ = side_by_side(spark, lambda: replay(workspace, data_dir, "area_changes"), lambda: index.load(parcels))
     feed.drain(index)
@@ -111,10 +112,10 @@ def stream_range_overlap(spark: SparkSession, data_dir: str, run: str | None = N
     """Overlap totals, polygon by polygon, after streaming all range polygons against the stored index of areas."""
     inputs, shared = Inputs(spark, data_dir), Workspace.for_input(spark, data_dir)
     workspace = shared.for_run("range_overlap_stream", run)
-    feed, areas = side_by_side(
+    feed, _ = side_by_side(
         spark, lambda: replay(workspace, data_dir, "species_ranges"), lambda: area_index(inputs, shared)
     )
-    totals = RangeOverlapConsumer(workspace, buckets_for(table_bytes(spark, data_dir, "species_ranges")), areas)
+    totals = RangeOverlapConsumer(workspace, shared)
     feed.drain(totals)
     return totals.read()
 

@@ -1,36 +1,36 @@
 """Streams of positions, matched to protected sites.
 
-Every row counts however late it comes, so there is no watermark. Tables are partitioned by month instead, and a batch
-rewrites only the months that it has rows for.
+Every row counts however late it comes, so there is no watermark. Tables are keyed by day instead, and a batch looks up
+and writes only the days of the sites or tags that it has rows for.
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.functions.measures import on_globe, utc_date
-from wildgrid.operators.joins import point_join
+from wildgrid.operators.joins import points_in_tiles, tiled_for_points, tiles_near
 from wildgrid.operators.tracks import daily_stays, visits
 from wildgrid.plans.inputs import Inputs
 from wildgrid.plans.sightings import sighting_counts
 from wildgrid.sources.feed import Feed, replay
-from wildgrid.sources.partitioned import PartitionedTable, buckets_for, hash_buckets, month_of
+from wildgrid.sources.keyed import KeyedTable
 from wildgrid.sources.scratch import materialise, side_by_side
-from wildgrid.sources.tables import table_bytes
 from wildgrid.sources.workspace import Workspace
 
 
 @dataclass(frozen=True)
 class SiteCountsConsumer:
-    """Keeps daily counts of sightings per site. ``parcels`` is a polygon layer with ``wdpa_id``.
+    """Keeps daily counts of sightings per site. ``site_tiles`` is a layer with ``wdpa_id``, from ``tiled_for_points``.
 
     A copy may come at any later time, and distinct species cannot be added up across batches. So the sightings that
     lie in a site are kept, in a stored table rather than in ever-growing stream state, and are counted from there.
     """
 
     workspace: Workspace
-    parcels: DataFrame
+    site_tiles: DataFrame
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(on_globe() & F.isnotnull("observed_at")).select(
@@ -38,62 +38,81 @@ class SiteCountsConsumer:
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        sightings = materialise(batch, self.workspace.spark)
-        in_sites = point_join(self.parcels, sightings.distinct()).drop("lon", "lat", "on_boundary")
-        seen = self._monthly("site_sightings")
-        months = seen.absorb(materialise(in_sites), lambda rows: rows.distinct())
-        days = seen.read(months).groupBy("wdpa_id", "observed_on").agg(*sighting_counts())
-        self._monthly("site_days").overwrite(months, days)
+        in_sites = _in_sites(self.site_tiles, materialise(batch, self.workspace.spark))
+        in_sites = materialise(in_sites.drop("lon", "lat", "on_boundary").distinct())
+        seen = KeyedTable(self.workspace, "site_sightings", [*self._days.key, "occurrence_id"])
+        seen.put(in_sites)
+        touched = seen.rows_for(in_sites.select(*self._days.key))
+        self._days.put(touched.groupBy("wdpa_id", "observed_on").agg(*sighting_counts()))
 
     def read(self) -> DataFrame:
-        return self._monthly("site_days").read()
+        return self._days.read()
 
-    def _monthly(self, name: str) -> PartitionedTable:
-        return PartitionedTable(self.workspace, name, month_of("observed_on"))
+    @property
+    def _days(self) -> KeyedTable:
+        return KeyedTable(self.workspace, "site_days", ["observed_on", "wdpa_id"])
 
 
 @dataclass(frozen=True)
 class SiteVisitsConsumer:
-    """Turns animals' fixes into visits to sites. ``parcels`` is a polygon layer with ``wdpa_id``.
+    """Turns animals' fixes into visits to sites. ``site_tiles`` is a layer with ``wdpa_id``, from ``tiled_for_points``.
 
-    A late fix may split or extend an old visit. So fixes are kept with their sites, the days that a batch adds to are
-    summarised again, and the visits of its tags are put together from those summaries rather than from all fixes.
+    A late fix may split or extend an old visit. So fixes are kept with their sites, and the days that a batch adds to
+    are summarised again. Visits that had ended before a tag's first such day stay; its others are put together anew.
     """
 
     workspace: Workspace
-    parcels: DataFrame
-    buckets: int = 4
+    site_tiles: DataFrame
 
     def select(self, stream: DataFrame) -> DataFrame:
         return stream.where(on_globe()).select("fix_id", "tag_id", "fixed_at", "lon", "lat")
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        fixes = materialise(batch.withColumn("day", utc_date("fixed_at")), self.workspace.spark)
-        sites = point_join(self.parcels, fixes).groupBy("fix_id").agg(F.collect_set("wdpa_id").alias("sites"))
-        located = fixes.join(sites, "fix_id", "left").drop("lon", "lat")
-        history = PartitionedTable(self.workspace, "located_fixes", month_of("day"))
-        months = history.absorb(located, lambda rows: rows.dropDuplicates(["fix_id"]))
-
-        days = fixes.select("tag_id", "day").distinct()
-        stays = PartitionedTable(self.workspace, "daily_stays", month_of("day"))
-        stays.replace_keys(days, daily_stays(history.read(months).join(days, days.columns, "left_semi")), months)
-
-        tags = fixes.select("tag_id").distinct()
-        self._visits.replace_keys(tags, visits(stays.read().join(tags, "tag_id", "left_semi")))
+        spark = self.workspace.spark
+        fixes = materialise(batch.distinct().withColumn("day", utc_date("fixed_at")), spark)
+        sites = _in_sites(self.site_tiles, fixes).groupBy("fix_id").agg(F.collect_set("wdpa_id").alias("sites"))
+        history = KeyedTable(self.workspace, "located_fixes", ["day", "tag_id", "fix_id"])
+        stays = KeyedTable(self.workspace, "daily_stays", ["day", "tag_id"])
+
+        def summarise_days() -> None:
+            history.put(fixes.join(sites, "fix_id", "left").drop("lon", "lat"))
+            stays.put(daily_stays(history.rows_for(fixes.select(*stays.key))))
+
+        _, (tags, first_day) = side_by_side(spark, summarise_days, lambda: self._reopened(fixes))
+        recent = stays.read_from(first_day).join(tags.select("tag_id", "since"), "tag_id").where("day >= since")
+        redone = visits(recent).withColumn("left_on", F.coalesce(utc_date("left_at"), F.lit(date.max)))
+        redone = redone.join(tags.select("tag_id", "changed_on"), "tag_id").where("left_on >= changed_on")
+        outdated = tags.select("tag_id", F.explode("earlier_ends").alias("left_on"))
+        self._visits.put(redone.drop("changed_on"), also_replacing=outdated)
 
     def read(self) -> DataFrame:
-        return self._visits.read()
+        return self._visits.read().drop("left_on")
+
+    def _reopened(self, fixes: DataFrame) -> tuple[DataFrame, date | None]:
+        """Per tag: the day it was first ``changed_on``, the ends of the visits that reach that, and their first day.
+
+        That last one is ``since``, and its least value is given beside the rows.
+        """
+        tags = fixes.groupBy("tag_id").agg(F.min("day").alias("changed_on"))
+        if self._visits.exists():
+            stored = self._visits.read_from(fixes.agg(F.min("day")).first()[0]).withColumnRenamed("tag_id", "visitor")
+            reached = tags.join(stored, F.expr("visitor = tag_id AND left_on >= changed_on"), "left")
+        else:
+            reached = tags.selectExpr("*", "date(NULL) AS left_on", "timestamp(NULL) AS entered_at")
+        since = F.least("changed_on", F.min(utc_date("entered_at"))).alias("since")
+        tags = materialise(reached.groupBy(*tags.columns).agg(F.collect_set("left_on").alias("earlier_ends"), since))
+        return tags, tags.agg(F.min("since")).first()[0]
 
     @property
-    def _visits(self) -> PartitionedTable:
-        return PartitionedTable(self.workspace, "site_visits", hash_buckets(self.buckets, "tag_id"))
+    def _visits(self) -> KeyedTable:
+        return KeyedTable(self.workspace, "site_visits", ["left_on", "tag_id"])
 
 
 def stream_site_occurrences(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Sightings, species and individuals per site and UTC day, after streaming all sightings."""
     workspace = Workspace.for_input(spark, data_dir).for_run("site_occurrence_stream", run)
-    feed, parcels = _feed_and_parcels(workspace, data_dir, "occurrences")
-    counts = SiteCountsConsumer(workspace, parcels)
+    feed, site_tiles = _feed_and_tiles(workspace, data_dir, "occurrences")
+    counts = SiteCountsConsumer(workspace, site_tiles)
     feed.drain(counts)
     return counts.read()
 
@@ -101,16 +120,22 @@ def stream_site_occurrences(spark: SparkSession, data_dir: str, run: str | None
 def stream_site_visits(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Geofencing: each visit of a tagged animal to a site, with its entry and exit, after streaming all fixes."""
     workspace = Workspace.for_input(spark, data_dir).for_run("site_visit_stream", run)
-    feed, parcels = _feed_and_parcels(workspace, data_dir, "track_fixes")
-    geofence = SiteVisitsConsumer(workspace, parcels, buckets_for(table_bytes(spark, data_dir, "track_fixes")))
+    feed, site_tiles = _feed_and_tiles(workspace, data_dir, "track_fixes")
+    geofence = SiteVisitsConsumer(workspace, site_tiles)
     feed.drain(geofence)
     return geofence.read()
 
 
-def _feed_and_parcels(workspace: Workspace, data_dir: str, table: str) -> tuple[Feed, DataFrame]:
-    feed, parcels = side_by_side(
+def _feed_and_tiles(workspace: Workspace, data_dir: str, table: str) -> tuple[Feed, DataFrame]:
+    """The table's feed, and the sites' outlines, which are tiled and stored once for all its batches."""
+    outlines = Inputs(workspace.spark, data_dir).site_outlines()
+    feed, site_tiles = side_by_side(
         workspace.spark,
-        lambda: replay(workspace, data_dir, table),
-        lambda: workspace.read_or_build("site_outlines", Inputs(workspace.spark, data_dir).site_outlines, {}),
+        lambda: replay(workspace, data_dir, table, without=["remarks", "elevation_m", "altitude_m"]),
+        lambda: workspace.read_or_build("site_tiles", lambda: tiled_for_points(outlines), {}),
     )
-    return feed, parcels
+    return feed, site_tiles
+
+
+def _in_sites(site_tiles: DataFrame, positions: DataFrame) -> DataFrame:
+    return points_in_tiles(tiles_near(site_tiles, positions), positions)
