@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import odd_rows, plane
 from tests.support.frames import frame, layer
-from tests.support.shapes import Shape, box, line, multi, point, polygon, read, signed_area
+from tests.support.shapes import Shape, blob, box, line, multi, point, polygon, read, signed_area
 from tests.support.world import tile
 from wildgrid.functions import adapter, quadkeys, relations
 from wildgrid.functions import geometry as geo
@@ -59,8 +59,8 @@ def test_no_damaged_bytes_stop_a_job(spark):
 
 
 def test_what_is_not_quite_wkt_is_malformed(spark):
-    texts = ["POINT EMPTY)", "point empty,", "LINEARRING (0 0, 1 0, 1 1, 0 0)", "POINT (1 # note\n 2)", "POINT EMPTY \n"]
-    texts += ["GEOMETRYCOLLECTION (POINT EMPTY)"]
+    texts = ["POINT EMPTY)", "point empty,", "LINEARRING (0 0, 1 0, 1 1, 0 0)", "POINT (1 # note\n 2)"]
+    texts += ["POINT EMPTY \n", "GEOMETRYCOLLECTION (POINT EMPTY)"]
     read_as = frame(spark, "text string", [(text,) for text in texts]).select(geo.from_wkt("text").isNotNull())
     assert [row[0] for row in read_as.collect()] == [False] * 4 + [True] * 2
 
@@ -83,6 +83,16 @@ def test_repair_always_gives_the_same_bytes(spark):
     assert len(set(applied(spark, odd_rows.REPAIRABLE * 20, geo.ground("geom")))) == len(odd_rows.REPAIRABLE)
 
 
+def test_only_the_ring_that_thinning_would_spoil_keeps_its_vertices(spark):
+    """Flattening the bump would leave its hole outside."""
+    hole = polygon((0.499, 1.002), (0.5, 1.004), (0.501, 1.002))
+    bumpy = polygon((0, 0), (1, 0), (1, 1), (0.51, 1), (0.5, 1.004), (0.49, 1), (0, 1), holes=(hole,))
+    island = blob(5, 5, 0.5, 400)
+    both, alone = map(read, applied(spark, [multi(bumpy, island), island], geo.generalise("geom", 0.005)))
+    assert [member.vertices for member in both.members] == [bumpy.vertices, alone.vertices]
+    assert len(alone.vertices) < 300
+
+
 def test_mollweide_matches_known_positions_and_inverts(spark):
     known = {
         (0, 0): (0, 0),

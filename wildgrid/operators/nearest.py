@@ -46,7 +46,8 @@ def nearest_join(places: DataFrame, polygons: DataFrame, on: Sequence[str] = (),
     )
 
     remote = spots.join(settled, place, "left_anti").select(*place)
-    spot_tiles = materialise(_pyramid(remote.toDF(*on, "x", "y").withColumn("box", boxes.of_point("x", "y")), on, _LAST))
+    spot_boxes = remote.toDF(*on, "x", "y").withColumn("box", boxes.of_point("x", "y"))
+    spot_tiles = materialise(_pyramid(spot_boxes, on, _LAST))
     leaves = pieces.select(*on, F.lit(_LAST).alias("level"), "node", _tile(_LAST - 1).alias("parent"), "box", "x", "y")
     far_away = (
         _promising_pairs(spot_tiles, piece_tiles.unionByName(leaves), on, tie)

@@ -11,7 +11,7 @@ from wildgrid.operators.graph import connected_components
 from wildgrid.operators.grid import quadkey_tiles
 from wildgrid.sources.scratch import materialise
 
-_SIDES = "array(struct(1 AS dx, 0 AS dy), struct(-1 AS dx, 0 AS dy), struct(0 AS dx, 1 AS dy), struct(0 AS dx, -1 AS dy))"
+_SIDES = "array(struct(1, 0), struct(-1, 0), struct(0, 1), struct(0, -1))"
 
 
 def tile_patches(keys: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def tile_patches(keys: DataFrame) -> DataFrame:
     outermost = materialise(tiles.join(counts, "node"))
 
     beside = (
-        outermost.selectExpr("*", f"inline({_SIDES})")
+        outermost.selectExpr("*", f"inline({_SIDES}) AS (dx, dy)")
         .withColumns({"tile_x": F.expr("tile_x + dx"), "tile_y": F.expr("tile_y + dy")})
         .where("least(tile_x, tile_y) >= 0 AND greatest(tile_x, tile_y) < shiftleft(1, zoom)")
         .selectExpr("node", "zoom", "tile_x", "tile_y", "IF(dx = 0, box.xmax - box.xmin, box.ymax - box.ymin) AS side")

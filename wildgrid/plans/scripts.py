@@ -35,7 +35,7 @@ def index_audit_script(
 
 
 def statements(script: str) -> list[str]:
-    """A script's statements: what lies between the semicolons outside quotes and comments, unless it is only comment."""
+    """What lies between a script's semicolons outside quotes and comments, unless it is only comment."""
     found = _STATEMENT.findall(script)
     return [text.strip() for text in found if re.sub(_COMMENT, "", text, flags=re.DOTALL).strip()]
 

@@ -106,7 +106,7 @@ class LiveAreaIndex:
 
 @dataclass(frozen=True)
 class LiveOverlap:
-    """The dissolved overlap result. Each parcel's share is kept beside it, so only edited parcels are overlaid again."""
+    """The dissolved overlap result. Each parcel's share is kept too, so only edited parcels are overlaid again."""
 
     workspace: Workspace
 
