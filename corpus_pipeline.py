@@ -26,7 +26,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and count ``n_chars`` again. Every row stays, and a null text stays null."""
+    """Replace personal data by placeholders, and count ``n_chars`` again. All rows stay, and null stays null."""
     return docs.withColumn("text", redacted(F.col("text"))).withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -35,7 +35,8 @@ def test_shingle_hashes_stand_for_the_shingles():
     texts = ["".join(word + rng.choice(" \n\t") for word in rng.choices(words, k=n % 40)) for n in range(400)]
     found = list(shingle_counts(pa.array(texts), 3))
     assert [sorted(counts) for _, counts in found] == [sorted(shingles(text, 3).values()) for text in texts]
-    assert len({key for hashes, _ in found for key in hashes}) == len({key for text in texts for key in shingles(text, 3)})
+    distinct = {key for text in texts for key in shingles(text, 3)}
+    assert len({key for hashes, _ in found for key in hashes}) == len(distinct)
 
 
 @pytest.mark.parametrize("terms", [1, 3, 2000])
@@ -113,7 +114,8 @@ def test_one_row_of_each_class_of_odd_rows_stays_unchanged(spark):
     docs = odd_documents(spark)
     kept = drop_near_duplicates(docs).collect()
     blank_like_document_0 = {1, 2}
-    assert Counter(row.doc_id for row in kept) == Counter([None, *({row[0] for row in odd_rows()} - blank_like_document_0)])
+    expected = [None, *({row[0] for row in odd_rows()} - blank_like_document_0)]
+    assert Counter(row.doc_id for row in kept) == Counter(expected)
     assert set(kept) <= set(docs.collect())
 
 

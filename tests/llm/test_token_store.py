@@ -73,7 +73,8 @@ def test_an_empty_table_gives_an_empty_store(spark, tmp_path, encoder):
 
 
 def test_token_files_job(spark, small_tables, ids_of):
-    ids = [ids_of(text) for text in pq.read_table(f"{small_tables}/documents.parquet").sort_by("doc_id")["text"].to_pylist()]
+    docs = pq.read_table(f"{small_tables}/documents.parquet").sort_by("doc_id")
+    ids = list(map(ids_of, docs["text"].to_pylist()))
     starts = accumulate(map(len, ids), initial=0)
     expected = [(start, len(own), zlib.crc32(array("I", own))) for start, own in zip(starts, ids)]
     assert [row[1:] for row in jobs.token_files(spark, small_tables).orderBy("doc_id").collect()] == expected

@@ -18,7 +18,7 @@ LABELLED = "url string, blocked boolean"
 
 @pytest.fixture(scope="module")
 def crawl() -> list[tuple[str, bool, set[str]]]:
-    """Made-up URLs with their tokens. Some are bad by one token and some by two together, and one label in 50 is wrong."""
+    """Made-up URLs with their tokens. Some are bad by one token and some by two, and one label in 50 is wrong."""
     rng, rows = random.Random(1), []
     for n in range(3000):
         first, second = rng.sample(["free", "maps", "news", "win", "shop", "lottery"], 2)

@@ -80,7 +80,8 @@ def mine_lexicons(
 
 def _distinct_term_sets(labelled: DataFrame) -> DataFrame:
     """Words and stems of each text. Texts with the same two long words of least hash are taken for copies."""
-    words = labelled.select("label", F.array_distinct(text_function(plain_words, "array<string>")("text")).alias("words"))
+    words_of = text_function(plain_words, "array<string>")
+    words = labelled.select("label", F.array_distinct(words_of("text")).alias("words"))
     long_words = F.filter("words", lambda word: F.length(word) > STEM_LETTERS)
     stems = F.transform(long_words, lambda word: F.concat(F.left(word, F.lit(STEM_LETTERS)), F.lit("-")))
     rare = F.transform(F.filter("words", lambda word: F.length(word) >= 8), lambda word: F.xxhash64(word))

@@ -42,7 +42,9 @@ class Mix:
 
     A document's chance of the extra copy grows with the logarithm of its size, which favours whole texts over
     fragments. A source misses its target by at most half a document. The null source is a source like any other.
-    Rows that are equal in id, source and size draw the same lot and are taken together.
+    Rows that are equal in id, source and size, null ids included, draw the same lot and are taken together. Null and
+    empty texts have size 0 and add no words; a source of only such gets no copies. Other columns are ignored, and an
+    empty table gives an empty mix.
     """
 
     def __init__(self, sized: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3, seed: int = 0):
@@ -53,7 +55,7 @@ class Mix:
         self._plan = lookup_table(_by_source(quotas, _cutoffs(ranked.where("remainder > 0"))))
 
     def allot(self, sized: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``source``, ``size``, its source's ``source_size`` and ``target``, and ``copies``."""
+        """For each row: ``doc_id``, ``source``, ``size``, the ``source_size`` and ``target``, and ``copies``."""
         rows = _by_source(sized.select("doc_id", "source", "size"), self._plan)
         return rows.select("doc_id", "source", "size", "source_size", "target", self._copies().alias("copies"))
 

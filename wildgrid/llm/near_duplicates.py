@@ -27,7 +27,7 @@ _COUNTER_PARTS = 64
 
 @dataclass(frozen=True)
 class Similarity:
-    """With the default bands, a pair at the threshold is missed once in 20,000 times, and one at 0.9 never in effect."""
+    """With the default bands, a pair at the threshold shares no band once in 20,000 times."""
 
     threshold: float = 0.8
     shingle_words: int = 5
@@ -93,7 +93,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     Case and the kind of white space do not matter. A text of fewer words than a shingle matches only the same words,
     so null, empty and blank texts form one class. An id on several rows is one document, with the text whose shingles
-    have the least digest. Rows without an id cannot be named and get no row. Other columns are ignored.
+    have the least digest. Rows without an id cannot be named and get no row. Other columns are ignored, and an
+    empty table has no classes.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.where("node IS NOT NULL")
@@ -146,7 +147,8 @@ def _signed(texts: DataFrame, weights: Broadcast, similarity: Similarity) -> Dat
 def _shared_bands(originals: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of each bucket that has several. Signatures are joined last, as most buckets have only one."""
     width = similarity.band_samples * SAMPLE_BYTES
-    keys = (F.xxhash64(F.lit(band), F.substring("payload", 1 + band * width, width)) for band in range(similarity.bands))
+    starts = range(1, 1 + similarity.bands * width, width)
+    keys = (F.xxhash64(F.lit(start), F.substring("payload", start, width)) for start in starts)
     buckets = originals.select("node", F.explode(F.array(*keys)).alias("group"))
     shared = lookup_table(buckets.groupBy("group").count().where("count > 1").select("group"))
     return buckets.join(shared, "group", "left_semi").join(originals.select("node", "payload"), "node")

@@ -59,7 +59,8 @@ class Bm25Index:
 
         # Word and text share one number, so a single sort orders the postings by word and counts them.
         keys = np.concatenate([words for words, _ in parts]) << _DOCUMENT_BITS
-        keys, frequency = np.unique(keys | np.repeat(np.arange(self._size, dtype=np.uint64), lengths), return_counts=True)
+        keys |= np.repeat(np.arange(self._size, dtype=np.uint64), lengths)
+        keys, frequency = np.unique(keys, return_counts=True)
         _, spread = np.unique(keys >> _DOCUMENT_BITS, return_counts=True)
         useful = (spread > 1) & (spread <= max(32, stop_share * self._size))
         indexed = np.repeat(useful, spread)

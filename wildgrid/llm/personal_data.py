@@ -45,7 +45,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     Positions are code points, with exclusive ends. Spans are ordered by start and then by kind, as in ``_PARSERS``.
     Those of one kind never overlap, but different kinds may. A null or empty text has none. Rows are treated one by
-    one, so repeated rows and null ids stay as they are. An existing column ``spans`` is replaced.
+    one, so repeated rows, null ids and an empty table stay as they are. An existing column ``spans`` is replaced.
     """
     scanner = _Scanner()
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
@@ -227,7 +227,11 @@ _PARSERS = (
         string.digits,
         _value(r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b", _is_iban, lead=2),
     ),
-    ("account", ["account", "acct", "konto", "compte", "cuenta"], _value(rf"{_NUMBER_CUE}([0-9][0-9-]{{4,24}}[0-9])\b")),
+    (
+        "account",
+        ["account", "acct", "konto", "compte", "cuenta"],
+        _value(rf"{_NUMBER_CUE}([0-9][0-9-]{{4,24}}[0-9])\b"),
+    ),
     (
         "national_id",
         ["ssn", "social security"],

@@ -69,7 +69,7 @@ def score_quality(
     ``labels`` has a ``label`` for some ``doc_id``s. A view is fitted on at most ``training_rows`` of those, and on
     pseudo-labels that grow to about ``pseudo_label_rows`` over the ``exchanges``. Each exchange scores all unlabelled
     documents. Without labels every score is one half. A null text counts as empty, and a null source or language as
-    one more value. Repeated rows and null ids each keep their row, and other columns are ignored.
+    one more value. Repeated rows and null ids each keep their row, other columns are ignored, and no rows give none.
     """
     rows = materialise(_described(docs).join(usable_labels(labels), "doc_id", "left"))
     sample = bounded_sample(rows.where("label IS NOT NULL"), training_rows).toArrow()
@@ -110,8 +110,10 @@ def _softened(targets: np.ndarray) -> np.ndarray:
     return np.where(targets == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
 
 
-def _pseudo_labels(unlabelled: DataFrame, model: QualityModel, confidence: float, quotas: np.ndarray) -> dict[str, _Examples]:
-    """For each view, about ``quotas[label]`` of the documents to which the other view gives that label with confidence."""
+def _pseudo_labels(
+    unlabelled: DataFrame, model: QualityModel, confidence: float, quotas: np.ndarray
+) -> dict[str, _Examples]:
+    """For each view, about ``quotas[label]`` of the documents that the other view is sure have that label."""
     lessons = []
     for pupil, teacher in zip(VIEWS, reversed(VIEWS)):
         chance = F.col(f"scores.{teacher}_score")
@@ -143,7 +145,9 @@ def _scored(described: DataFrame, model: QualityModel) -> DataFrame:
     return described.withColumn("scores", scores(*_FEATURES))
 
 
-def _matrices(content: pa.Array, layout: pa.Array, source_slot: pa.Array, language_slot: pa.Array) -> dict[str, np.ndarray]:
+def _matrices(
+    content: pa.Array, layout: pa.Array, source_slot: pa.Array, language_slot: pa.Array
+) -> dict[str, np.ndarray]:
     tags = [np.eye(_SOURCE_SLOTS)[source_slot.to_numpy()], np.eye(_LANGUAGE_SLOTS)[language_slot.to_numpy()]]
     # A small value for the tags is a strong penalty on them: each is seen on only a few labelled rows.
     metadata = np.column_stack([unpack_features(layout, _LAYOUT_WIDTH), *(0.1 * tag for tag in tags)])
@@ -183,4 +187,6 @@ def _layout_features(text: bytes, words: int, compressor: zstandard.ZstdCompress
     size, word_size, line_size = np.log([len(text), len(text) / words, len(text) / len(lines)])
     shrinkage = np.log(len(compressor.compress(text)) / len(text))
     distinct_lines = len(set(lines)) / len(lines)
-    return [size, (size - 7) ** 2 / 4, word_size, word_size**2, line_size, distinct_lines, shrinkage, shrinkage * size / 7]
+    # With the second-order terms a linear model can prefer middling sizes, and expect long pages to compress better.
+    second_order = [(size - 7) ** 2 / 4, word_size**2, shrinkage * size / 7]
+    return [size, word_size, line_size, distinct_lines, shrinkage, *second_order]

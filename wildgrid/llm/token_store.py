@@ -115,7 +115,7 @@ class TokenStore:
     def _write_shard_table(self) -> None:
         sizes = sorted(self._stored().groupBy("shard").agg(F.max("end_in_shard")).collect())
         ends = accumulate(size for _, size in sizes)
-        rows = [{"shard": shard, "shard_start": end - size, "shard_end": end} for (shard, size), end in zip(sizes, ends)]
+        rows = [dict(shard=shard, shard_start=end - size, shard_end=end) for (shard, size), end in zip(sizes, ends)]
         table = self._spark.range(1, numPartitions=1).select(F.inline(constant(rows, f"array<struct<{_SHARDS}>>")))
         table.write.parquet(f"{self._folder}/shards")
 

@@ -92,7 +92,12 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The chance that a text is toxic, for documents other than those that the model was fitted on."""
-        return text_function(lambda texts: pa.array(self.classifier.chances(self.voters.examine(texts)[1])), "double")(text)
+
+        def chances(texts: pa.Array) -> pa.Array:
+            _, features = self.voters.examine(texts)
+            return pa.array(self.classifier.chances(features))
+
+        return text_function(chances, "double")(text)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = 20_000) -> tuple[DataFrame, ToxicityModel]:
@@ -100,7 +105,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = 20_0
 
     ``labels`` has a ``label`` for some ``doc_id``s, or for none. The lexicons are mined from at most ``training_rows``
     labelled documents, and the classifier is fitted on as many posterior labels; votes are counted on all documents.
-    A null text scores as an empty one. Repeated rows and null ids each keep their row, and other columns are ignored.
+    A null text scores as an empty one. Repeated rows and null ids each keep their row, other columns are ignored, and
+    an empty table gives no scores.
     """
     docs, labels = docs.select("doc_id", "text"), materialise(usable_labels(labels))
     voters = Voters(mine_lexicons(docs.join(lookup_table(bounded_sample(labels, training_rows)), "doc_id")))
