@@ -50,12 +50,13 @@ def candidate_pairs(
     shape wherever the partner could be within reach, so intersections, distances up to the reach and relations are
     exact. Pairs whose boxes share more than a tile are rare, and meet whole on a much coarser grid.
     """
-    tile_size = f"IF(_vast, {64 * size}D, {size}D)"
-    sides = (
-        tiled(views_for_shapes(layer, side, size, reach), side, tile_size)
-        for layer, side in ((left, "left"), (right, "right"))
-    )
-    return responsible_pairs(matched(*sides, tile_size, [*on, "_vast"]), size)
+    sides = (_tiled_views(layer, side, size, reach) for layer, side in ((left, "left"), (right, "right")))
+    return responsible_pairs(matched(*sides, _tile_size(size), [*on, "_vast"]), size)
+
+
+def right_side_bytes(layer: DataFrame, size: float) -> int:
+    """What a layer weighs as the right side of ``candidate_pairs``, with all its views and their copies."""
+    return _tiled_views(layer, "right", size, 0.0).agg(F.sum(F.octet_length("right_geom") + 128)).first()[0] or 0
 
 
 def intersecting_pairs(left: DataFrame, right: DataFrame, size: float = 1.0) -> DataFrame:
@@ -174,6 +175,14 @@ def relation_counts(left: DataFrame, right: DataFrame, on: Sequence[str], size:
     return meeting.unionByName(everything).groupBy(*on, "matrix").agg(F.sum("pairs").alias("pairs")).where("pairs > 0")
 
 
+def _tiled_views(layer: DataFrame, side: str, size: float, reach: float) -> DataFrame:
+    return tiled(views_for_shapes(layer, side, size, reach), side, _tile_size(size))
+
+
+def _tile_size(size: float) -> str:
+    return f"IF(_vast, {64 * size}D, {size}D)"
+
+
 def _overlay(operation: str) -> Column:
     if operation not in OVERLAYS:
         raise ValueError(f"unknown overlay {operation!r}; use one of {', '.join(OVERLAYS)}")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wildgrid.operators.grid import dissolve_cells
+from wildgrid.operators.joins import right_side_bytes
 from wildgrid.operators.rows import line_layer, placed_once, polygon_layer, status_filter
 from wildgrid.sources.indexes import block_degrees
 from wildgrid.sources.tables import read_table, table_bytes, table_fingerprint
@@ -16,10 +17,7 @@ NOT_THREATENED = ("LC", "NT")
 # The side in degrees of the coarsest join tiles where one side is the territories, few of which are larger.
 TERRITORY_TILE = 64.0
 
-_BROADCAST_BYTES = 64 << 20
-
-# Joins broadcast a shape's tiled copies, not the shape. Its views and tiles are allowed for with this factor.
-_TILED_COPIES = 32
+_BROADCAST_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -67,11 +65,9 @@ class Inputs:
         return dissolve_cells(self.parcels(), ["wdpa_id"], size)
 
     def territories(self) -> DataFrame:
-        """Marked for broadcast if their shapes are measured to be small, which spares the other side its shuffle."""
-        rows = self.table("territories").select("territory_id", "geom")
-        shape_bytes = rows.agg(F.sum(F.octet_length("geom"))).first()[0] or 0
-        layer = polygon_layer(rows)
-        return F.broadcast(layer) if shape_bytes * _TILED_COPIES <= _BROADCAST_BYTES else layer
+        """Marked for broadcast if they are measured to be small once tiled, which spares the other side a shuffle."""
+        layer = polygon_layer(self.table("territories").select("territory_id", "geom"))
+        return F.broadcast(layer) if right_side_bytes(layer, TERRITORY_TILE) <= _BROADCAST_BYTES else layer
 
     def lines(self, kind: str) -> DataFrame:
         return line_layer(self.table("line_features").where(F.col("kind") == kind).select("line_id", "geom"))
