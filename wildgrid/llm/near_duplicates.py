@@ -79,8 +79,10 @@ def shingle_weights(docs: DataFrame, width: int) -> ShingleWeights:
             total += flat_bytes(batch["counts"])[0].view(np.uint32).reshape(len(batch), -1).sum(axis=0, dtype=np.int64)
         yield pa.record_batch({"part": part, "counts": [total.tobytes()]})
 
+    # Sums are taken in two levels, so that no task reads from all the tasks of a large scan.
     schema = "part long, counts binary"
-    parts = docs.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add_up, schema)
+    parts = docs.select("text").mapInArrow(count, schema).withColumn("branch", F.expr("spark_partition_id() DIV 1024"))
+    parts = parts.groupBy("part", "branch").applyInArrow(add_up, schema).groupBy("part").applyInArrow(add_up, schema)
     frequency = np.zeros((_COUNTER_PARTS, _COUNTERS // _COUNTER_PARTS))
     for row in parts.collect():
         frequency[row.part] = np.frombuffer(row.counts, np.int64)

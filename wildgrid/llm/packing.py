@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wildgrid.llm.frames import broadcast_object
+from wildgrid.llm.frames import broadcast_object, shuffle_partitions
 from wildgrid.llm.text import offsets_of, ranges, slices, word_hashes
 from wildgrid.llm.tokens import Encoder
 
@@ -16,6 +16,7 @@ _PIECES = (
     " ids binary"
 )
 _ROW_BYTES = 256
+_MOST_SHARDS_PER_TASK = 64
 _DOCUMENT_BITS = np.uint64(24)
 
 
@@ -42,7 +43,8 @@ def pack_by_retrieval(docs: DataFrame, encoder: Encoder, window: int = 1024, sha
         return _pack(rows, shared.value, window)
 
     dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))
-    return dealt.repartitionById(shards, "shard").groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    tasks = max(min(shards, shuffle_partitions(docs)), shards // _MOST_SHARDS_PER_TASK)
+    return dealt.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, _PIECES)
 
 
 class Bm25Index:
