@@ -69,14 +69,14 @@ def shingle_weights(docs: DataFrame, width: int) -> ShingleWeights:
         for texts in (part for batch in batches for part in slices(batch["text"])):
             np.add.at(counts, _counter(np.concatenate([own for own, _ in shingle_counts(texts, width)])), 1)
         if counts.any():
-            parts = [part.tobytes() for part in np.split(counts.astype(np.uint32), _COUNTER_PARTS)]
+            parts = [part.tobytes() for part in np.split(counts, _COUNTER_PARTS)]
             yield pa.record_batch({"part": np.arange(_COUNTER_PARTS), "counts": parts})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(_COUNTERS // _COUNTER_PARTS, np.int64)
         for batch in batches:
             part = batch["part"][:1]
-            total += flat_bytes(batch["counts"])[0].view(np.uint32).reshape(len(batch), -1).sum(axis=0, dtype=np.int64)
+            total += flat_bytes(batch["counts"])[0].view(np.int64).reshape(len(batch), -1).sum(axis=0)
         yield pa.record_batch({"part": part, "counts": [total.tobytes()]})
 
     # Sums are taken in two levels, so that no task reads from all the tasks of a large scan.
