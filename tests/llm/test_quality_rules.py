@@ -26,8 +26,8 @@ def measures(text: str | None) -> tuple:
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
-def distance(counts: list[int], reference: list[float]) -> float:
-    pairs = [(count / sum(counts), share) for count, share in zip(counts, reference, strict=True)]
+def distance(counts: list[int], usual: list[float]) -> float:
+    pairs = [(count / sum(counts), share) for count, share in zip(counts, usual, strict=True)]
     return math.sqrt(sum(own * math.log2(2 * own / sum(pair)) for pair in pairs for own in pair if own) / 2)
 
 
@@ -72,7 +72,7 @@ def test_junk_goes_and_prose_stays_whatever_its_tag(spark, profiles):
     rows += [(0, prose(rng, n, "de"), tag, "prose") for n in (50, 60, 90, 2000) for tag in ("de", "en", None, "xx")]
     found = assess_quality(frame(spark, DOCUMENTS, rows), profiles).collect()
     assert [row.kept for row in found] == [row.document.source == "prose" for row in found]
-    assert {row.reference_lang for row in found if row.n_words == 2000} == {"de", None}
+    assert {row.profile_lang for row in found if row.n_words == 2000} == {"de", None}
 
 
 def test_an_empty_table_has_no_profiles_and_no_verdicts(spark):

@@ -57,7 +57,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and judge it by how far it lies from the profile of its language."""
     docs = read_documents(spark, data_dir)
     assessed = assess_quality(docs, language_profiles(docs))
-    distances = ("class_distance", "word_distance", "reference_lang")
+    distances = ("class_distance", "word_distance", "profile_lang")
     return assessed.select("document.doc_id", *MEASURES, "base_failed", "kept", *distances)
 
 

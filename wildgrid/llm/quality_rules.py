@@ -5,7 +5,7 @@ words. Shouting, symbol runs, keyword lists and stuffing each move one of them f
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,11 +18,12 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 # Character classes: running text (small or caseless letters and white space), capitals, digits, plain punctuation,
 # emphatic punctuation and markup symbols. Whatever is in none of them forms a last class.
-_RUNNING_TEXT = r"a-z\x20\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}"
+_RUNNING_TEXT = r"\x09-\x0D\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _SYMBOLS = r"#*$%&|<>"
 _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、。，""", r"!?¡¿", _SYMBOLS)
 
 _COMMON_WORD_LETTERS = 4
+_LEAST_SHORT_WORDS = 5
 _PROFILE = "struct<lang string, classes array<double>, words array<string>, word_shares array<double>>"
 
 
@@ -52,7 +53,7 @@ def language_profiles(
     """Learn the profile of each ``lang`` from all of its documents that are long enough to be judged.
 
     A language needs ``min_documents`` of them and ``min_share`` of all, which also bounds the number of profiles.
-    The corpus may hold junk: class shares are medians, and texts of very few distinct words are not counted for words.
+    The corpus may hold junk: class shares are medians, and words are not counted in texts of very few short ones.
     """
     texts = docs.where(F.col("lang").isNotNull() & _has_words(F.col("text"), limits.min_words)).select("lang", "text")
     shares = texts.select("lang", F.explode(F.array(_shares(_class_counts(F.col("text"))))).alias("shares"))
@@ -62,15 +63,16 @@ def language_profiles(
     enough = max(min_documents, min_share * docs.count())
     classes = {row.lang: row.classes for row in languages.where(F.col("documents") >= enough).collect()}
 
-    def tally(words: Column) -> Column:
+    def tally(words: Column, short: Column) -> Column:
         """One for each short word, and the number of all words under the null word."""
-        ones = F.transform(_short(words), lambda word: F.struct(word.alias("word"), F.lit(1).alias("n")))
+        ones = F.transform(short, lambda word: F.struct(word.alias("word"), F.lit(1).alias("n")))
         total = F.struct(F.lit(None).cast("string").alias("word"), F.size(words).alias("n"))
-        return F.when(F.size(F.array_distinct(words)) > 2 * F.sqrt(F.size(words)), F.array_append(ones, total))
+        return F.when(F.size(F.array_distinct(short)) >= _LEAST_SHORT_WORDS, F.array_append(ones, total))
 
+    tallies = let(_words(F.col("text")), lambda words: let(_short(words), lambda short: tally(words, short)))
     counts = (
         texts.where(F.col("lang").isin(list(classes)))
-        .select("lang", F.inline(let(_words(F.col("text")), tally)))
+        .select("lang", F.inline(tallies))
         .groupBy("lang", "word")
         .agg(F.sum("n").alias("n"))
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
@@ -92,8 +94,9 @@ def assess_quality(docs: DataFrame, profiles: Sequence[LanguageProfile], limits:
     ``base_failed`` marks texts that are too short, null and empty ones included, or that lie mostly in three-word
     windows which recur. The others are ``kept`` if both distances are within their limits, which are widened by the
     sampling noise of a text's length. A text that does not fit its ``lang``, or has none, is measured against the
-    ``reference_lang`` that it fits best, so a wrong tag does not reject it. A language without a profile has null
-    distances and only the base rules. Rows are judged one by one, whatever their ids and other columns.
+    ``profile_lang`` that it fits best, so a wrong tag does not reject it. A language without a profile has null
+    distances and only the base rules. Rows are judged one by one, whatever their ids and other columns, and no rows
+    give no verdicts.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
 
@@ -107,7 +110,8 @@ def assess_quality(docs: DataFrame, profiles: Sequence[LanguageProfile], limits:
             _words_in_repeats(words),
         )
         fit = let(_short(words), lambda short: _best_fit(profiles, limits, classes, short, F.size(words)))
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in zip(MEASURES, measures)), fit.alias("fit"))
+        named = (value.cast("bigint").alias(name) for name, value in zip(MEASURES, measures))
+        return F.struct(*named, fit.alias("fit"))
 
     # A generator keeps a filter on the verdict from being pushed down, which would compute all of this again.
     assessed = let(_words(text), lambda words: let(_class_counts(text), lambda classes: assess(words, classes)))
@@ -115,7 +119,7 @@ def assess_quality(docs: DataFrame, profiles: Sequence[LanguageProfile], limits:
     too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words")
     base_failed = (F.col("n_words") < limits.min_words) | too_repetitive
     kept = ~base_failed & F.coalesce(F.col("fit.strain") <= 1, F.lit(True))
-    distances = ("fit.class_distance", "fit.word_distance", "fit.reference_lang")
+    distances = ("fit.class_distance", "fit.word_distance", "fit.profile_lang")
     return rows.select("document", *MEASURES, base_failed.alias("base_failed"), kept.alias("kept"), *distances)
 
 
@@ -132,13 +136,13 @@ def _short(words: Column) -> Column:
 
 
 def _class_counts(text: Column) -> Column:
-    """Running text is taken out first, which leaves the other patterns a tenth of the characters to look at."""
+    """Spaces and a to z are taken out first, which leaves the slow Unicode patterns a tenth of the characters."""
 
     def count(rest: Column) -> Column:
         marked = F.array(*(F.length(F.regexp_replace(rest, f"[^{signs}]+", "")) for signs in _MARKED_CLASSES))
         return _with_remainder(F.array_prepend(marked, F.length(text) - F.length(rest)), F.length(text))
 
-    return let(F.regexp_replace(text, f"[{_RUNNING_TEXT}]+", ""), count)
+    return let(F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), f"[{_RUNNING_TEXT}]+", ""), count)
 
 
 def _total(values: Column) -> Column:
@@ -154,24 +158,45 @@ def _shares(counts: Column) -> Column:
 
 
 def _words_in_repeats(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting by 64-bit hash puts such side by side."""
+    """How many words lie in a three-word window that occurs twice.
 
-    def window(word: Column, at: Column) -> Column:
-        return F.struct(F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)).alias("key"), at.alias("at"))
+    Sorting puts equal windows side by side. Numbers sort fastest, so all windows go first as a short hash with their
+    position in the low bits, and only those that share a hash are then sorted by their words.
+    """
+
+    def window(at: Column) -> list[Column]:
+        return [F.get(words, at + step) for step in range(3)]
+
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.hash(*window(at)).cast("bigint"), 32).bitwiseOR(at)
+
+    def spelled(number: Column) -> Column:
+        at = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(at)).alias("key"), at.alias("at"))
+
+    starts = F.when(F.size(words) > 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(F.array())
+    suspects = _recurring(F.transform(starts, hashed), lambda number: F.shiftright(number, 32))
+    repeated = _recurring(F.transform(suspects, spelled), lambda own: own.key)
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated.at, lambda at: F.array(at, at + 1, at + 2)))))
+
+
+def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. They must sort by that key."""
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        def has_one(own: Column, place: Column) -> Column:
+            return (key(own) == key(F.get(ordered, place - 1))) | (key(own) == key(F.get(ordered, place + 1)))
 
-    def recurring(windows: Column) -> Column:
-        return F.filter(windows, lambda own, n: (own.key == F.get(windows, n - 1).key) | (own.key == F.get(windows, n + 1).key))
+        return F.filter(ordered, has_one)
 
-    windows = F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window))
-    covered = F.transform(let(windows, recurring), lambda own: F.array(own.at, own.at + 1, own.at + 2))
-    return F.size(F.array_distinct(F.flatten(covered)))
+    return let(F.sort_array(values), with_equal_neighbour)
 
 
-def _distance(counts: Column, reference: Column) -> Column:
+def _distance(counts: Column, usual: Column) -> Column:
     def term(own: Column, other: Column) -> Column:
         return F.when(own > 0, own * F.log2(2 * own / (own + other))).otherwise(own)
 
-    divergence = _total(F.zip_with(_shares(counts), reference, lambda p, q: (term(p, q) + term(q, p)) / 2))
+    divergence = _total(F.zip_with(_shares(counts), usual, lambda p, q: (term(p, q) + term(q, p)) / 2))
     return F.sqrt(F.abs(divergence))
 
 
@@ -198,7 +223,7 @@ def _best_fit(
                 F.greatest(distance[0] / class_limit, distance[1] / word_limit).alias("strain"),
                 distance[0].alias("class_distance"),
                 distance[1].alias("word_distance"),
-                profile.lang.alias("reference_lang"),
+                profile.lang.alias("profile_lang"),
             ),
         )
 
