@@ -4,7 +4,7 @@ Each is a loop of Spark jobs that runs until nothing changes, and writes every s
 that run inside tasks are nested, so that they are shipped by value and executors need only NumPy and Arrow.
 """
 
-import itertools
+import functools
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -24,28 +24,32 @@ def connected_components(edges: DataFrame, edges_per_task: int = 1_000_000) -> D
     their roots, and those links are the next, smaller graph. Roots are chosen by a hash that changes at each step, so
     the expected number of steps is logarithmic even for one long chain (Boegeholz, Brand and Todor 2020).
     """
-    labels = None
+    steps = []
     edges = edges.select("a", "b")
-    for step in itertools.count():
-        contracted = edges.mapInArrow(_local_roots(step, edges_per_task), "node long, root long")
+    while True:
+        contracted = edges.mapInArrow(_local_roots(len(steps), edges_per_task), "node long, root long")
         seen = contracted.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots"))
         seen, links = materialise_measured(seen, F.sum(F.size("roots") - 1))
-        if labels is None:
-            labels = seen.selectExpr("node", "roots[0] AS root")
-        else:
-            moved = labels.join(seen.withColumnRenamed("node", "root"), "root", "left")
-            labels = moved.selectExpr("node", "coalesce(roots[0], root) AS root")
+        steps.append(seen.selectExpr("node", "roots[0] AS root"))
         if not links:
             break
-        both_ways = "inline(array(struct(roots[0] AS a, other AS b), struct(other AS a, roots[0] AS b)))"
-        edges = (
-            seen.selectExpr("roots", "explode(slice(roots, 2, size(roots))) AS other")
-            .selectExpr(both_ways)
-            .distinct()
-            .repartition(1 + 2 * links // edges_per_task, "a")
-        )
-    least = labels.groupBy("root").agg(F.min("node").alias("component"))
-    return labels.join(least, "root").select("node", "component")
+        edges = seen.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b")
+        if links <= edges_per_task:
+            edges = edges.coalesce(1)
+        else:
+            both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+            edges = both_ways.distinct().repartition(1 + 2 * links // edges_per_task, "a")
+
+    # The steps are joined from the last and smallest, so the nodes themselves take part in one join only.
+    first, *later = steps
+    roots = first.groupBy("root").agg(F.min("node").alias("component"))
+    if later:
+        final = functools.reduce(_followed_by, reversed(later)).toDF("root", "final")
+        roots = materialise(roots.join(final, "root", "left").withColumn("final", F.coalesce("final", "root")))
+        least = materialise(roots.groupBy("final").agg(F.min("component").alias("component")))
+        roots = roots.drop("component").join(least, "final")
+    # Stored, so that adaptive execution can split the join on the root of a giant component.
+    return first.join(materialise(roots), "root").select("node", "component")
 
 
 def cheapest_sources(
@@ -114,6 +118,11 @@ def follow_to_end(links: DataFrame) -> DataFrame:
     return paths.where("next IS NULL").drop("next")
 
 
+def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    moved = earlier.join(later.toDF("root", "onward"), "root", "left")
+    return moved.selectExpr("node", "coalesce(onward, root) AS root")
+
+
 def _local_roots(step: int, edges_per_task: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         both_ends = np.concatenate([batch[end].to_numpy() for end in "ab" for batch in batches])
