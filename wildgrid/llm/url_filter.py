@@ -53,14 +53,16 @@ def listed_rule(url: Column, rules: Sequence[ListedRule]) -> Column:
     ordered = constant([rule._asdict() for rule in sorted(rules, key=lambda r: -len(r.host + r.path))], _LISTED)
 
     def fitting(own: Column) -> Column:
-        dot = F.lit(".")
-        return F.filter(ordered, lambda r: F.concat(dot, own[0]).endswith(F.concat(dot, r.host)) & own[1].startswith(r.path))
+        def in_domain(rule: Column) -> Column:
+            return (own[0] == rule.host) | own[0].endswith(F.concat(F.lit("."), rule.host))
+
+        return F.filter(ordered, lambda rule: in_domain(rule) & own[1].startswith(rule.path))
 
     return F.get(let(F.array(url_host(url), url_path(url)), fitting), 0)
 
 
 def seed_labels(pages: DataFrame, rules: Sequence[ListedRule], abuse_words: Sequence[str] = ABUSE_WORDS) -> DataFrame:
-    """``url`` and ``blocked`` for a crawl that nobody has reviewed: blocked by the list, or by a word in the host.
+    """``url`` and ``blocked`` for a crawl that has no labels yet: blocked by the list, or by a word in the host.
 
     All other URLs count as allowed, so the confidence of a rule that is mined from these labels errs on the low side.
     """
@@ -92,15 +94,16 @@ def mine_block_rules(
     if blocked < least:
         return labelled.sparkSession.range(0).selectExpr("array('') AS tokens", "0L AS support", "0D AS confidence")
 
-    evidence = (F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence"))
-    postings = urls.select("*", F.explode("url_tokens").alias("token"))
-    frequent = postings.groupBy("token").agg(*evidence, F.count("*").alias("urls")).where(F.col("support") >= least)
-    frequent = lookup_table(frequent)
+    # A site's URLs often differ only in numbers, so evidence is gathered once for all that have the same tokens.
+    kinds = materialise(urls.groupBy("url_tokens").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("bad")))
+    evidence = (F.sum("bad").alias("support"), (F.sum("bad") / F.sum("urls")).alias("confidence"))
+    by_token = kinds.select("*", F.explode("url_tokens").alias("token")).groupBy("token")
+    frequent = lookup_table(by_token.agg(*evidence, F.sum("urls").alias("urls")).where(F.col("support") >= least))
     baskets = materialise(_baskets(urls.where("blocked"), frequent, tokens_per_basket))
     model = FPGrowth(minSupport=min(1.0, (least - 0.5) / blocked)).fit(baskets)
     candidates = _rarest_first(model.freqItemsets.where(F.size("items") <= max_rule_tokens), frequent)
 
-    rules = _matches(urls, candidates).groupBy("tokens").agg(*evidence)
+    rules = _matches(kinds, candidates).groupBy("tokens").agg(*evidence)
     rules = materialise(rules.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
     containing = _matches(rules.select(F.col("tokens").alias("url_tokens")), rules)
     redundant = containing.where(F.size("tokens") < F.size("url_tokens")).select(F.col("url_tokens").alias("tokens"))
@@ -112,13 +115,14 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
 
     A listed rule decides where one fits. Elsewhere a URL is blocked if it has all tokens of a mined rule, and
     ``mined_rule`` and ``confidence`` name the surest such rule; ties go by support and then by tokens. A null or
-    malformed URL has an empty host and path and is allowed. Repeated rows and null ids each keep their row, and other
-    columns are ignored.
+    malformed URL has an empty host and path and is allowed. Repeated rows and null ids each keep their row, other
+    columns are ignored, and no rows give no verdicts.
     """
     url = F.coalesce(F.col("url"), F.lit(""))
     pages = pages.select("page_id", url.alias("url"), F.explode(F.array(listed_rule(url, listed))).alias("listed"))
     unlisted = pages.where("listed IS NULL").select("url").distinct().withColumn("url_tokens", url_tokens(url))
-    best = _matches(unlisted, mined).groupBy("url").agg(F.max(F.struct("confidence", "support", "tokens")).alias("best"))
+    surest = F.max(F.struct("confidence", "support", "tokens"))
+    best = _matches(unlisted, mined).groupBy("url").agg(surest.alias("best"))
     return pages.join(materialise(best), "url", "left").select(
         "page_id",
         url_host(url).alias("host"),
