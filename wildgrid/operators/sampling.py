@@ -28,17 +28,18 @@ def covered_share(layer: DataFrame, key: str, cover: DataFrame, points: int) ->
     layer = materialise(layer.select(key, "geom", geo.area("geom").alias("area"), geo.length("geom").alias("length")))
     spacing = F.greatest(F.sqrt(F.max("area") / points), F.max("length") / _STEPS_PER_OUTLINE)
     lattices = layer.groupBy(key).agg(spacing.alias("spacing"), F.max("area").alias("largest"))
-    polygons = layer.join(lattices, key)
+    polygons = layer.join(lattices, key).selectExpr("*", "explode(sequence(0, int(area = largest))) AS is_speck")
 
-    sampled = polygons.select(key, "spacing", F.inline(geo.sample_patches("geom", "spacing")))
-    inner = with_costly(polygons.where("area = largest"), "inner", geo.box(geo.interior_point("geom")))
-    speck = geo.rectangle(boxes.widened("inner", _SPECK_DEG))
-    specks = inner.select(key, F.lit(_SPECK_DEG), F.inline(geo.sample_patches(speck, _SPECK_DEG)))
-    patches = sampled.union(specks).groupBy(key, *_PATCH).agg(_any_of("bits").alias("bits"))
+    is_speck = F.col("is_speck") == 1
+    polygons = with_costly(polygons, "inner", F.when(is_speck, geo.box(geo.interior_point("geom"))))
+    shape = F.when(is_speck, geo.rectangle(boxes.widened("inner", _SPECK_DEG))).otherwise(F.col("geom"))
+    polygons = polygons.withColumn("spacing", F.when(is_speck, _SPECK_DEG).otherwise(F.col("spacing")))
+    patches = materialise(polygons.select(key, "spacing", F.inline(geo.sample_patches(shape, "spacing"))))
 
     edges = (f"(patch_{axis} + {far}) * {_PATCH_SIDE} * spacing" for far in (0, 1) for axis in "xy")
-    pairs = envelope_join(patches.withColumn("box", boxes.box(*edges)), with_box(cover.select("geom")))
-    under_cover = pairs.select(*patches.columns, geo.sample_bits("right_geom", *_PATCH).alias("covering"))
+    places = patches.select(key, *_PATCH).distinct().withColumn("box", boxes.box(*edges))
+    pairs = envelope_join(places, with_box(cover.select("geom")))
+    under_cover = pairs.select(key, *_PATCH, geo.sample_bits("right_geom", *_PATCH).alias("covering"))
     return (
         under_cover.unionByName(patches, allowMissingColumns=True)
         .groupBy(key, *_PATCH)

@@ -58,11 +58,11 @@ def species_protected_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_protected_share(spark: SparkSession, data_dir: str, points: int = 4096) -> DataFrame:
+def approx_protected_share(spark: SparkSession, data_dir: str, points: int = 1024) -> DataFrame:
     """A quick estimate of each species' protected share, for screening before the exact overlay.
 
-    It counts sample points, of which a species' largest polygon gets about so many. The error is near 1% at 4,096, and
-    halves with four times as many.
+    It counts sample points, of which a species' largest polygon gets about so many. At 1,024 most estimates are within
+    0.01, and four times as many at least halve the error.
     """
     inputs = Inputs(spark, data_dir)
     return covered_share(inputs.species_polygons(), "id_no", inputs.parcels(), points)
