@@ -76,6 +76,18 @@ def test_many_long_equal_urls_do_not_explode_the_mining(spark):
     assert [row.tokens for row in mine_block_rules(frame(spark, LABELLED, rows)).collect()] == [["host:bad"]]
 
 
+@pytest.mark.parametrize("long_urls", [1, 2, 3])
+def test_a_rule_of_weak_tokens_is_found_in_long_and_short_urls(spark, long_urls):
+    """Twelve words each say more than ``free`` or ``prize``, yet only those two together are sure enough."""
+    words = "/".join(f"w{letter}" for letter in "abcdefghijkl")
+    rows = [(f"http://free.org/prize/{words * (n < long_urls)}/{n}", True) for n in range(3)]
+    rows += [(f"http://other.org/{words}/{n}", n < 5) for n in range(10)]
+    rows += [(f"http://{page}/{n}", False) for page in ("free.org", "other.org/prize") for n in range(40)]
+    rows += [(f"http://{page}/{words}", False) for page in ("free.org", "other.org/prize")]
+    found = mine_block_rules(frame(spark, LABELLED, rows)).collect()
+    assert [(set(row.tokens), row.support) for row in found] == [({"host:free", "path:prize"}, 3)]
+
+
 def test_an_empty_table_has_no_rules_and_no_verdicts(spark):
     pages = frame(spark, PAGES, [])
     assert judge_urls(pages, [], mine_block_rules(seed_labels(pages, []))).collect() == []

@@ -1,5 +1,7 @@
 """Judging URLs by listed rules and by association rules, written in Spark's built-in functions and FP-growth alone."""
 
+import functools
+import math
 import string
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -81,9 +83,9 @@ def mine_block_rules(
 ) -> DataFrame:
     """Mine the combinations of ``tokens`` that predict ``blocked`` for a ``url``, with ``support`` and ``confidence``.
 
-    A rule must hold for ``min_urls`` and for ``min_support`` of the blocked URLs. FP-growth lists every subset of a
-    frequent basket, so a blocked URL's basket has only its ``tokens_per_basket`` most telling tokens; support and
-    confidence are then counted on all tokens of all URLs. A rule that contains a shorter one is dropped.
+    A rule must hold for ``min_urls`` and for ``min_support`` of the blocked URLs, and contain no shorter rule. All
+    such rules are found. FP-growth lists every subset of a frequent basket, so in baskets of more than
+    ``tokens_per_basket`` the short combinations are counted directly instead.
 
     A repeated URL counts once, as blocked if any of its rows says so. Rows with a null URL or label are ignored.
     """
@@ -99,9 +101,11 @@ def mine_block_rules(
     evidence = (F.sum("bad").alias("support"), (F.sum("bad") / F.sum("urls")).alias("confidence"))
     by_token = kinds.select("*", F.explode("url_tokens").alias("token")).groupBy("token")
     frequent = lookup_table(by_token.agg(*evidence, F.sum("urls").alias("urls")).where(F.col("support") >= least))
-    baskets = materialise(_baskets(urls.where("blocked"), frequent, tokens_per_basket))
-    model = FPGrowth(minSupport=min(1.0, (least - 0.5) / blocked)).fit(baskets)
-    candidates = _rarest_first(model.freqItemsets.where(F.size("items") <= max_rule_tokens), frequent)
+
+    # A token that is a rule by itself can be part of no other.
+    baskets = materialise(_baskets(urls.where("blocked"), frequent.where(F.col("confidence") < min_confidence)))
+    combinations = _frequent_combinations(baskets, least, max_rule_tokens, tokens_per_basket)
+    candidates = _rarest_first(materialise(combinations.union(frequent.select(F.array("token"))).distinct()), frequent)
 
     rules = _matches(kinds, candidates).groupBy("tokens").agg(*evidence)
     rules = materialise(rules.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
@@ -134,13 +138,36 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     )
 
 
-def _baskets(urls: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    """For each URL, the ``items``: its frequent tokens of the highest confidence."""
+def _baskets(urls: DataFrame, tokens: DataFrame) -> DataFrame:
+    """For each URL that has some of the tokens, those in order as its ``items``."""
     key = F.xxhash64("url_tokens").alias("key")
-    postings = urls.select(key, F.explode("url_tokens").alias("token")).join(frequent, "token")
-    telling = F.sort_array(F.collect_set(F.struct("confidence", "token")), asc=False)
-    baskets = materialise(postings.groupBy("key").agg(F.slice(telling.token, 1, size).alias("items")))
-    return urls.select(key).join(baskets, "key", "left").select(F.coalesce("items", F.array()).alias("items"))
+    postings = urls.select(key, F.explode("url_tokens").alias("token")).join(tokens, "token")
+    baskets = materialise(postings.groupBy("key").agg(F.sort_array(F.collect_set("token")).alias("items")))
+    return urls.select(key).join(baskets, "key").select("items")
+
+
+def _frequent_combinations(baskets: DataFrame, least: float, most_items: int, short_size: int) -> DataFrame:
+    """Sorted ``items``, among which is every combination of up to ``most_items`` that ``least`` baskets have.
+
+    Such a combination has half of that support in the short baskets or in the long ones, so each part is mined alone.
+    """
+    half = math.ceil(least / 2)
+    short, long = baskets.where(F.size("items") <= short_size), baskets.where(F.size("items") > short_size)
+    counted = _subsets(long.groupBy("items").count(), most_items).groupBy("items").agg(F.sum("count").alias("freq"))
+    found = counted.where(F.col("freq") >= half)
+    if (n_short := short.count()) >= half:
+        found = found.union(FPGrowth(minSupport=(half - 0.5) / n_short).fit(short).freqItemsets)
+    return found.where(F.size("items") <= most_items).select(F.sort_array("items").alias("items"))
+
+
+def _subsets(baskets: DataFrame, most_items: int) -> DataFrame:
+    """Each subset of one to ``most_items`` of a basket's ``items``, with the basket's ``count``."""
+    levels = [baskets.selectExpr("cast(array() AS array<string>) AS items", "items AS later", "count")]
+    for _ in range(most_items):
+        chosen = levels[-1].select("*", F.posexplode("later").alias("place", "item"))
+        later = F.slice("later", F.col("place") + 2, F.size("later")).alias("later")
+        levels.append(chosen.select(F.array_append("items", F.col("item")).alias("items"), later, "count"))
+    return functools.reduce(DataFrame.union, levels[1:]).drop("later")
 
 
 def _rarest_first(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
