@@ -12,8 +12,10 @@ from tests.jobs.test_networks import least_connected
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose
 from tests.support.frames import frame
 from wildgrid.llm.fingerprints import WeightedSampler, fingerprint, likeness
-from wildgrid.llm.linking import link_within_groups
-from wildgrid.llm.near_duplicates import drop_near_duplicates, duplicate_classes, shingle_weights
+from wildgrid.llm.frames import broadcast_object
+from wildgrid.llm.linking import CROWD_BLOCKS, link_within_groups
+from wildgrid.llm.near_duplicates import drop_near_duplicates, duplicate_classes, shingle_weights, weighted_shingles
+from wildgrid.llm.rare_shingles import split_by_rare_shingles
 from wildgrid.llm.text import shingle_counts
 
 
@@ -70,7 +72,8 @@ def test_weights_are_tf_idf(spark):
     assert sorted(weights) == pytest.approx([np.sqrt(1 + np.log(10 / 7)), (1 + np.log(2)) * np.sqrt(1 + np.log(10))])
 
 
-def test_classes_equal_those_of_comparing_all_pairs(spark):
+@pytest.mark.parametrize("crowd_blocks", [CROWD_BLOCKS, 0])
+def test_classes_equal_those_of_comparing_all_pairs(spark, crowd_blocks):
     """A large family with strays, exact copies, a chain of edits, and short texts under the same boilerplate."""
     rng = random.Random(3)
     base, boilerplate, chain = prose(rng, 200), prose(rng, 60), [prose(rng, 200)]
@@ -92,11 +95,23 @@ def test_classes_equal_those_of_comparing_all_pairs(spark):
         neighbours[number] = np.flatnonzero(shared / (totals + row.sum() - shared) >= 0.8).tolist()
     expected = least_connected(neighbours)
 
-    assert dict(duplicate_classes(docs).collect()) == expected
+    assert dict(duplicate_classes(docs, crowd_blocks=crowd_blocks).collect()) == expected
     assert len({expected[texts.index(text)] for text in chain}) == 1
     assert all(expected[number] == number for number, text in enumerate(texts) if text.startswith(boilerplate))
 
 
+def test_rare_shingles_dismiss_a_template_and_find_the_source_of_its_edited_copies(spark):
+    rng = random.Random(4)
+    template, source = prose(rng, 150), prose(rng, 200)
+    pages = [f"{template} {prose(rng, 40)}" for _ in range(200)]
+    docs = documents(spark, [*pages, f"{pages[7]} again", source, *(edited(rng, source, 2) for _ in range(50))])
+    shingles = weighted_shingles("text", broadcast_object(spark, shingle_weights(docs, 5)))
+    members = docs.selectExpr("0 AS group", "doc_id AS node", "doc_id AS label", "text")
+    rows = split_by_rare_shingles(members, shingles, 0.8).collect()
+    assert {row.node: row.group for row in rows} == {7: 7, 200: 7} | dict.fromkeys(range(201, 252), 201)
+    assert [row.node for row in rows if row.central and row.group == 201] == [201]
+
+
 def test_linking_in_tiny_blocks_loses_no_link(spark):
     """Numbers are similar if they differ by one, so nearly every link crosses from one block to another."""
 

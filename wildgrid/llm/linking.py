@@ -19,37 +19,55 @@ from wildgrid.sources.scratch import materialise
 # Takes the number of one member of a tile and the numbers of others, and tells which of those are similar to it.
 Matcher = Callable[[int, np.ndarray], np.ndarray]
 
+CROWD_BLOCKS = 16
+
 _SCOUTS = 8
 _SMALL_GROUP = 256
 
 
 def link_within_groups(
-    members: DataFrame, matcher_for: Callable[[pa.Array], Matcher], block_bytes: int = 4 << 20
+    members: DataFrame,
+    matcher_for: Callable[[pa.Array], Matcher],
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+    crowd_blocks: int = CROWD_BLOCKS,
+    central: Column | bool = False,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """The least node of the ``component`` of each ``node`` that is similar to another member of one of its groups.
 
     ``members`` has ``group``, ``node`` and ``payload``; ``matcher_for`` prepares the test for a tile's payloads.
 
-    First every block is linked by itself, with a few scouts that visit all blocks of their group. That unites a family
-    of near copies at linear cost. Where a group of several blocks still has strays outside its largest component, they
-    then meet each other and that component. The result is that of testing all pairs of every group.
+    First every block is linked by itself, with scouts that visit all blocks of their group: a few drawn by hash, and
+    those marked ``central``. That unites a family of near copies at linear cost. Where a group of several blocks still
+    has strays outside its largest component, they then meet each other and that component. The result is that of
+    testing all pairs of every group.
+
+    A group with more than ``crowd_blocks`` blocks of strays is a crowd, too large for them all to meet. Its members go
+    to ``link_crowds``, each with the ``label`` of its component so far and the group's ``largest``. That gives links
+    between the labels ``a`` and members ``b``.
     """
-    members = materialise(members.select("group", "node", "payload", F.octet_length("payload").alias("bytes")))
+    details = (F.octet_length("payload").alias("bytes"), F.lit(central).alias("central"))
+    members = materialise(members.select("group", "node", "payload", *details))
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), _blocks(F.lit(True), block_bytes).alias("blocks"))
     divided = lookup_table(sizes.where("blocks > 1"))
 
     blocks = F.coalesce("blocks", F.lit(1))
-    is_scout = F.pmod(F.xxhash64("group", "node"), F.col("size")) < _SCOUTS
+    is_scout = F.col("central") | (F.pmod(F.xxhash64("group", "node"), F.col("size")) < _SCOUTS)
     visited = F.when(is_scout, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_own_block(blocks)))
     tiles = members.join(divided, "group", "left").withColumn("block", F.explode(visited))
     tiles = tiles.select(F.xxhash64("group", "block").alias("tile"), F.col("node").alias("label"), "payload")
-    components = _components(tiles, matcher_for)
+    components = _components(_tile_links(tiles, matcher_for))
     if divided.isEmpty():
         return components
 
     labelled = members.join(divided, "group", "left_semi").join(components, "node", "left")
-    labelled = materialise(labelled.withColumn("label", F.coalesce("component", "node")))
-    merged = _components(_stray_tiles(labelled, block_bytes), matcher_for)
+    labelled = _with_largest(materialise(labelled.withColumn("label", F.coalesce("component", "node"))))
+    layout = lookup_table(_stray_layout(labelled, block_bytes))
+    is_crowd = (F.col("stray_blocks") > crowd_blocks) & F.lit(link_crowds is not None)
+    links = _tile_links(_stray_tiles(labelled.join(layout.where(~is_crowd), "group")), matcher_for)
+    if not (crowds := layout.where(is_crowd)).isEmpty():
+        links = links.union(link_crowds(labelled.join(crowds, "group", "left_semi")))
+    merged = _components(links)
     moved = components.join(merged.toDF("component", "merged"), "component", "left")
     return moved.select("node", F.coalesce("merged", "component").alias("component")).union(merged).distinct()
 
@@ -65,24 +83,33 @@ def _own_block(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node"), blocks).cast("int")
 
 
-def _stray_tiles(labelled: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles that pair each block of strays with every block. The largest component's blocks do not meet each other."""
+def _with_largest(labelled: DataFrame) -> DataFrame:
     counts = labelled.groupBy("group", "label").count()
     largest = counts.groupBy("group").agg(F.max(F.struct("count", "label")).label.alias("largest"))
-    rows = labelled.join(lookup_table(largest), "group")
-    stray = F.col("label") != F.col("largest")
-    layout = rows.groupBy("group").agg(
-        _blocks(stray, block_bytes).alias("stray_blocks"), _blocks(~stray, block_bytes).alias("main_blocks")
-    )
-    stray_blocks, main_blocks = F.col("stray_blocks"), F.col("main_blocks")
+    return labelled.join(lookup_table(largest), "group").withColumn("stray", F.col("label") != F.col("largest"))
+
+
+def _stray_layout(labelled: DataFrame, block_bytes: int) -> DataFrame:
+    """For each group with strays, how many blocks they fill, and how many its largest component does."""
+    stray = F.col("stray")
+    blocks = (_blocks(stray, block_bytes).alias("stray_blocks"), _blocks(~stray, block_bytes).alias("main_blocks"))
+    return labelled.groupBy("group").agg(*blocks).where("stray_blocks > 0")
+
+
+def _stray_tiles(laid_out: DataFrame) -> DataFrame:
+    """Tiles that pair each block of strays with every block. The largest component's blocks do not meet each other."""
+    stray, stray_blocks, main_blocks = F.col("stray"), F.col("stray_blocks"), F.col("main_blocks")
     own = F.when(stray, _own_block(stray_blocks)).otherwise(stray_blocks + _own_block(main_blocks))
     partners = F.sequence(F.lit(0), stray_blocks - 1 + F.when(stray, main_blocks).otherwise(0))
-    paired = rows.join(lookup_table(layout.where(stray_blocks > 0)), "group").withColumn("other", F.explode(partners))
     tile = F.xxhash64("group", F.least(own, "other"), F.greatest(own, "other"))
-    return paired.select(tile.alias("tile"), "label", "payload")
+    return laid_out.withColumn("other", F.explode(partners)).select(tile.alias("tile"), "label", "payload")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return materialise(connected_components(links.distinct()))
 
 
-def _components(tiles: DataFrame, matcher_for: Callable[[pa.Array], Matcher]) -> DataFrame:
+def _tile_links(tiles: DataFrame, matcher_for: Callable[[pa.Array], Matcher]) -> DataFrame:
     def link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = (
             link
@@ -92,8 +119,7 @@ def _components(tiles: DataFrame, matcher_for: Callable[[pa.Array], Matcher]) ->
         for some in batched(links, 10_000):
             yield pa.record_batch(list(np.array(some, np.int64).T), ["a", "b"])
 
-    links = tiles.repartition("tile").sortWithinPartitions("tile", "label").mapInArrow(link_tiles, "a long, b long")
-    return materialise(connected_components(links.distinct()))
+    return tiles.repartition("tile").sortWithinPartitions("tile", "label").mapInArrow(link_tiles, "a long, b long")
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:

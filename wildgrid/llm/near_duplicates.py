@@ -2,6 +2,7 @@
 
 Signatures come from improved consistent weighted sampling and are cut into bands. Documents that share a band, and
 whose signatures largely agree, form families. Within each family the exact weighted Jaccard similarity decides.
+A huge family that is not one class, such as the pages of a template, is first split by its rare shingles.
 """
 
 import math
@@ -12,12 +13,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wildgrid.llm.fingerprints import SAMPLE_BYTES, WeightedSampler
 from wildgrid.llm.frames import broadcast_object, lookup_table
-from wildgrid.llm.linking import Matcher, link_within_groups
+from wildgrid.llm.linking import CROWD_BLOCKS, Matcher, link_within_groups
+from wildgrid.llm.rare_shingles import split_by_rare_shingles
 from wildgrid.llm.text import flat_bytes, offsets_of, ranges, shingle_counts, slices, text_function
 from wildgrid.sources.scratch import materialise
 
@@ -90,13 +92,29 @@ def shingle_weights(docs: DataFrame, width: int) -> ShingleWeights:
     return ShingleWeights(width, np.sqrt(1 + np.log(total / frequency.ravel().clip(1, total))).astype(np.float32))
 
 
-def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def weighted_shingles(text: Column | str, weights: Broadcast) -> Column:
+    """Each distinct ``shingle`` of the text with its ``weight``, and the ``total`` weight of the text."""
+
+    def listed(texts: pa.Array) -> pa.Array:
+        shingles, weight = zip(*weights.value.weighted_sets(texts))
+        lengths = [len(own) for own in weight]
+        totals = np.repeat([own.sum() for own in weight], lengths)
+        columns = [np.concatenate(shingles).view(np.int64), np.concatenate(weight), totals]
+        entries = pa.StructArray.from_arrays(columns, ["shingle", "weight", "total"])
+        return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), entries)
+
+    return text_function(listed, "array<struct<shingle long, weight double, total double>>")(text)
+
+
+def duplicate_classes(
+    docs: DataFrame, similarity: Similarity = Similarity(), crowd_blocks: int = CROWD_BLOCKS
+) -> DataFrame:
     """One row per ``doc_id`` with its ``class_id``: the least id that a chain of near duplicates links it to.
 
     Case and the kind of white space do not matter. A text of fewer words than a shingle matches only the same words,
     so null, empty and blank texts form one class. An id on several rows is one document, with the text whose shingles
     have the least digest. Rows without an id cannot be named and get no row. Other columns are ignored, and an
-    empty table has no classes.
+    empty table has no classes. ``crowd_blocks`` says from what size a family is split, which loses no link.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.where("node IS NOT NULL")
@@ -105,12 +123,11 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     first = (F.min("node").alias("node"), F.any_value("signature").alias("payload"), F.count("*").alias("copies"))
     originals = materialise(signed.groupBy("digest").agg(*first))
 
-    families = link_within_groups(_shared_bands(originals, similarity), lambda tile: _by_signature(tile, similarity))
+    buckets = _shared_bands(originals, similarity)
+    families = link_within_groups(buckets, lambda tile: _by_signature(tile, similarity), _taken_whole, crowd_blocks)
     wanted = families.join(signed, "node").select("node", "text_hash", F.col("component").alias("group"))
     members = texts.withColumn("text_hash", F.xxhash64("text")).join(lookup_table(wanted), ["node", "text_hash"])
-    components = link_within_groups(
-        members.withColumnRenamed("text", "payload"), lambda tile: _by_text(tile, weights.value, similarity.threshold)
-    )
+    components = _verified(members.withColumnRenamed("text", "payload"), weights, similarity.threshold, crowd_blocks)
 
     classes = originals.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
     classes = lookup_table(classes.select("digest", F.coalesce("component", "node").alias("class_id")))
@@ -156,6 +173,26 @@ def _shared_bands(originals: DataFrame, similarity: Similarity) -> DataFrame:
     return buckets.join(shared, "group", "left_semi").join(originals.select("node", "payload"), "node")
 
 
+def _taken_whole(crowd: DataFrame) -> DataFrame:
+    """A crowded bucket becomes one family unexamined, as texts can be told apart at linear cost and signatures not."""
+    return crowd.where("label != largest").selectExpr("label AS a", "largest AS b")
+
+
+def _verified(members: DataFrame, weights: Broadcast, threshold: float, crowd_blocks: int) -> DataFrame:
+    """The components that the exact similarity forms within the families."""
+
+    def by_text(tile: pa.Array) -> Matcher:
+        return _by_text(tile, weights.value, threshold)
+
+    def link_crowds(crowd: DataFrame) -> DataFrame:
+        groups = split_by_rare_shingles(crowd, weighted_shingles("payload", weights), threshold)
+        regrouped = crowd.select("node", "payload").join(lookup_table(groups), "node")
+        found = link_within_groups(regrouped, by_text, central=F.col("central"))
+        return found.join(crowd.select("node", "label"), "node").selectExpr("label AS a", "component AS b")
+
+    return link_within_groups(members, by_text, link_crowds, crowd_blocks)
+
+
 def _by_signature(signatures: pa.Array, similarity: Similarity) -> Matcher:
     samples = flat_bytes(signatures)[0].view(np.uint16).reshape(len(signatures), -1)
     least = similarity.least_agreement
