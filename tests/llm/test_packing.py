@@ -71,6 +71,35 @@ def test_sequences_hold_documents_of_one_topic(spark):
     assert mixed < 12 < len(sequences) / 5
 
 
+def bm25_scores(texts: list[str]) -> list[list[float]]:
+    """The score of every text for the distinct words of every text."""
+    counts = [Counter(text.split()) for text in texts]
+    spread = Counter(word for own in counts for word in own)
+    mean_length = sum(own.total() for own in counts) / len(texts)
+
+    def weight(word: str, own: Counter) -> float:
+        rarity = math.log(1 + (len(texts) - spread[word] + 0.5) / (spread[word] + 0.5))
+        return rarity * own[word] * 2.2 / (own[word] + 1.2 * (0.25 + 0.75 * own.total() / mean_length))
+
+    weights = [{word: weight(word, own) for word in own} for own in counts]
+    return [[sum(own[word] for word in query.keys() & own.keys()) for own in weights] for query in counts]
+
+
+def test_frequent_words_count_in_the_scores():
+    rng = random.Random(3)
+    texts = [" ".join(f"t{n % 3}word{rng.randrange(9)} w{rng.randrange(900)}" for _ in range(6)) for n in range(300)]
+    index = Bm25Index(pa.array(texts))
+    for seed, expected in enumerate(bm25_scores(texts)):
+        assert index.scores(seed).tolist() == pytest.approx(expected)
+
+
+def test_large_topics_are_kept_apart_too(spark):
+    rng = random.Random(2)
+    texts = [" ".join(f"topic{n % 12}word{rng.randrange(15)}" for _ in range(12)) for n in range(3600)]
+    sequences = grouped(pack_by_retrieval(documents(spark, texts), Encoder(), window=200).collect(), "sequence_id")
+    assert sum(len({piece.doc_id % 12 for piece in pieces}) > 1 for pieces in sequences.values()) < 12
+
+
 def test_packed_sequences_job(spark, small_tables, ids_of):
     ids = {row.doc_id: ids_of(row.text) for row in spark.read.parquet(f"{small_tables}/documents.parquet").collect()}
     pieces = jobs.packed_sequences(spark, small_tables).collect()

@@ -1,6 +1,7 @@
 """Packing documents into training sequences so that each sequence holds texts about the same things."""
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ _PIECES = (
 _ROW_BYTES = 256
 _MOST_SHARDS_PER_TASK = 64
 _DOCUMENT_BITS = np.uint64(24)
+_DENSE_SHARE = 0.04
 
 
 def pack_by_retrieval(docs: DataFrame, encoder: Encoder, window: int = 1024, shard_bytes: int = 8 << 20) -> DataFrame:
@@ -48,13 +50,12 @@ def pack_by_retrieval(docs: DataFrame, encoder: Encoder, window: int = 1024, sha
 
 
 class Bm25Index:
-    """An inverted index of one shard's texts, queried with all indexed words of one of them.
+    """An inverted index of one shard's texts, queried with all words of one of them.
 
-    Stop words are not indexed: those in more than ``stop_share`` of the texts, and in more than 32. Neither are words
-    of a single text, which can find no neighbour.
+    Every word counts, however frequent. Long posting lists are added up as rows of a matrix, which is only faster.
     """
 
-    def __init__(self, texts: pa.Array, k1: float = 1.2, b: float = 0.75, stop_share: float = 0.02):
+    def __init__(self, texts: pa.Array, k1: float = 1.2, b: float = 0.75):
         parts = [word_hashes(part) for part in slices(texts)]
         lengths = np.concatenate([np.diff(offsets) for _, offsets in parts])
         self._size = len(texts)
@@ -63,12 +64,9 @@ class Bm25Index:
         keys = np.concatenate([words for words, _ in parts]) << _DOCUMENT_BITS
         keys |= np.repeat(np.arange(self._size, dtype=np.uint64), lengths)
         keys, frequency = np.unique(keys, return_counts=True)
-        _, spread = np.unique(keys >> _DOCUMENT_BITS, return_counts=True)
-        useful = (spread > 1) & (spread <= max(32, stop_share * self._size))
-        indexed = np.repeat(useful, spread)
-        frequency, self._spread = frequency[indexed], spread[useful]
+        _, self._spread = np.unique(keys >> _DOCUMENT_BITS, return_counts=True)
         self._first_posting = offsets_of(self._spread)
-        self._texts = (keys[indexed] % (np.uint64(1) << _DOCUMENT_BITS)).astype(np.int64)
+        self._texts = (keys % (np.uint64(1) << _DOCUMENT_BITS)).astype(np.int64)
 
         words = np.repeat(np.arange(len(self._spread)), self._spread)
         rarity = np.log1p((self._size - self._spread + 0.5) / (self._spread + 0.5))
@@ -80,8 +78,23 @@ class Bm25Index:
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every text for the distinct words of text number ``seed``."""
         words = self._words_by_text[self._first_word[seed] : self._first_word[seed + 1]]
+        row_of, matrix = self._dense
+        rows = row_of[words]
+        rare = words[rows < 0]
+        postings = ranges(self._first_posting[rare], self._spread[rare])
+        frequent = matrix[rows[rows >= 0]].sum(axis=0, dtype=np.float64)
+        return frequent + np.bincount(self._texts[postings], self._weights[postings], self._size)
+
+    @cached_property
+    def _dense(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's row, or -1, in a matrix of the frequent words' weights in all texts; and that matrix."""
+        words = np.flatnonzero(self._spread > max(1, _DENSE_SHARE * self._size))
+        row_of = np.full(len(self._spread), -1, np.int32)
+        row_of[words] = np.arange(len(words))
         postings = ranges(self._first_posting[words], self._spread[words])
-        return np.bincount(self._texts[postings], self._weights[postings], self._size)
+        matrix = np.zeros((len(words), self._size), np.float32)
+        matrix[np.repeat(row_of[words], self._spread[words]), self._texts[postings]] = self._weights[postings]
+        return row_of, matrix
 
 
 def _retrieval_order(index: Bm25Index, sizes: list[int], copies: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
