@@ -5,7 +5,7 @@ import random
 import zlib
 from array import array
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 import pytest
@@ -13,7 +13,8 @@ import pytest
 from tests.llm.corpus import documents, odd_documents, odd_rows
 from tests.support.world import grouped
 from wildgrid.llm import jobs
-from wildgrid.llm.packing import Bm25Index, pack_by_retrieval
+from wildgrid.llm.packing import pack_by_retrieval
+from wildgrid.llm.retrieval import Bm25Index, best_neighbours
 from wildgrid.llm.tokens import Encoder
 
 
@@ -100,6 +101,26 @@ def test_large_topics_are_kept_apart_too(spark):
     assert sum(len({piece.doc_id % 12 for piece in pieces}) > 1 for pieces in sequences.values()) < 12
 
 
+def test_best_neighbours_over_many_shards_are_those_of_brute_force(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{int(3000 ** rng.random())}" for _ in range(rng.randrange(5, 60))) for _ in range(400)]
+    texts += ["", "alone"]
+    found = dict(best_neighbours(documents(spark, texts).selectExpr("doc_id", "text", "doc_id AS key"), 5).collect())
+    assert (found[400], found[401]) == (400, 401)
+    for seed, scores in enumerate(bm25_scores(texts)):
+        scores[seed] = 0
+        assert scores[found[seed]] == pytest.approx(max(scores))
+
+
+def test_related_pairs_meet_among_many_shards(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"pair{n // 2}word{k} w{rng.randrange(50)}" for k in range(8)) for n in range(400)]
+    pieces = pack_by_retrieval(documents(spark, texts), Encoder(), window=32, shard_bytes=16_000).collect()
+    assert len({piece.sequence_id >> 32 for piece in pieces}) == 10
+    order = [piece.doc_id // 2 for piece in sorted(pieces, key=lambda piece: piece.sequence_id) if piece.start == 0]
+    assert sum(first == second for first, second in pairwise(order)) > 200 - 10
+
+
 def test_packed_sequences_job(spark, small_tables, ids_of):
     ids = {row.doc_id: ids_of(row.text) for row in spark.read.parquet(f"{small_tables}/documents.parquet").collect()}
     pieces = jobs.packed_sequences(spark, small_tables).collect()

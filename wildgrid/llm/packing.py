@@ -1,33 +1,32 @@
 """Packing documents into training sequences so that each sequence holds texts about the same things."""
 
 from collections.abc import Iterator
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wildgrid.llm.frames import broadcast_object, shuffle_partitions
-from wildgrid.llm.text import offsets_of, ranges, slices, word_hashes
+from wildgrid.llm.frames import broadcast_object, lookup_table
+from wildgrid.llm.retrieval import Bm25Index, best_neighbours, map_indexed_shards
+from wildgrid.llm.text import offsets_of, slices
 from wildgrid.llm.tokens import Encoder
+from wildgrid.sources.scratch import materialise, materialise_measured
 
 _PIECES = (
     "doc_id bigint, copy int, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint,"
     " ids binary"
 )
 _ROW_BYTES = 256
-_MOST_SHARDS_PER_TASK = 64
-_DOCUMENT_BITS = np.uint64(24)
-_DENSE_SHARE = 0.04
 
 
 def pack_by_retrieval(docs: DataFrame, encoder: Encoder, window: int = 1024, shard_bytes: int = 8 << 20) -> DataFrame:
     """Pack all documents into sequences of ``window`` ids, and give one row per piece of a document in a sequence.
 
-    Documents are dealt by hash into shards of about ``shard_bytes``, each with a BM25 index of its own. A seed opens a
-    sequence, and its best unused neighbours fill the rest. The neighbour that overflows is cut and seeds the next
-    sequence, so only the last sequence of a shard needs padding.
+    Each document's best BM25 neighbour is sought in the whole corpus, at a cost that grows with its square. Documents
+    are lined up along these links and cut into shards of about ``shard_bytes``. There a seed opens a sequence, and its
+    best unused neighbours, by the statistics of the whole corpus, fill the rest. The neighbour that overflows is cut
+    and seeds the next sequence, so only the last sequence of a shard needs padding.
 
     A piece is ``length`` of its document's ``doc_tokens`` ids from ``start`` on, and lies at ``offset`` in sequence
     ``sequence_id``; ``ids`` holds them as little-endian 32-bit integers. Sequence ids are unique, not consecutive.
@@ -37,64 +36,51 @@ def pack_by_retrieval(docs: DataFrame, encoder: Encoder, window: int = 1024, sha
     its own neighbour. Equal scores go to the lowest id. Other columns are ignored, and no rows give no pieces.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    total_bytes = docs.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 0
+    docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    sizes = docs.groupBy("key").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("size"))
+    sizes, total_bytes = materialise_measured(sizes, F.sum("size"))
     shards = 1 + total_bytes // shard_bytes
     shared = broadcast_object(docs.sparkSession, encoder)
 
-    def pack_shard(rows: pa.Table) -> pa.Table:
-        return _pack(rows, shared.value, window)
+    def pack_shard(distinct: pa.Table, index: Bm25Index) -> pa.Table:
+        return _pack(distinct, index, shared.value, window)
 
-    dealt = docs.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))
-    tasks = max(min(shards, shuffle_partitions(docs)), shards // _MOST_SHARDS_PER_TASK)
-    return dealt.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(pack_shard, _PIECES)
+    if shards == 1:
+        dealt = docs.withColumn("shard", F.lit(0))
+    else:
+        paths = _tree_paths(best_neighbours(docs, shards).join(sizes, "key"))
+        dealt = docs.join(lookup_table(_cut_into_shards(paths, total_bytes / shards)), "key")
+    return map_indexed_shards(dealt, shards, pack_shard, _PIECES)
 
 
-class Bm25Index:
-    """An inverted index of one shard's texts, queried with all words of one of them.
+def _tree_paths(links: DataFrame) -> DataFrame:
+    """Each ``key`` with its ``size`` and its ``path`` from the root of the tree that the links to neighbours form.
 
-    Every word counts, however frequent. Long posting lists are added up as rows of a matrix, which is only faster.
+    Following links ends in a cycle, whose least key is the root. Each step doubles the walks that have not yet closed.
     """
-
-    def __init__(self, texts: pa.Array, k1: float = 1.2, b: float = 0.75):
-        parts = [word_hashes(part) for part in slices(texts)]
-        lengths = np.concatenate([np.diff(offsets) for _, offsets in parts])
-        self._size = len(texts)
-
-        # Word and text share one number, so a single sort orders the postings by word and counts them.
-        keys = np.concatenate([words for words, _ in parts]) << _DOCUMENT_BITS
-        keys |= np.repeat(np.arange(self._size, dtype=np.uint64), lengths)
-        keys, frequency = np.unique(keys, return_counts=True)
-        _, self._spread = np.unique(keys >> _DOCUMENT_BITS, return_counts=True)
-        self._first_posting = offsets_of(self._spread)
-        self._texts = (keys % (np.uint64(1) << _DOCUMENT_BITS)).astype(np.int64)
-
-        words = np.repeat(np.arange(len(self._spread)), self._spread)
-        rarity = np.log1p((self._size - self._spread + 0.5) / (self._spread + 0.5))
-        damping = k1 * (1 - b + b * lengths / max(1, lengths.mean()))
-        self._weights = rarity[words] * frequency * (k1 + 1) / (frequency + damping[self._texts])
-        self._words_by_text = words[np.argsort(self._texts, kind="stable")]
-        self._first_word = offsets_of(np.bincount(self._texts, minlength=self._size))
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every text for the distinct words of text number ``seed``."""
-        words = self._words_by_text[self._first_word[seed] : self._first_word[seed + 1]]
-        row_of, matrix = self._dense
-        rows = row_of[words]
-        rare = words[rows < 0]
-        postings = ranges(self._first_posting[rare], self._spread[rare])
-        frequent = matrix[rows[rows >= 0]].sum(axis=0, dtype=np.float64)
-        return frequent + np.bincount(self._texts[postings], self._weights[postings], self._size)
-
-    @cached_property
-    def _dense(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's row, or -1, in a matrix of the frequent words' weights in all texts; and that matrix."""
-        words = np.flatnonzero(self._spread > max(1, _DENSE_SHARE * self._size))
-        row_of = np.full(len(self._spread), -1, np.int32)
-        row_of[words] = np.arange(len(words))
-        postings = ranges(self._first_posting[words], self._spread[words])
-        matrix = np.zeros((len(words), self._size), np.float32)
-        matrix[np.repeat(row_of[words], self._spread[words]), self._texts[postings]] = self._weights[postings]
-        return row_of, matrix
+    walks = links.select("key", "size", F.array("key").alias("path"), "neighbour")
+    is_open = ~F.array_contains("path", F.col("neighbour"))
+    while True:
+        walks, still_open = materialise_measured(walks, F.count_if(is_open))
+        if not still_open:
+            break
+        ahead = walks.selectExpr("key AS neighbour", "path AS further", "neighbour AS beyond")
+        following = F.coalesce(F.get(F.array_intersect("further", "path"), 0), "beyond")
+        longer = walks.where(is_open).join(ahead, "neighbour")
+        walks = walks.where(~is_open).union(longer.select("key", "size", F.array_union("path", "further"), following))
+
+    cycle = F.slice("path", F.array_position("path", F.col("neighbour")).cast("int"), F.size("path"))
+    to_root = F.slice("path", 1, F.array_position("path", F.array_min(cycle)).cast("int"))
+    return walks.select("key", "size", F.reverse(to_root).alias("path"))
+
+
+def _cut_into_shards(paths: DataFrame, shard_bytes: float) -> DataFrame:
+    """The ``shard`` in which the middle of each ``key`` lies when all are ordered by path, branch after branch."""
+    parts = materialise(paths.repartitionByRange("path").withColumn("part", F.spark_partition_id()))
+    totals = dict(parts.groupBy("part").sum("size").collect())
+    starts = offsets_of([totals.get(part, 0) for part in range(max(totals) + 1)]).astype(np.int64)
+    end = F.get(F.lit(starts), F.col("part")) + F.sum("size").over(Window.partitionBy("part").orderBy("path"))
+    return parts.select("key", ((end - F.col("size") / 2) / shard_bytes).cast("int").alias("shard"))
 
 
 def _retrieval_order(index: Bm25Index, sizes: list[int], copies: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
@@ -112,13 +98,11 @@ def _retrieval_order(index: Bm25Index, sizes: list[int], copies: np.ndarray, win
             room = (room - sizes[best]) % window
 
 
-def _pack(rows: pa.Table, encoder: Encoder, window: int) -> pa.Table:
-    distinct = rows.group_by(["doc_id", "text"], use_threads=False).aggregate([([], "count_all")])
-    distinct = distinct.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+def _pack(distinct: pa.Table, index: Bm25Index, encoder: Encoder, window: int) -> pa.Table:
     texts = distinct["text"].combine_chunks()
     encoded = pa.concat_arrays([encoder.encode(part) for part in slices(texts)])
     sizes = encoded.value_lengths().to_numpy().astype(np.int64)
-    chosen = _retrieval_order(Bm25Index(texts), sizes.tolist(), distinct["count_all"].to_numpy(), window)
+    chosen = _retrieval_order(index, sizes.tolist(), distinct["count_all"].to_numpy(), window)
     order, copy = np.array(list(chosen)).T
 
     stream = encoded.take(order).flatten().to_numpy().astype("<u4")
@@ -134,7 +118,7 @@ def _pack(rows: pa.Table, encoder: Encoder, window: int) -> pa.Table:
             "start": begins - bounds[turn],
             "length": np.diff(cuts),
             "doc_tokens": sizes[order[turn]],
-            "sequence_id": (rows["shard"][0].as_py() << 32) + begins // window,
+            "sequence_id": (distinct["shard"][0].as_py() << 32) + begins // window,
             "offset": begins % window,
             "ids": pa.Array.from_buffers(pa.large_binary(), len(begins), buffers).cast(pa.binary()),
         }
