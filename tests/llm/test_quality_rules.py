@@ -72,7 +72,39 @@ def test_junk_goes_and_prose_stays_whatever_its_tag(spark, profiles):
     rows += [(0, prose(rng, n, "de"), tag, "prose") for n in (50, 60, 90, 2000) for tag in ("de", "en", None, "xx")]
     found = assess_quality(frame(spark, DOCUMENTS, rows), profiles).collect()
     assert [row.kept for row in found] == [row.document.source == "prose" for row in found]
-    assert {row.profile_lang for row in found if row.n_words == 2000} == {"de", None}
+    assert {row.profile_lang for row in found if row.n_words == 2000} == {"de"}
+
+
+def made_up_junk(rng: random.Random) -> list[str]:
+    """Shouting, symbol runs and a keyword list, made up for the tests."""
+    words = prose(rng, 300).split()
+    return [" ".join(words).upper(), "### ".join(words), " ".join(word for word in words if len(word) > 4)]
+
+
+def test_junk_goes_under_tags_without_a_profile(spark, profiles):
+    rows = [(0, text, tag, "junk") for text in made_up_junk(random.Random(5)) for tag in ("en-US", "", "xx")]
+    found = assess_quality(frame(spark, DOCUMENTS, rows), profiles).collect()
+    assert [(row.base_failed, row.kept) for row in found] == [(False, False)] * 9
+
+
+def test_a_rare_language_has_a_profile_but_a_stray_tag_excuses_no_junk_elsewhere(spark):
+    rng = random.Random(6)
+    rows = [(0, prose(rng, 300, lang), lang, "prose") for lang in ["en"] * 30 + ["de"] * 6]
+    rows += [(0, made_up_junk(rng)[0], "xx", "stray") for _ in range(5)]
+    rows += [(0, text, tag, "junk") for text in made_up_junk(rng) for tag in ("en", "de")]
+    docs = frame(spark, DOCUMENTS, rows)
+    learnt = language_profiles(docs.union(spark.range(20_000).selectExpr("id", "'Short.'", "'en'", "'web'")))
+    found = assess_quality(docs.where("source != 'stray'"), learnt).collect()
+    assert [row.kept for row in found] == [row.document.source == "prose" for row in found]
+    assert all(row.profile_lang == row.document.lang for row in found if row.kept)
+
+
+def test_a_corpus_of_stray_tags_is_judged_by_a_pooled_profile(spark):
+    rng = random.Random(7)
+    texts = [prose(rng, 300) for _ in range(20)] + made_up_junk(rng)
+    docs = frame(spark, DOCUMENTS, [(n, text, f"tag{n}", "web") for n, text in enumerate(texts)])
+    found = assess_quality(docs, language_profiles(docs)).orderBy("document.doc_id").collect()
+    assert [row.kept for row in found] == [True] * 20 + [False] * 3
 
 
 def test_an_empty_table_has_no_profiles_and_no_verdicts(spark):

@@ -24,17 +24,23 @@ _MARKED_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r""".,;:'"()\p{Pd}\p{Pi}\p{Pf}、
 
 _COMMON_WORD_LETTERS = 4
 _LEAST_SHORT_WORDS = 5
-_PROFILE = "struct<lang string, classes array<double>, words array<string>, word_shares array<double>>"
+_POOLED_LANG = "*"
+_PROFILE = "struct<lang string, classes array<double>, words array<string>, word_shares array<double>, major boolean>"
 
 
 @dataclass(frozen=True)
 class LanguageProfile:
-    """The usual shares of the character classes, and of the common ``words`` followed by that of all other words."""
+    """The usual shares of the character classes, and of the common ``words`` followed by that of all other words.
+
+    A ``major`` profile also vouches for texts under other tags. The others do not, or a handful of junk under a stray
+    tag would excuse its like in the whole corpus.
+    """
 
     lang: str
     classes: list[float]
     words: list[str]
     word_shares: list[float]
+    major: bool = True
 
 
 @dataclass(frozen=True)
@@ -52,16 +58,25 @@ def language_profiles(
 ) -> list[LanguageProfile]:
     """Learn the profile of each ``lang`` from all of its documents that are long enough to be judged.
 
-    A language needs ``min_documents`` of them and ``min_share`` of all, which also bounds the number of profiles.
+    A language needs ``min_documents`` of them, however large the corpus, and is major from ``min_share`` of all rows.
+    If no language has enough, one profile named ``*`` is learnt from all documents together.
     The corpus may hold junk: class shares are medians, and words are not counted in texts of very few short ones.
     """
+    settings = (limits, common_words, min_documents, min_share * docs.count())
+    return _profiles(docs, *settings) or _profiles(docs.withColumn("lang", F.lit(_POOLED_LANG)), *settings)
+
+
+def _profiles(
+    docs: DataFrame, limits: Limits, common_words: int, min_documents: int, major_documents: float
+) -> list[LanguageProfile]:
     texts = docs.where(F.col("lang").isNotNull() & _has_words(F.col("text"), limits.min_words)).select("lang", "text")
     shares = texts.select("lang", F.explode(F.array(_shares(_class_counts(F.col("text"))))).alias("shares"))
     # Rounding leaves the exact median at most 1,001 distinct values to keep.
     medians = [F.median(F.round(F.col("shares")[place], 3)) for place in range(len(_MARKED_CLASSES) + 2)]
     languages = shares.groupBy("lang").agg(F.count("*").alias("documents"), F.array(*medians).alias("classes"))
-    enough = max(min_documents, min_share * docs.count())
-    classes = {row.lang: row.classes for row in languages.where(F.col("documents") >= enough).collect()}
+    learnt = languages.where(F.col("documents") >= min_documents).collect()
+    classes = {row.lang: row.classes for row in learnt}
+    major = {row.lang for row in learnt if row.documents >= major_documents}
 
     def tally(words: Column, short: Column) -> Column:
         """One for each short word, and the number of all words under the null word."""
@@ -84,7 +99,7 @@ def language_profiles(
     for lang, (total, *common) in sorted(counts.collect()):
         word_shares = [row.n / total.n for row in common] + [1 - sum(row.n for row in common) / total.n]
         class_shares = [share / (sum(classes[lang]) or 1) for share in classes[lang]]
-        profiles.append(LanguageProfile(lang, class_shares, [row.word for row in common], word_shares))
+        profiles.append(LanguageProfile(lang, class_shares, [row.word for row in common], word_shares, lang in major))
     return profiles
 
 
@@ -93,10 +108,10 @@ def assess_quality(docs: DataFrame, profiles: Sequence[LanguageProfile], limits:
 
     ``base_failed`` marks texts that are too short, null and empty ones included, or that lie mostly in three-word
     windows which recur. The others are ``kept`` if both distances are within their limits, which are widened by the
-    sampling noise of a text's length. A text that does not fit its ``lang``, or has none, is measured against the
-    ``profile_lang`` that it fits best, so a wrong tag does not reject it. A language without a profile has null
-    distances and only the base rules. Rows are judged one by one, whatever their ids and other columns, and no rows
-    give no verdicts.
+    sampling noise of a text's length. A text that does not fit its ``lang``, or whose ``lang`` is null or has no
+    profile, is measured against the ``profile_lang`` that it fits best, so a wrong tag neither rejects nor saves it.
+    Only without any profile do the base rules decide alone. Rows are judged one by one, whatever their ids and other
+    columns, and no rows give no verdicts.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
 
@@ -229,5 +244,6 @@ def _best_fit(
 
     known = constant([asdict(profile) for profile in profiles], f"array<{_PROFILE}>")
     declared = F.get(F.transform(F.filter(known, lambda profile: profile.lang == F.col("lang")), fit), 0)
-    nearest = F.array_min(F.transform(known, fit))
-    return let(declared, lambda own: F.when(F.col("lang").isNull() | (own.strain > 1), nearest).otherwise(own))
+    major = [profile for profile in profiles if profile.major] or profiles
+    nearest = F.array_min(F.transform(constant([asdict(profile) for profile in major], f"array<{_PROFILE}>"), fit))
+    return let(declared, lambda own: F.when(own.strain <= 1, own).otherwise(F.least(own, nearest)))
