@@ -88,6 +88,16 @@ def test_a_rule_of_weak_tokens_is_found_in_long_and_short_urls(spark, long_urls)
     assert [(set(row.tokens), row.support) for row in found] == [({"host:free", "path:prize"}, 3)]
 
 
+@pytest.mark.parametrize(("size", "padding"), [(4, ""), (5, "p/q/r/s/t/u")])
+def test_a_rule_of_more_than_three_tokens_is_found(spark, size, padding):
+    """In these made-up URLs, leaving out any one of the words makes a page harmless."""
+    words = "abcde"[:size]
+    paths = [words, *combinations(words, size - 1)]
+    rows = [(f"http://x.org/{'/'.join(path)}/{padding}/{n}", path == words) for path in paths for n in range(4)]
+    found = mine_block_rules(frame(spark, LABELLED, rows)).collect()
+    assert [(set(row.tokens), row.support) for row in found] == [({f"path:{word}" for word in words}, 4)]
+
+
 def test_an_empty_table_has_no_rules_and_no_verdicts(spark):
     pages = frame(spark, PAGES, [])
     assert judge_urls(pages, [], mine_block_rules(seed_labels(pages, []))).collect() == []

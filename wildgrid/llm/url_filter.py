@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wildgrid.llm.frames import constant, let, lookup_table
-from wildgrid.sources.scratch import materialise
+from wildgrid.sources.scratch import materialise, materialise_measured
 
 # Words in a host name that mark gambling, pill shops, adult sites, spam and advertising networks.
 ABUSE_WORDS = ("casino", "bets", "poker", "pills", "viagra", "adult", "porn", "xxx", "spam", "ads")
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LISTED = "array<struct<host string, path string, verdict string>>"
+_COUNTED_ITEMS = 3
 
 
 class ListedRule(NamedTuple):
@@ -78,14 +79,13 @@ def mine_block_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.95,
     min_urls: int = 3,
-    max_rule_tokens: int = 3,
     tokens_per_basket: int = 8,
 ) -> DataFrame:
     """Mine the combinations of ``tokens`` that predict ``blocked`` for a ``url``, with ``support`` and ``confidence``.
 
     A rule must hold for ``min_urls`` and for ``min_support`` of the blocked URLs, and contain no shorter rule. All
-    such rules are found. FP-growth lists every subset of a frequent basket, so in baskets of more than
-    ``tokens_per_basket`` the short combinations are counted directly instead.
+    such rules are found, of any length. FP-growth lists every subset of a frequent basket, so in baskets of more than
+    ``tokens_per_basket`` the short combinations are counted directly instead, and then extended token by token.
 
     A repeated URL counts once, as blocked if any of its rows says so. Rows with a null URL or label are ignored.
     """
@@ -104,11 +104,26 @@ def mine_block_rules(
 
     # A token that is a rule by itself can be part of no other.
     baskets = materialise(_baskets(urls.where("blocked"), frequent.where(F.col("confidence") < min_confidence)))
-    combinations = _frequent_combinations(baskets, least, max_rule_tokens, tokens_per_basket)
-    candidates = _rarest_first(materialise(combinations.union(frequent.select(F.array("token"))).distinct()), frequent)
-
-    rules = _matches(kinds, candidates).groupBy("tokens").agg(*evidence)
-    rules = materialise(rules.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence)))
+    combinations = _frequent_combinations(baskets, least, _COUNTED_ITEMS, tokens_per_basket)
+
+    def supported(itemsets: DataFrame) -> DataFrame:
+        allowed = F.sum(F.col("urls") - F.col("bad")).alias("allowed")
+        found = _matches(kinds, _rarest_first(itemsets, frequent)).groupBy("tokens").agg(*evidence, allowed)
+        return materialise(found.where(F.col("support") >= least))
+
+    rules = level = supported(materialise(combinations.union(frequent.select(F.array("token"))).distinct()))
+    longest = baskets.where(F.size("items") > tokens_per_basket).agg(F.max(F.size("items"))).first()[0] or 0
+    for size in range(_COUNTED_ITEMS, longest):
+        unsure = level.where((F.size("tokens") == size) & (F.col("confidence") < min_confidence))
+        longer, count = materialise_measured(_extensions(unsure, size), F.count("*"))
+        if not count:
+            break
+        # A token that rules out no allowed URL cannot raise the confidence, here or in any longer combination.
+        level = supported(longer).withColumn("items", F.sort_array("tokens")).join(longer, "items")
+        level = materialise(level.where("allowed < fewest_allowed").select(rules.columns))
+        rules = rules.where(F.size("tokens") <= size).union(level)
+
+    rules = materialise(rules.where(F.col("confidence") >= min_confidence).drop("allowed"))
     containing = _matches(rules.select(F.col("tokens").alias("url_tokens")), rules)
     redundant = containing.where(F.size("tokens") < F.size("url_tokens")).select(F.col("url_tokens").alias("tokens"))
     return rules.join(redundant, "tokens", "left_anti")
@@ -150,6 +165,7 @@ def _frequent_combinations(baskets: DataFrame, least: float, most_items: int, sh
     """Sorted ``items``, among which is every combination of up to ``most_items`` that ``least`` baskets have.
 
     Such a combination has half of that support in the short baskets or in the long ones, so each part is mined alone.
+    Those of the short baskets are listed at any length.
     """
     half = math.ceil(least / 2)
     short, long = baskets.where(F.size("items") <= short_size), baskets.where(F.size("items") > short_size)
@@ -157,7 +173,18 @@ def _frequent_combinations(baskets: DataFrame, least: float, most_items: int, sh
     found = counted.where(F.col("freq") >= half)
     if (n_short := short.count()) >= half:
         found = found.union(FPGrowth(minSupport=(half - 0.5) / n_short).fit(short).freqItemsets)
-    return found.where(F.size("items") <= most_items).select(F.sort_array("items").alias("items"))
+    return found.select(F.sort_array("items").alias("items"))
+
+
+def _extensions(unsure: DataFrame, size: int) -> DataFrame:
+    """Sorted ``items`` of one more token whose subsets of ``size`` are all unsure, with their ``fewest_allowed``."""
+    sets = unsure.select(F.sort_array("tokens").alias("subset"), "allowed")
+    ends = sets.select(F.slice("subset", 1, size - 1).alias("prefix"), F.element_at("subset", size).alias("last"))
+    pairs = ends.join(ends.withColumnRenamed("last", "added"), "prefix").where("last < added")
+    items = pairs.select(F.concat("prefix", F.array("last", "added")).alias("items"))
+    subsets = items.withColumn("subset", F.explode(F.transform("items", lambda item: F.array_remove("items", item))))
+    found = subsets.join(sets, "subset").groupBy("items")
+    return found.agg(F.min("allowed").alias("fewest_allowed"), F.count("*").alias("n")).where(F.col("n") > size)
 
 
 def _subsets(baskets: DataFrame, most_items: int) -> DataFrame:
