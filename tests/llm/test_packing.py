@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import documents, odd_documents, odd_rows
@@ -15,8 +16,9 @@ from tests.support.frames import frame
 from tests.support.world import grouped
 from wildgrid.llm import jobs
 from wildgrid.llm.packing import pack_by_retrieval
-from wildgrid.llm.retrieval import Bm25Index, best_neighbours
+from wildgrid.llm.retrieval import Bm25Index, best_neighbours, map_indexed_shards
 from wildgrid.llm.tokens import Encoder
+from wildgrid.sources import scratch
 
 
 def unpacked(pieces: list, window: int) -> Counter:
@@ -156,6 +158,26 @@ def test_equal_neighbours_go_to_the_lowest_id_and_shards_may_have_no_words(spark
     assert dict(found.collect()) == {0: 1, 3: 1, 4: 1, 1: 3, 2: 2, 5: 5, 6: 7, 7: 6}
 
 
+def test_shards_share_their_statistics_without_a_row_for_each_word(spark):
+    texts = [" ".join(f"w{n * k % 1000}" for k in range(200 + n)) for n in range(30)]
+    dealt = documents(spark, texts).selectExpr("doc_id", "text", "doc_id AS key", "int(doc_id % 3) AS shard")
+
+    def for_the_first(rows: pa.Table, index: Bm25Index) -> pa.Table:
+        return pa.table({"doc_id": rows["doc_id"], "score": index.scores(0)})
+
+    found, expected = map_indexed_shards(dealt, 3, for_the_first, "doc_id long, score double"), bm25_scores(texts)
+    assert dict(found.collect()) == pytest.approx({n: expected[n % 3][n] for n in range(30)})
+    assert max(rows_made(found._jdf.queryExecution().executedPlan())) == 30
+
+
+def test_the_indexes_leave_the_disk_before_sequences_are_filled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    pieces = pack_by_retrieval(documents(spark, [f"pair{n // 2}" for n in range(20)]), Encoder(), shard_bytes=2000)
+    stored = {column for file in tmp_path.rglob("*.parquet") for column in pq.read_schema(file).names}
+    assert "shard" in stored and "index" not in stored
+    assert pieces.count() == 20
+
+
 def test_related_pairs_meet_among_many_shards(spark):
     rng = random.Random(5)
     texts = [" ".join(f"pair{n // 2}word{k} w{rng.randrange(50)}" for k in range(8)) for n in range(400)]
