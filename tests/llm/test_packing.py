@@ -158,6 +158,32 @@ def test_equal_neighbours_go_to_the_lowest_id_and_shards_may_have_no_words(spark
     assert dict(found.collect()) == {0: 1, 3: 1, 4: 1, 1: 3, 2: 2, 5: 5, 6: 7, 7: 6}
 
 
+def test_an_index_is_searched_once_for_several_shards_of_seeds(spark):
+    docs = documents(spark, [f"pair{n // 2} common" for n in range(24)]).selectExpr("doc_id", "text", "doc_id AS key")
+    found = best_neighbours(docs, 12)
+    assert sorted(found.collect()) == [(n, n ^ 1) for n in range(24)]
+    assert max(rows_made(found._jdf.queryExecution().executedPlan())) == 12 * 3
+
+
+def test_copies_in_any_shard_score_the_same_and_near_copies_are_told_apart(spark):
+    rng = random.Random(7)
+    words = [f"w{int(400 ** rng.random())}" for _ in range(150)]
+    texts = [" ".join(words if n % 3 == 1 or n < 9 else rng.sample(words, rng.randrange(100, 150))) for n in range(270)]
+    texts += [" ".join(f"w{rng.randrange(400)}" for _ in range(30)) for _ in range(60)]
+    found = dict(best_neighbours(documents(spark, texts).selectExpr("doc_id", "text", "doc_id AS key"), 3).collect())
+    for seed, scores in enumerate(bm25_scores(texts)):
+        scores[seed] = 0
+        assert scores[found[seed]] == pytest.approx(max(scores))
+        assert found[seed] == next(n for n, text in enumerate(texts) if text == texts[found[seed]] and n != seed)
+
+
+def test_very_many_seeds_and_very_long_texts_all_find_their_neighbours(spark):
+    texts = [f"pair{n // 2}" for n in range(70_000)]
+    texts += [" ".join(f"w{k}" for k in range(first, first + 40_000)) for first in (0, 1, 30_000, 30_001)]
+    found = best_neighbours(documents(spark, [*texts, "alone"]).selectExpr("doc_id", "text", "doc_id AS key"), 3)
+    assert dict(found.collect()) == {n: n ^ 1 for n in range(len(texts))} | {len(texts): len(texts)}
+
+
 def test_shards_share_their_statistics_without_a_row_for_each_word(spark):
     texts = [" ".join(f"w{n * k % 1000}" for k in range(200 + n)) for n in range(30)]
     dealt = documents(spark, texts).selectExpr("doc_id", "text", "doc_id AS key", "int(doc_id % 3) AS shard")
